@@ -1,0 +1,111 @@
+"""Tables that are rewritten by reruns without ever deleting earlier files.
+
+A table folder holds ``data/run=<id>/...`` (Parquet written by one run,
+optionally partitioned) and ``_commits/run=<id>`` (a one-row JSON record
+written by Spark after that run's data is complete). A reader resolves each
+partition value to the latest *committed* run that produced it:
+
+* a run stopped before its commit is invisible, so no partition is ever seen
+  half written;
+* a rerun commits new files for the partitions it produces and leaves other
+  partitions to their earlier runs, which is "overwrite only the partitions it
+  produces" without removing anything;
+* every step goes through Spark's writers, so the layout works on any shared
+  file system the cluster uses.
+
+Superseded runs stay on disk until an operator removes them; commit records
+are tiny (one per run) and are the only thing read on the driver.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_WHOLE_TABLE = "*"
+_COMMIT_SCHEMA = "run string, partition_col string, partitions array<string>, schema string"
+
+
+def new_run_id() -> str:
+    """A run id that sorts by start time."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def _data_dir(table_path: str, run: str) -> str:
+    return f"{table_path}/data/run={run}"
+
+
+def write_run(df: DataFrame, table_path: str, partition_col: str | None = None, run: str | None = None) -> str:
+    """Write ``df`` as a new run of the table and commit it; returns the run id.
+
+    With ``partition_col`` the run replaces exactly the partitions it
+    produces; without it the run replaces the whole table.
+    """
+    spark = df.sparkSession
+    run = run or new_run_id()
+    target = _data_dir(table_path, run)
+    writer = df.write.mode("errorifexists")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(target)
+    if partition_col:
+        # One row per produced partition value: bounded by the partitioning.
+        produced = [
+            r[0]
+            for r in spark.read.parquet(target).select(F.col(partition_col).cast("string")).distinct().collect()
+        ]
+    else:
+        produced = [_WHOLE_TABLE]
+    record = spark.createDataFrame([(run, partition_col, produced, df.schema.json())], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_commits/run={run}")
+    return run
+
+
+def _commits(spark: SparkSession, table_path: str) -> list:
+    try:
+        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_path}/_commits").collect()
+    except Exception as exc:  # no commit yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    return sorted(rows, key=lambda r: r["run"])
+
+
+def has_table(spark: SparkSession, table_path: str) -> bool:
+    return bool(_commits(spark, table_path))
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table as of its latest commits (see the module docstring)."""
+    commits = _commits(spark, table_path)
+    if not commits:
+        raise FileNotFoundError(f"no committed run under {table_path}")
+    latest = commits[-1]
+    schema = StructType.fromJson(json.loads(latest["schema"]))
+    partition_col = latest["partition_col"]
+    if not partition_col:
+        return spark.read.schema(schema).parquet(_data_dir(table_path, latest["run"]))
+    owner: dict[str, str] = {}
+    for c in commits:
+        for p in c["partitions"] or []:
+            owner[p] = c["run"]
+    if not owner:
+        return spark.createDataFrame([], schema)
+    data_schema = StructType([f for f in schema.fields if f.name != partition_col])
+    part_type = schema[partition_col].dataType
+    df = spark.read.option("basePath", f"{table_path}/data").parquet(
+        *sorted({_data_dir(table_path, run) for run in owner.values()})
+    )
+    keys = [f"{run}|{value}" for value, run in owner.items()]
+    # A filter on partition columns only, so Spark prunes whole folders.
+    key = F.concat_ws("|", F.col("run"), F.col(partition_col).cast("string"))
+    current = df.where(key.isin(keys))
+    return current.select(
+        *[F.col(f.name).cast(f.dataType) for f in data_schema.fields],
+        F.col(partition_col).cast(part_type).alias(partition_col),
+    ).select(*[f.name for f in schema.fields])
