@@ -22,7 +22,9 @@ from footfall.sources.tables import read_attribution_inputs, read_clicks, read_v
 
 WINDOW_SWEEP_HOURS = (24, 48, 72, 168)
 
-_DELAY_SECONDS = F.col("visitTs") - F.col("clickTs")
+
+def _delay_seconds():
+    return F.col("visitTs") - F.col("clickTs")
 
 
 # --------------------------------------------------------------------------
@@ -39,7 +41,7 @@ def chain_stats(attributed: DataFrame) -> DataFrame:
     stats = attributed.groupBy("chainName").agg(
         F.count(F.lit(1)).alias("total_attributed_visits"),
         F.count_distinct("userId").alias("unique_users"),
-        F.sum(_DELAY_SECONDS).alias("delay_seconds"),
+        F.sum(_delay_seconds()).alias("delay_seconds"),
     )
     return stats.select(
         "chainName",
@@ -102,12 +104,12 @@ def window_sweep_stats(
     tags = F.array(*[F.lit(int(w)) for w in sorted(windows_hours)])
     tagged = attributed.withColumn(
         "window_hours",
-        F.explode(F.filter(tags, lambda w: _DELAY_SECONDS <= w.cast("long") * F.lit(SECONDS_PER_HOUR))),
+        F.explode(F.filter(tags, lambda w: _delay_seconds() <= w.cast("long") * F.lit(SECONDS_PER_HOUR))),
     )
     stats = tagged.groupBy("window_hours", "chainName").agg(
         F.count(F.lit(1)).alias("total_attributed_visits"),
         F.count_distinct("userId").alias("unique_users"),
-        F.sum(_DELAY_SECONDS).alias("delay_seconds"),
+        F.sum(_delay_seconds()).alias("delay_seconds"),
     )
     return stats.select(
         F.col("window_hours").cast("int").alias("window_hours"),
@@ -261,7 +263,7 @@ def campaign_attribution_stats(spark: SparkSession, tables_dir: str) -> DataFram
         .agg(
             F.count(F.lit(1)).alias("attributed_pairs"),
             F.count_distinct("userId").alias("unique_users"),
-            F.sum(_DELAY_SECONDS).alias("delay_seconds"),
+            F.sum(_delay_seconds()).alias("delay_seconds"),
         )
     )
     return stats.select(
@@ -316,7 +318,7 @@ FROM ({STORE_VISIT_ATTRIBUTION_SQL}) a GROUP BY 1, 2
 
 def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attributed pairs per chain and whole hour of delay (0 to 72)."""
-    hour = ((_DELAY_SECONDS - F.pmod(_DELAY_SECONDS, F.lit(SECONDS_PER_HOUR))) / F.lit(SECONDS_PER_HOUR)).cast("int")
+    hour = ((_delay_seconds() - F.pmod(_delay_seconds(), F.lit(SECONDS_PER_HOUR))) / F.lit(SECONDS_PER_HOUR)).cast("int")
     return (
         _attributed(spark, tables_dir)
         .groupBy("chainName", hour.alias("delay_hour"))

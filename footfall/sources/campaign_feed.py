@@ -16,24 +16,43 @@ from footfall import schemas
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def read_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
+# A null marker that never occurs in text: with it, an empty unquoted field
+# still reads as null while a quoted empty field ("") reads as an empty string.
+_NEVER_IN_TEXT = "\u0000"
+
+
+def reader_options(empty_as_null: bool = True) -> dict[str, str]:
+    """CSV reader options; ``empty_as_null=False`` keeps quoted empty strings."""
+    options = dict(_CSV_OPTIONS)
+    if not empty_as_null:
+        options["nullValue"] = _NEVER_IN_TEXT
+    return options
+
+
+def read_campaign_csv(spark: SparkSession, path: str, empty_as_null: bool = True) -> DataFrame:
     """Read CSV file(s) under ``path`` with the fixed raw campaign schema."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schemas.CAMPAIGN_RAW).csv(path)
+    return spark.read.options(**reader_options(empty_as_null)).schema(schemas.CAMPAIGN_RAW).csv(path)
 
 
-def write_campaign_csv(df: DataFrame, path: str) -> None:
+def write_campaign_csv(df: DataFrame, path: str, mode: str = "errorifexists", empty_as_null: bool = True) -> None:
     """Write a raw campaign frame as headed CSV that ``read_campaign_csv`` reads back.
 
-    Surrounding spaces are kept; nulls and empty strings are both written as
-    an empty field and so both read back as null. ``path`` must not exist.
+    Surrounding spaces are kept. Nulls are written as an empty field and read
+    back as null; empty strings are too, unless ``empty_as_null`` is false, in
+    which case they are written quoted (``""``) and read back as empty strings.
+    ``mode`` is ``errorifexists``
+    (``path`` must not exist) or ``append`` (add files to a landing folder).
     """
-    (
+    if mode not in ("errorifexists", "append"):
+        raise ValueError("mode must be errorifexists or append")
+    writer = (
         schemas.conform(df, schemas.CAMPAIGN_RAW)
         .write.options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", "")
         .option("nullValue", "")
-        .mode("errorifexists")
-        .csv(path)
+        .mode(mode)
     )
+    if empty_as_null:
+        writer = writer.option("emptyValue", "")
+    writer.csv(path)

@@ -55,10 +55,7 @@ def write_run(df: DataFrame, table_path: str, partition_col: str | None = None,
     writer.parquet(target)
     if partition_col:
         # One row per produced partition value: bounded by the partitioning.
-        produced = [
-            r[0]
-            for r in spark.read.parquet(target).select(F.col(partition_col).cast("string")).distinct().collect()
-        ]
+        produced = _partition_values(spark, target, partition_col)
     else:
         produced = [_WHOLE_TABLE]
     record = spark.createDataFrame([(run, partition_col, produced, df.schema.json())], _COMMIT_SCHEMA)
@@ -66,6 +63,17 @@ def write_run(df: DataFrame, table_path: str, partition_col: str | None = None,
     return run
 
 
+def _partition_values(spark: SparkSession, target: str, partition_col: str) -> list[str]:
+    try:
+        written = spark.read.parquet(target)
+    except Exception as exc:  # a run without rows writes no partition folder
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return []
+        raise
+    # One row per produced partition value: bounded by the partitioning.
+    return [r[0] for r in written.select(F.col(partition_col).cast("string")).distinct().collect()]
+
+
 def _commits(spark: SparkSession, table_path: str) -> list:
     try:
         rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_path}/_commits").collect()
@@ -80,6 +88,15 @@ def has_table(spark: SparkSession, table_path: str) -> bool:
     return bool(_commits(spark, table_path))
 
 
+def current_partitions(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """Partition value -> run id that currently provides it, from the commit records alone."""
+    owner: dict[str, str] = {}
+    for c in _commits(spark, table_path):
+        for p in c["partitions"] or []:
+            owner[p] = c["run"]
+    return owner
+
+
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The table as of its latest commits (see the module docstring)."""
     commits = _commits(spark, table_path)
@@ -90,10 +107,7 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     partition_col = latest["partition_col"]
     if not partition_col:
         return spark.read.schema(schema).parquet(_data_dir(table_path, latest["run"]))
-    owner: dict[str, str] = {}
-    for c in commits:
-        for p in c["partitions"] or []:
-            owner[p] = c["run"]
+    owner = current_partitions(spark, table_path)
     if not owner:
         return spark.createDataFrame([], schema)
     data_schema = StructType([f for f in schema.fields if f.name != partition_col])
