@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import as_col, floor_div
 
 DEFAULT_BROADCAST_MAX_ROWS = 100_000
+# Two fact tables are joined by shuffling both on the join key (see interval_join).
+DEFAULT_STRATEGY = "merge"
 
 _BUCKET = "__bucket"
 _RIGHT_BUCKET = "__right_bucket"
@@ -47,6 +49,7 @@ def interval_join(
     how: str = "inner",
     replicate: str = "right",
     bucket_seconds: int | None = None,
+    strategy: str | None = DEFAULT_STRATEGY,
 ) -> DataFrame:
     """Join rows with equal non-null ``key`` and ``lower <= right_time - left_time <= upper``.
 
@@ -56,6 +59,10 @@ def interval_join(
     ``replicate`` picks the side whose rows are copied into neighbouring
     buckets: choose the smaller one. ``bucket_seconds`` defaults to the range
     length; smaller buckets split hot keys further at the cost of more copies.
+    ``strategy`` is a join hint: ``merge`` (the default) shuffles both sides
+    on (key, bucket) and sort-merges them, which spills to disk and which
+    adaptive execution can split when one (key, bucket) is skewed; ``None``
+    lets Spark choose, e.g. to broadcast a side known to be small.
     The output keeps ``key`` once, then the other columns of both sides.
     """
     if lower > upper:
@@ -88,6 +95,8 @@ def interval_join(
         & (delay >= F.lit(lower))
         & (delay <= F.lit(upper))
     )
+    if strategy:
+        rgt = rgt.hint(strategy)
     joined = lft.join(rgt, condition, how)
     if how != "inner":
         return joined.drop(_BUCKET)
