@@ -32,25 +32,36 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
 
 
 def qualifying_clicks(
-    clicks: DataFrame, campaigns: DataFrame, broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS
+    clicks: DataFrame,
+    campaigns: DataFrame,
+    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct (userId, campaignId, clickTs) of non-null users whose campaign is in the dimension."""
+    """(userId, campaignId, clickTs) of non-null users whose campaign is in the dimension, distinct by default."""
     known = broadcast_if_bounded(campaigns.select("campaignId").distinct(), broadcast_max_rows)
-    return (
+    rows = (
         clicks.where(F.col("userId").isNotNull())
         .select("userId", "campaignId", "clickTs")
         .join(known, "campaignId", "left_semi")
-        .distinct()
     )
+    return rows.distinct() if distinct else rows
 
 
 def visit_click_pairs(
-    clicks: DataFrame, campaigns: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS
+    clicks: DataFrame,
+    campaigns: DataFrame,
+    visits: DataFrame,
+    max_hours: float = DEFAULT_WINDOW_HOURS,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct visits paired with their distinct qualifying clicks inside the window."""
+    """Visits paired with their qualifying clicks inside the window.
+
+    With ``distinct`` both sides are deduplicated first; callers that only
+    take a minimum or maximum per visit can skip it and save two shuffles.
+    """
     return interval_join(
-        qualifying_clicks(clicks, campaigns),
-        distinct_visits(visits),
+        qualifying_clicks(clicks, campaigns, distinct=distinct),
+        distinct_visits(visits) if distinct else visits.where(F.col("userId").isNotNull()).select(*VISIT_KEY),
         key="userId",
         left_time="clickTs",
         right_time="visitTs",
@@ -73,14 +84,14 @@ def _single_touch(pairs: DataFrame, latest: bool) -> DataFrame:
 
 def last_click(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
     """Each visit credited to its latest qualifying click."""
-    return _single_touch(visit_click_pairs(clicks, campaigns, visits, max_hours), latest=True).select(*CREDIT_COLUMNS)
+    pairs = visit_click_pairs(clicks, campaigns, visits, max_hours, distinct=False)
+    return _single_touch(pairs, latest=True).select(*CREDIT_COLUMNS)
 
 
 def first_click(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
     """Each visit credited to its earliest qualifying click."""
-    return _single_touch(visit_click_pairs(clicks, campaigns, visits, max_hours), latest=False).select(
-        *CREDIT_COLUMNS
-    )
+    pairs = visit_click_pairs(clicks, campaigns, visits, max_hours, distinct=False)
+    return _single_touch(pairs, latest=False).select(*CREDIT_COLUMNS)
 
 
 def linear_credit(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):

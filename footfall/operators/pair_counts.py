@@ -40,19 +40,22 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
         .agg(F.count(F.lit(1)).alias("target"))
     )
     names = list(shifts)
-    probes = [
-        click_points.select(
-            "userId",
-            (F.col("clickTs") + F.lit(x)).alias("t"),
-            *[(F.col("n") if other == name else F.lit(0).cast("long")).alias(other) for other in names],
-            F.lit(0).cast("long").alias("target"),
-        )
-        for name, x in shifts.items()
-    ]
+    # One scan of the clicks feeds every probe: each click point is exploded
+    # into one probe per shift, carrying its weight in that shift's column.
+    probe_rows = F.array(
+        *[
+            F.struct(
+                (F.col("clickTs") + F.lit(x)).alias("t"),
+                *[(F.col("n") if other == name else F.lit(0).cast("long")).alias(other) for other in names],
+            )
+            for name, x in shifts.items()
+        ]
+    )
+    probes = click_points.select("userId", F.explode(probe_rows).alias("p")).select(
+        "userId", "p.*", F.lit(0).cast("long").alias("target")
+    )
     targets = visit_points.select("userId", "t", *[F.lit(0).cast("long").alias(n) for n in names], "target")
-    events = probes[0]
-    for p in probes[1:] + [targets]:
-        events = events.unionByName(p)
+    events = probes.unionByName(targets)
     events = (
         events.groupBy("userId", "t")
         .agg(*[F.sum(n).alias(n) for n in names], F.sum("target").alias("target"))

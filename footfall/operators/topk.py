@@ -1,11 +1,11 @@
 """Top-k rows per group without sending a whole group to one task.
 
-A plain ``row_number() over (partition by group ...)`` sorts every row of a
-group in one task, so one hot group (a chain or channel holding a third of the
-rows) becomes a straggler. Here each group is first split into ``salt_buckets``
-sub-groups by a hash of the row; each sub-group keeps its own top k, and the
-final ranking sees at most ``salt_buckets * k`` rows per group. The order must
-be total (include tie-breakers) for the result to be deterministic.
+``row_number() over (partition by group order by ...) <= k`` is planned by
+Spark as a partial window group limit before the shuffle: every input
+partition keeps at most k rows per group, so after the shuffle a group holds
+at most k rows per input partition however large it is (a chain or channel
+with a third of all rows included). The order must be total (include
+tie-breakers) for the result to be deterministic.
 """
 
 from __future__ import annotations
@@ -15,11 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 64
-
-_SALT = "__salt"
-_LOCAL_RANK = "__local_rank"
-
 
 def top_k_per_group(
     df: DataFrame,
@@ -27,18 +22,10 @@ def top_k_per_group(
     order: Sequence[Column],
     k: int,
     rank_col: str = "rank",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Keep ranks 1..k of ``order`` within each group, adding ``rank_col`` (INT)."""
-    groups = [F.col(c) for c in group_cols]
-    salted = df.withColumn(_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
-    local = salted.withColumn(
-        _LOCAL_RANK, F.row_number().over(Window.partitionBy(*groups, F.col(_SALT)).orderBy(*order))
-    ).where(F.col(_LOCAL_RANK) <= k)
-    ranked = local.withColumn(rank_col, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return ranked.where(F.col(rank_col) <= k).drop(_SALT, _LOCAL_RANK).withColumn(
-        rank_col, F.col(rank_col).cast("int")
-    )
+    rank = F.row_number().over(Window.partitionBy(*[F.col(c) for c in group_cols]).orderBy(*order))
+    return df.withColumn(rank_col, rank).where(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
