@@ -4,7 +4,7 @@ The number of same-user pairs grows with the square of a user's activity, so a
 heavy user can dominate a job that only needs counts. These operators count
 pairs from aggregated per-user and per-second weights instead:
 
-* total pairs = sum over users of clicks(u) * visits(u);
+* total pairs per user are clicks(u) * visits(u) (see ``user_pair_load``);
 * pairs with ``visitTs - clickTs < x`` are counted by a rank query: for every
   click, the number of the same user's visits strictly before ``clickTs + x``.
   The rank is split into whole earlier hours (a running sum over one row per
@@ -73,14 +73,20 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
     return ranked.agg(*[F.coalesce(F.sum(F.col(n) * before), F.lit(0)).cast("long").alias(n) for n in names])
 
 
+# A shift beyond any event time: every visit of the user is "before" it, so
+# the probe counts all of the user's pairs.
+_BEYOND_ANY_TIME = 10**12
+
+
 def delay_class_counts(clicks: DataFrame, visits: DataFrame, window_seconds: int) -> DataFrame:
     """Three rows (delay_class, pairs): 'negative' (< 0), 'in_window' (0..window), 'late' (> window)."""
-    below = _pairs_below(clicks, visits, {"below_zero": 0, "up_to_window": window_seconds + 1})
-    total = user_pair_load(clicks, visits).agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long"))
+    below = _pairs_below(
+        clicks, visits, {"below_zero": 0, "up_to_window": window_seconds + 1, "all": _BEYOND_ANY_TIME}
+    )
     counts = below.select(
         F.col("below_zero").alias("negative"),
         (F.col("up_to_window") - F.col("below_zero")).alias("in_window"),
-        (total.scalar() - F.col("up_to_window")).alias("late"),
+        (F.col("all") - F.col("up_to_window")).alias("late"),
     )
     classes = F.array(
         *[F.struct(F.lit(name).alias("delay_class"), F.col(name).alias("pairs")) for name in ("negative", "in_window", "late")]
