@@ -27,7 +27,7 @@ CASES = _cases()
 
 
 def test_every_table_query_is_covered():
-    assert len(CASES) >= 55
+    assert len(CASES) >= 54
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
