@@ -14,7 +14,7 @@ from footfall.operators.topk import top_k_per_group
 from footfall.sources.tables import read_campaign_perf
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the parse and validity rules restated in SQL.
+# Expected-result SQL (DuckDB): the parse and validity rules restated in SQL.
 # ---------------------------------------------------------------------------
 
 PARSED_CAMPAIGNS_SQL = r"""

@@ -1,4 +1,4 @@
-"""Every table query compared with its reference SQL (DuckDB) on small tables.
+"""Every table query compared with its expected-result SQL (DuckDB) on small tables.
 
 ``odd`` holds nulls, repeated rows and repeated keys; ``sf0.001`` is the
 smallest regular scale.
@@ -37,7 +37,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("query,sql", CASES)
-def test_query_matches_reference_sql(spark, dataset, query, sql):
+def test_query_matches_expected_sql(spark, dataset, query, sql):
     path, con = dataset
     assert_matches_sql(query(spark, path), con, sql, rel=1e-6)
 
