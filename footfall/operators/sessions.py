@@ -10,7 +10,8 @@ one task. Sessions are instead found in two bounded passes:
    start is within the limit, which joins sessions across midnight.
 
 Clicks are first collapsed to (user, time, campaign) with a count, so repeated
-rows cost nothing extra.
+rows cost nothing extra, and segments are cut over distinct (user, second)
+points, so a (user, day) window never holds more than 86,400 rows.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ def click_sessions(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     """One row per session: userId, session_start, session_end, clicks, campaigns."""
     if gap_seconds >= SECONDS_PER_DAY:
         raise ValueError("gap must be shorter than a day")
-    points = (
+    rows = (
         clicks.where(F.col("userId").isNotNull())
         .groupBy("userId", "clickTs", "campaignId")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("day", floor_div("clickTs", SECONDS_PER_DAY))
     )
+    # Segments are cut over distinct (user, second) points, so a (user, day)
+    # window holds at most 86,400 rows however many campaigns share a second.
+    points = rows.select("userId", "clickTs").distinct().withColumn("day", floor_div("clickTs", SECONDS_PER_DAY))
     in_day = Window.partitionBy("userId", "day").orderBy("clickTs")
     gap = F.col("clickTs") - F.lag("clickTs").over(in_day)
     starts = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
@@ -49,7 +52,10 @@ def click_sessions(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
         F.max(F.when(opens, F.col("seg_start"))).over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
     ).select("userId", "day", "segment", "session_start")
 
-    sessions = points.join(segments, ["userId", "day", "segment"], "inner")
+    point_sessions = points.join(segments, ["userId", "day", "segment"], "inner").select(
+        "userId", "clickTs", "session_start"
+    )
+    sessions = rows.join(point_sessions, ["userId", "clickTs"], "inner")
     return sessions.groupBy("userId", "session_start").agg(
         F.max("clickTs").alias("session_end"),
         F.sum("n").alias("clicks"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import SECONDS_PER_HOUR, rounded_mean_hours, utc_date, week_start
@@ -489,3 +489,26 @@ def store_clock_skew(spark: SparkSession, tables_dir: str, skew_seconds: int = 7
     return pair_counts.store_skew_counts(
         read_clicks(spark, tables_dir), read_visits(spark, tables_dir), skew_seconds, attr.window_seconds(72.0)
     )
+
+
+STORE_CHAIN_MIX_SQL = f"""
+SELECT storeId, chainName, count(*) AS attributed_pairs,
+       count(*) / sum(count(*)) OVER (PARTITION BY storeId) AS pair_share
+FROM ({STORE_VISIT_ATTRIBUTION_SQL}) a GROUP BY storeId, chainName
+"""
+
+
+def store_chain_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and chain: attributed pairs and their share of the store's pairs.
+
+    Attribution takes the chain from the clicked campaign and never checks it
+    against the visited store, so a store credited to many chains shows here.
+    """
+    per_pair = (
+        _attributed(spark, tables_dir)
+        .groupBy("storeId", "chainName")
+        .agg(F.count(F.lit(1)).alias("attributed_pairs"))
+    )
+    # The window spans the chains of one store: bounded by the dimension.
+    store_total = F.sum("attributed_pairs").over(Window.partitionBy("storeId"))
+    return per_pair.withColumn("pair_share", F.col("attributed_pairs") / store_total)
