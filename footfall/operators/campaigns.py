@@ -185,3 +185,19 @@ def missing_required(raw: DataFrame) -> DataFrame:
     for c in schemas.CAMPAIGN_REQUIRED:
         any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
     return raw.where(any_null).select("campaignId", missing.alias("missing"))
+
+
+def bind_required(raw: DataFrame) -> DataFrame:
+    """The raw rows unchanged; evaluating them fails on a row with a null mandatory field.
+
+    This is what binding the feed to its typed record does: numeric fields and
+    the three parsed texts cannot be empty. The check sits in the same
+    projection as the columns, so no pruning can skip it.
+    """
+    names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.CAMPAIGN_REQUIRED])
+    missing = F.array_join(F.filter(names, lambda x: x.isNotNull()), ",")
+    check = F.when(
+        missing != "",
+        F.raise_error(F.concat(F.lit("campaign row lacks mandatory fields: "), missing)),
+    )
+    return raw.where(check.isNull())

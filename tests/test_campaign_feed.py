@@ -109,3 +109,11 @@ def test_campaign_job_cleans_a_valid_feed(spark, tmp_path, capsys):
     result = jobs.campaign_job(spark, _csv(tmp_path, {}))
     assert result.count() == 1
     assert "valid campaign rows: 1" in capsys.readouterr().out
+
+
+def test_binding_fails_on_a_null_mandatory_field_only(spark, tmp_path):
+    ok = camp.bind_required(read_campaign_csv(spark, _csv(tmp_path, {"company": ""})))
+    assert ok.count() == 1
+    bad = camp.bind_required(read_campaign_csv(spark, _csv(tmp_path, {"roi": ""})))
+    with pytest.raises(Exception, match="lacks mandatory fields: roi"):
+        bad.count()
