@@ -43,9 +43,6 @@ _PARSED_FIELDS = {
     "date": "parsedDate",
 }
 
-RANGE_RULES = ("conversion_rate", "cost", "clicks", "impressions")
-
-
 def with_parsed(raw: DataFrame) -> DataFrame:
     """Add acquisitionCostUsd, durationDays and parsedDate (null where text does not parse)."""
     return raw.select(

@@ -12,9 +12,10 @@ replicated gets one bucket, ``floor(ts / width)``; each row of the replicated
 side is sent to every bucket its range can reach (two buckets when ``width``
 equals the range length). Each matching pair therefore meets in exactly one
 bucket, so the result is exact and never doubled, and a heavy user's history
-is split into independent (user, bucket) keys that spread over tasks. Spark
-plans it as a sort-merge (or, for small sides, broadcast) equi-join; adaptive
-execution can further split a skewed (user, bucket) partition.
+is split into independent (user, bucket) keys that spread over tasks. By
+default both sides are shuffled on (user, bucket) and sort-merged, the plan
+that holds for two large fact tables; adaptive execution can further split a
+skewed (user, bucket) partition.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import as_col, floor_div
+from footfall.functions.columns import floor_div
 
 DEFAULT_BROADCAST_MAX_ROWS = 100_000
 # Two fact tables are joined by shuffling both on the join key (see interval_join).
@@ -119,14 +120,3 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST
         return F.broadcast(df)
     return df
 
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition that treats nulls in ``keys`` as equal (for joining aggregates)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-__all__ = ["interval_join", "broadcast_if_bounded", "is_bounded", "null_safe_keys", "as_col"]
