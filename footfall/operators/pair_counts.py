@@ -30,47 +30,59 @@ def user_pair_load(clicks: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -> DataFrame:
-    """One row: for each name -> x in ``shifts``, the count of pairs with ``visitTs - clickTs < x``."""
-    click_points = (
-        clicks.where(F.col("userId").isNotNull()).groupBy("userId", "clickTs").agg(F.count(F.lit(1)).alias("n"))
-    )
-    visit_points = (
-        visits.where(F.col("userId").isNotNull())
-        .groupBy("userId", F.col("visitTs").alias("t"))
-        .agg(F.count(F.lit(1)).alias("target"))
-    )
+    """One row: for each name -> x in ``shifts``, the count of pairs with ``visitTs - clickTs < x``.
+
+    Every click is a probe at ``clickTs + x`` per shift and every visit a
+    target; a probe's count is the number of the same user's targets strictly
+    before it. The plan is a single pipeline: events are shuffled once on
+    (user, hour); within that partitioning they are summed per second and
+    ranked within the hour (at most 3,600 rows per window); each (user, hour)
+    then emits its in-hour contribution, its probe weights and its target
+    count; a running sum over one row per user and hour adds the earlier hours.
+    """
     names = list(shifts)
-    # One scan of the clicks feeds every probe: each click point is exploded
-    # into one probe per shift, carrying its weight in that shift's column.
+    zero = F.lit(0).cast("long")
     probe_rows = F.array(
         *[
             F.struct(
                 (F.col("clickTs") + F.lit(x)).alias("t"),
-                *[(F.col("n") if other == name else F.lit(0).cast("long")).alias(other) for other in names],
+                *[(F.lit(1).cast("long") if other == name else zero).alias(other) for other in names],
+                zero.alias("target"),
             )
             for name, x in shifts.items()
         ]
     )
-    probes = click_points.select("userId", F.explode(probe_rows).alias("p")).select(
-        "userId", "p.*", F.lit(0).cast("long").alias("target")
+    probes = (
+        clicks.where(F.col("userId").isNotNull())
+        .select("userId", F.explode(probe_rows).alias("p"))
+        .select("userId", "p.*")
+    )
+    targets = visits.where(F.col("userId").isNotNull()).select(
+        "userId", F.col("visitTs").alias("t"), *[zero.alias(n) for n in names], F.lit(1).cast("long").alias("target")
     )
-    targets = visit_points.select("userId", "t", *[F.lit(0).cast("long").alias(n) for n in names], "target")
-    events = probes.unionByName(targets)
-    events = (
-        events.groupBy("userId", "t")
+    events = probes.unionByName(targets).withColumn("hour", floor_div("t", SECONDS_PER_HOUR))
+    per_second = (
+        events.repartition("userId", "hour")
+        .groupBy("userId", "hour", "t")
         .agg(*[F.sum(n).alias(n) for n in names], F.sum("target").alias("target"))
-        .withColumn("hour", floor_div("t", SECONDS_PER_HOUR))
     )
-    earlier_rows = Window.partitionBy("userId", "hour").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    events = events.withColumn("same_hour_before", F.coalesce(F.sum("target").over(earlier_rows), F.lit(0)))
-    hourly = events.groupBy("userId", "hour").agg(F.sum("target").alias("hour_target"))
+    earlier_in_hour = Window.partitionBy("userId", "hour").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_second.withColumn("before", F.coalesce(F.sum("target").over(earlier_in_hour), F.lit(0)))
+    hourly = ranked.groupBy("userId", "hour").agg(
+        F.sum("target").alias("hour_target"),
+        *[F.sum(F.col(n) * F.col("before")).alias(f"{n}__in_hour") for n in names],
+        *[F.sum(n).alias(f"{n}__probes") for n in names],
+    )
     earlier_hours = Window.partitionBy("userId").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hourly = hourly.select(
-        "userId", "hour", F.coalesce(F.sum("hour_target").over(earlier_hours), F.lit(0)).alias("hours_before")
+    hourly = hourly.withColumn("hours_before", F.coalesce(F.sum("hour_target").over(earlier_hours), F.lit(0)))
+    return hourly.agg(
+        *[
+            F.coalesce(F.sum(F.col(f"{n}__in_hour") + F.col(f"{n}__probes") * F.col("hours_before")), F.lit(0))
+            .cast("long")
+            .alias(n)
+            for n in names
+        ]
     )
-    ranked = events.join(hourly, ["userId", "hour"], "inner")
-    before = F.col("same_hour_before") + F.col("hours_before")
-    return ranked.agg(*[F.coalesce(F.sum(F.col(n) * before), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 # A shift beyond any event time: every visit of the user is "before" it, so

@@ -71,3 +71,14 @@ def test_incremental_merge_equals_full_recompute_and_reapplying_is_a_no_op(spark
     merger.apply_batch(1, batches[1][1], batches[1][2])
     merged = tables.merge_batches(spark, base, campaigns, batches)
     assert _sorted(merged) == _sorted(attr.attribute(clicks, visits, campaigns))
+
+
+def test_an_empty_run_commits_no_partition_and_keeps_the_table(spark, tmp_path):
+    table = str(tmp_path / "t")
+    versioned.write_run(spark.createDataFrame([(1, "a")], "k int, p string"), table, "p")
+    versioned.write_run(spark.createDataFrame([], "k int, p string"), table, "p")
+    assert _sorted(versioned.read_current(spark, table)) == [(1, "a")]
+    whole = str(tmp_path / "w")
+    versioned.write_run(spark.createDataFrame([(1,)], "k int"), whole)
+    versioned.write_run(spark.createDataFrame([], "k int"), whole)
+    assert versioned.read_current(spark, whole).count() == 0
