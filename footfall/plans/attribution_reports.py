@@ -195,6 +195,7 @@ ATTRIBUTED_PAIR_COUNT_SQL = f"SELECT count(*) AS attributed_rows FROM ({STORE_VI
 
 
 def attributed_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: the number of attributed pairs, repeated pairs included."""
     return _attributed(spark, tables_dir).agg(F.count(F.lit(1)).alias("attributed_rows"))
 
 
