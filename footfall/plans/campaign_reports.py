@@ -59,6 +59,11 @@ CAMPAIGN_CLEANING_QUARANTINE_SQL = (
 
 _VALID = f"({CAMPAIGN_CLEANING_QUARANTINE_SQL})"
 
+CAMPAIGN_CLEANING_SQL = (
+    PARSED_CAMPAIGNS_SQL
+    + f"SELECT {_CLEAN_SELECT} FROM f WHERE NOT malformed AND reason IS NULL AND NOT EXISTS (SELECT 1 FROM f WHERE malformed)"
+)
+
 ACQUISITION_COST_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, acquisitionCost, acquisitionCostUsd FROM f"
 DURATION_DAYS_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, duration, durationDays FROM f"
 CAMPAIGN_DATE_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, date, parsedDate FROM f"
@@ -170,8 +175,15 @@ def campaign_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def campaign_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict cleaning job: valid clean rows, and a failure if any row is malformed."""
-    return camp.clean_strict(_raw(spark, tables_dir))
+    """The strict cleaning job's result: the valid clean rows, or no rows at all if any row is malformed.
+
+    The job run itself fails in that case (``plans.jobs.campaign_job`` raises
+    and is retried once); as a query, the failed run yields nothing. The
+    malformed count is a scalar subquery, computed once with no join.
+    """
+    result = camp.split(_raw(spark, tables_dir))
+    malformed = result.quarantine.agg(F.count(F.lit(1)))
+    return result.valid.where(malformed.scalar() == 0)
 
 
 def campaign_cleaning_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,19 @@ def test_binding_fails_on_a_null_mandatory_field_only(spark, tmp_path):
     bad = camp.bind_required(read_campaign_csv(spark, _csv(tmp_path, {"roi": ""})))
     with pytest.raises(Exception, match="lacks mandatory fields: roi"):
         bad.count()
+
+
+def test_cleaning_query_returns_rows_only_for_a_feed_without_malformed_rows(spark, tmp_path):
+    from footfall.plans import campaign_reports
+
+    clean_dir = tmp_path / "clean"
+    clean_dir.mkdir()
+    (clean_dir / "campaign_perf.parquet").mkdir()
+    read_campaign_csv(spark, _csv(tmp_path, {})).write.mode("append").parquet(str(clean_dir / "campaign_perf.parquet"))
+    assert campaign_reports.campaign_cleaning(spark, str(clean_dir)).count() == 1
+    bad_dir = tmp_path / "bad"
+    bad_dir.mkdir()
+    (bad_dir / "campaign_perf.parquet").mkdir()
+    for changes in ({}, {"date": "2021-01"}):
+        read_campaign_csv(spark, _csv(tmp_path, changes)).write.mode("append").parquet(str(bad_dir / "campaign_perf.parquet"))
+    assert campaign_reports.campaign_cleaning(spark, str(bad_dir)).count() == 0
