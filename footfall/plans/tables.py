@@ -105,9 +105,11 @@ def upsert_latest(rows: DataFrame, table_path: str, buckets: int = UPSERT_BUCKET
     """Upsert clean rows into a table keyed by campaignId, rewriting only the hash buckets touched."""
     spark = rows.sparkSession
     incoming = rows.select(*CLEAN_COLUMNS).withColumn("bucket", _bucket(buckets=buckets))
-    if versioned.has_table(spark, table_path):
+    existing = versioned.read_current_or_none(spark, table_path)
+    if existing is not None:
+        # At most ``buckets`` rows: a proven bound for the broadcast.
         touched = incoming.select("bucket").distinct()
-        current = versioned.read_current(spark, table_path).join(F.broadcast(touched), "bucket", "left_semi")
+        current = existing.join(F.broadcast(touched), "bucket", "left_semi")
         incoming = current.select(*incoming.columns).unionByName(incoming)
     merged = latest_per_campaign(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets=buckets))
     return versioned.write_run(merged, table_path, "bucket")
@@ -145,9 +147,10 @@ class IncrementalAttribution:
         self.max_hours = max_hours
 
     def _received_before(self, path: str, batch_id: int) -> DataFrame | None:
-        if not versioned.has_table(self.spark, path):
+        received = versioned.read_current_or_none(self.spark, path)
+        if received is None:
             return None
-        return versioned.read_current(self.spark, path).where(F.col("batch_id") < batch_id).drop("batch_id")
+        return received.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def committed_batches(self) -> list[int]:
         """Batch numbers whose pairs are committed (a restart resumes after them)."""

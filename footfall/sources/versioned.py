@@ -99,15 +99,26 @@ def current_partitions(spark: SparkSession, table_path: str) -> dict[str, str]:
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The table as of its latest commits (see the module docstring)."""
+    current = read_current_or_none(spark, table_path)
+    if current is None:
+        raise FileNotFoundError(f"no committed run under {table_path}")
+    return current
+
+
+def read_current_or_none(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``read_current``, or None when the table has no committed run yet."""
     commits = _commits(spark, table_path)
     if not commits:
-        raise FileNotFoundError(f"no committed run under {table_path}")
+        return None
     latest = commits[-1]
     schema = StructType.fromJson(json.loads(latest["schema"]))
     partition_col = latest["partition_col"]
     if not partition_col:
         return spark.read.schema(schema).parquet(_data_dir(table_path, latest["run"]))
-    owner = current_partitions(spark, table_path)
+    owner: dict[str, str] = {}
+    for c in commits:
+        for p in c["partitions"] or []:
+            owner[p] = c["run"]
     if not owner:
         return spark.createDataFrame([], schema)
     data_schema = StructType([f for f in schema.fields if f.name != partition_col])
