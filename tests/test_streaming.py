@@ -84,3 +84,19 @@ def test_feed_cleaning_stream_keeps_empty_strings_when_asked(spark, tmp_path):
         spark, feed, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"), empty_as_null=False
     )
     assert _sorted(clean) == _sorted(camp.split(raw).valid)
+
+
+def test_click_streams_survive_a_restart(spark, tmp_path):
+    clicks, _, _ = read_attribution_inputs(spark, tables_dir("sf0.001"))
+    c_dir = str(tmp_path / "clicks")
+    counts_table, dedup_out = str(tmp_path / "counts"), str(tmp_path / "dedup")
+    _land(clicks, c_dir, 4, 0, 2)
+    stream_events.run_hourly_click_counts(spark, c_dir, counts_table, str(tmp_path / "ck1"))
+    stream_events.run_click_dedup(spark, c_dir, dedup_out, str(tmp_path / "ck2"))
+    _land(clicks, c_dir, 4, 2)
+    counts = stream_events.run_hourly_click_counts(spark, c_dir, counts_table, str(tmp_path / "ck1"))
+    distinct = stream_events.run_click_dedup(spark, c_dir, dedup_out, str(tmp_path / "ck2"))
+    hour = F.col("clickTs") - F.pmod("clickTs", F.lit(3600))
+    expected = clicks.groupBy("campaignId", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("clicks"))
+    assert _sorted(counts) == _sorted(expected)
+    assert _sorted(distinct) == _sorted(clicks.distinct())
