@@ -67,6 +67,7 @@ def attribution_candidates(
     lower_seconds: int = 0,
     bucket_seconds: int | None = None,
     replicate: str = "right",
+    salt: int = 1,
 ) -> DataFrame:
     """Pairs of one user with ``lower_seconds <= visitTs - clickTs <= max_hours * 3600``.
 
@@ -83,6 +84,7 @@ def attribution_candidates(
         upper=window_seconds(max_hours),
         replicate=replicate,
         bucket_seconds=bucket_seconds,
+        salt=salt,
     )
     return pairs.select(*CANDIDATE_COLUMNS[:-1], delay_hours().alias("delayHours"))
 
@@ -109,9 +111,10 @@ def attribute(
     *,
     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
     bucket_seconds: int | None = None,
+    salt: int = 1,
 ) -> DataFrame:
     """Attributed visits: windowed click/visit pairs enriched with campaign and chain."""
-    candidates = attribution_candidates(clicks, visits, max_hours, bucket_seconds=bucket_seconds)
+    candidates = attribution_candidates(clicks, visits, max_hours, bucket_seconds=bucket_seconds, salt=salt)
     return enrich(candidates, campaigns, broadcast_max_rows)
 
 

@@ -32,6 +32,13 @@ DEFAULT_STRATEGY = "merge"
 _BUCKET = "__bucket"
 _RIGHT_BUCKET = "__right_bucket"
 _RIGHT_KEY = "__right_key"
+_SALT = "__salt"
+_RIGHT_SALT = "__right_salt"
+
+
+def _row_salt(df: DataFrame, salt: int) -> Column:
+    """One salt in [0, salt) per row, from a hash of the whole row."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt))
 
 
 def _bucket_range(ts: Column, lower: int, upper: int, width: int) -> Column:
@@ -51,6 +58,7 @@ def interval_join(
     replicate: str = "right",
     bucket_seconds: int | None = None,
     strategy: str | None = DEFAULT_STRATEGY,
+    salt: int = 1,
 ) -> DataFrame:
     """Join rows with equal non-null ``key`` and ``lower <= right_time - left_time <= upper``.
 
@@ -64,6 +72,10 @@ def interval_join(
     on (key, bucket) and sort-merges them, which spills to disk and which
     adaptive execution can split when one (key, bucket) is skewed; ``None``
     lets Spark choose, e.g. to broadcast a side known to be small.
+    ``salt`` > 1 splits every (key, bucket) further: each row of the side that
+    is not replicated gets one salt from a hash of the row, and each row of
+    the replicated side is copied into every salt, so a pair still meets
+    exactly once while one oversized key spreads over ``salt`` tasks.
     The output keeps ``key`` once, then the other columns of both sides.
     """
     if lower > upper:
@@ -96,11 +108,18 @@ def interval_join(
         & (delay >= F.lit(lower))
         & (delay <= F.lit(upper))
     )
+    if salt > 1:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long")))
+        if replicate == "right":
+            lft, rgt = lft.withColumn(_SALT, _row_salt(lft, salt)), rgt.withColumn(_RIGHT_SALT, every)
+        else:
+            lft, rgt = lft.withColumn(_SALT, every), rgt.withColumn(_RIGHT_SALT, _row_salt(rgt, salt))
+        condition = condition & (F.col(_SALT) == F.col(_RIGHT_SALT))
     if strategy:
         rgt = rgt.hint(strategy)
     joined = lft.join(rgt, condition, how)
     if how != "inner":
-        return joined.drop(_BUCKET)
+        return joined.drop(_BUCKET, _SALT)
     out = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     return joined.select(*out)
 

@@ -119,3 +119,16 @@ def test_semi_and_anti_interval_joins_equal_brute_force(spark, how):
     rows = [tuple(r) for r in visits.collect()]
     want = [r for r in rows if (r in keys) == (how == "left_semi")]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("replicate", ["right", "left"])
+def test_salted_interval_join_equals_unsalted(spark, how, replicate):
+    clicks, visits = _random_events(spark, 11)
+    if how != "inner" and replicate == "left":
+        pytest.skip("semi and anti joins always replicate the right side")
+    args = dict(key="userId", left_time="clickTs", right_time="visitTs", lower=0, upper=3600, how=how, replicate=replicate)
+    plain = interval_join(clicks, visits, **args)
+    salted = interval_join(clicks, visits, salt=4, **args)
+    assert salted.columns == plain.columns
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)

@@ -43,6 +43,7 @@ def test_repartitioned_inputs_and_other_buckets_give_the_same_rows(spark):
     assert _sorted(shuffled) == base
     assert _sorted(attr.attribute(clicks, visits, campaigns, bucket_seconds=3600)) == base
     assert _sorted(attr.attribute(clicks, visits, campaigns, broadcast_max_rows=None)) == base
+    assert _sorted(attr.attribute(clicks, visits, campaigns, salt=3)) == base
 
 
 def test_attributed_and_unattributed_visits_partition_all_visits(spark):
