@@ -152,12 +152,16 @@ class _Page(HTMLParser):
         done, above = self.open.pop(), self.open[-1]
         if done.hidden:
             return
-        if done.tag in ("td", "th"):
-            row = next((e for e in reversed(self.open) if e.tag in ("tr", "table")), above)
+        table = next((e for e in reversed(self.open) if e.tag == "table"), None)
+        if done.tag in ("td", "th", "tr", "thead", "tbody", "tfoot") and not table:
+            # Without a table these tags mean nothing, as in a browser.
+            above.parts += done.parts
+        elif done.tag in ("td", "th"):
+            row = next(e for e in reversed(self.open) if e.tag in ("tr", "table"))
             row.rows = row.rows or [[]]
             row.rows[-1] += [" ".join(_flow(done.parts)), *[""] * (done.span - 1)]
         elif done.tag in ("tr", "thead", "tbody", "tfoot"):
-            above.rows += done.rows
+            table.rows += done.rows
             above.parts += done.parts
         elif done.tag == "table":
             above.parts.append(_Block(_flow(done.parts) + _aligned(done.rows), True))
