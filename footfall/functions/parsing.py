@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import as_col
 
+# Patterns end with \z: a dollar sign would also match before a final line break.
+
 # Characters that Java-style number parsing trims from both ends: every code
 # point up to and including the space.
 _EDGE = r"[\x00-\x20]*"
@@ -20,15 +22,15 @@ _EDGE = r"[\x00-\x20]*"
 # decimal with optional fraction and exponent and an optional d/D/f/F suffix,
 # or NaN / Infinity spelled exactly so.
 COST_NUMBER_PATTERN = (
-    r"^" + _EDGE + r"([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|NaN|Infinity))" + _EDGE + r"$"
+    r"^" + _EDGE + r"([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?|NaN|Infinity))" + _EDGE + r"\z"
 )
 
 # A duration token: the text before the first space, a signed decimal integer.
-DURATION_TOKEN_PATTERN = r"^[+-]?[0-9]+$"
+DURATION_TOKEN_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A campaign date: four-digit year, month 1-12 and day 1-31, each of the last
 # two with an optional leading zero, and nothing else.
-DATE_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[01])$"
+DATE_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])-(0?[1-9]|[12][0-9]|3[01])\z"
 
 
 def parse_cost_usd(text) -> Column:

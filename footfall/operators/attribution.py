@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import SECONDS_PER_HOUR, delay_hours
-from footfall.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_bounded, interval_join
+from footfall.operators.joins import interval_join
 
 DEFAULT_WINDOW_HOURS = 72.0
 
@@ -89,17 +89,12 @@ def attribution_candidates(
     return pairs.select(*CANDIDATE_COLUMNS[:-1], delay_hours().alias("delayHours"))
 
 
-def enrich(
-    candidates: DataFrame,
-    campaigns: DataFrame,
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def enrich(candidates: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Add campaignName and chainName by an inner join on the exact campaignId.
 
-    The dimension is broadcast when a bounded count shows it has at most
-    ``broadcast_max_rows`` rows; otherwise Spark shuffles both sides.
+    Spark broadcasts the dimension while its size in bytes is under the session's threshold.
     """
-    dim = broadcast_if_bounded(campaigns.select("campaignId", "campaignName", "chainName"), broadcast_max_rows)
+    dim = campaigns.select("campaignId", "campaignName", "chainName")
     return candidates.join(dim, "campaignId", "inner").select(*ATTRIBUTED_COLUMNS)
 
 
@@ -109,15 +104,9 @@ def attribute(
     campaigns: DataFrame,
     max_hours: float = DEFAULT_WINDOW_HOURS,
     *,
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
     bucket_seconds: int | None = None,
     salt: int = 1,
 ) -> DataFrame:
     """Attributed visits: windowed click/visit pairs enriched with campaign and chain."""
     candidates = attribution_candidates(clicks, visits, max_hours, bucket_seconds=bucket_seconds, salt=salt)
-    return enrich(candidates, campaigns, broadcast_max_rows)
-
-
-def with_delay_seconds(df: DataFrame) -> DataFrame:
-    """Add the exact integer delay ``visitTs - clickTs`` used by exact means."""
-    return df.withColumn("delaySeconds", F.col("visitTs") - F.col("clickTs"))
+    return enrich(candidates, campaigns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import delay_hours
 from footfall.operators.attribution import DEFAULT_WINDOW_HOURS, window_seconds
-from footfall.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_bounded, interval_join
+from footfall.operators.joins import interval_join
 
 VISIT_KEY = ["userId", "storeId", "visitTs"]
 CREDIT_COLUMNS = ["userId", "storeId", "visitTs", "campaignId", "clickTs", "delayHours"]
@@ -34,11 +34,10 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
 def qualifying_clicks(
     clicks: DataFrame,
     campaigns: DataFrame,
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
     distinct: bool = True,
 ) -> DataFrame:
     """(userId, campaignId, clickTs) of non-null users whose campaign is in the dimension, distinct by default."""
-    known = broadcast_if_bounded(campaigns.select("campaignId").distinct(), broadcast_max_rows)
+    known = campaigns.select("campaignId").distinct()
     rows = (
         clicks.where(F.col("userId").isNotNull())
         .select("userId", "campaignId", "clickTs")

@@ -1,4 +1,4 @@
-"""Join building blocks: a bucketed interval join and a size-checked broadcast.
+"""Join building blocks: an interval join by time buckets.
 
 Interval join
 -------------
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import floor_div
 
-DEFAULT_BROADCAST_MAX_ROWS = 100_000
 # Two fact tables are joined by shuffling both on the join key (see interval_join).
 DEFAULT_STRATEGY = "merge"
 
@@ -122,20 +121,3 @@ def interval_join(
         return joined.drop(_BUCKET, _SALT)
     out = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     return joined.select(*out)
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count proves it small.
-
-    Beyond the bound (or with ``max_rows=None``) the frame is returned as is,
-    and Spark picks a shuffle join from its own size estimates.
-    """
-    if max_rows is not None and is_bounded(df, max_rows):
-        return F.broadcast(df)
-    return df
-

@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from footfall.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_bounded
-
 
 @F.pandas_udf(StringType())
 def chain_key(names: pd.Series) -> pd.Series:
@@ -46,8 +44,8 @@ def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def known_campaign_ids(campaigns: DataFrame, broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS):
-    return broadcast_if_bounded(campaigns.select("campaignId").distinct(), broadcast_max_rows)
+def known_campaign_ids(campaigns: DataFrame) -> DataFrame:
+    return campaigns.select("campaignId").distinct()
 
 
 def unknown_campaign_clicks(clicks: DataFrame, campaigns: DataFrame) -> DataFrame:

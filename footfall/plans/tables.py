@@ -8,6 +8,7 @@ same table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,31 +128,57 @@ def campaign_latest_upsert(spark: SparkSession, tables_dir: str, table_path: str
 # ---------------------------------------------------------------------------
 
 
+class ReceivedEvents:
+    """Event rows received batch by batch, stored by event day so that a batch reads only the days it can affect.
+
+    Every partition holds one day's rows of one batch. A replayed batch replaces
+    its own partitions, and rows of any lateness have a place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time_col: str):
+        self.spark, self.path, self.time_col = spark, path, time_col
+
+    def days(self, rows: DataFrame) -> set[int]:
+        """Event days of a batch: one number per day it covers."""
+        day = F.floor(F.col(self.time_col) / 86400)
+        return {r[0] for r in rows.where(F.col(self.time_col).isNotNull()).select(day).distinct().collect()}
+
+    def before(self, batch_id: int, days: set[int]) -> DataFrame | None:
+        """Rows of earlier batches whose event day is in ``days``."""
+
+        def wanted(part: str) -> bool:
+            day, batch = part[1:].split("b")
+            return int(batch) < batch_id and int(day) in days
+
+        rows = versioned.read_current_or_none(self.spark, self.path, wanted)
+        return None if rows is None else rows.drop("part")
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        # Letters keep Spark from reading the partition's name as a number or date.
+        part = F.concat(F.lit("d"), F.floor(F.col(self.time_col) / 86400).cast("string"), F.lit(f"b{batch_id}"))
+        versioned.write_run(rows.where(F.col(self.time_col).isNotNull()).withColumn("part", part), self.path, "part")
+
+
 class IncrementalAttribution:
     """An attributed-visit table kept current as clicks and visits arrive in numbered batches.
 
     Batch ``b`` adds the pairs that involve at least one of its rows:
     new clicks with all visits received so far (earlier batches and this one),
-    and earlier clicks with the new visits. Received rows are stored too, so a
-    late click still pairs with visits merged long ago. Everything a batch
-    writes is keyed by its number, so re-applying a batch (say after a stop)
-    replaces that batch's output with identical rows.
+    and earlier clicks with the new visits. Of the earlier rows only the event
+    days within the window of the batch's own days are read, so the cost of a
+    batch does not grow with history, and rows may be late by any time.
+    Everything a batch writes is keyed by its number, so re-applying a batch
+    (say after a stop) replaces that batch's output with identical rows.
     """
 
     def __init__(self, spark: SparkSession, base_path: str, campaigns: DataFrame, max_hours: float = 72.0):
         self.spark = spark
-        self.clicks_path = f"{base_path}/clicks"
-        self.visits_path = f"{base_path}/visits"
+        self.clicks = ReceivedEvents(spark, f"{base_path}/clicks", "clickTs")
+        self.visits = ReceivedEvents(spark, f"{base_path}/visits", "visitTs")
         self.pairs_path = f"{base_path}/attributed"
         self.campaigns = campaigns
         self.max_hours = max_hours
 
-    def _received_before(self, path: str, batch_id: int) -> DataFrame | None:
-        received = versioned.read_current_or_none(self.spark, path)
-        if received is None:
-            return None
-        return received.where(F.col("batch_id") < batch_id).drop("batch_id")
-
     def committed_batches(self) -> list[int]:
         """Batch numbers whose pairs are committed (a restart resumes after them)."""
         return sorted(int(v) for v in versioned.current_partitions(self.spark, self.pairs_path))
@@ -159,18 +186,24 @@ class IncrementalAttribution:
     def apply_batch(self, batch_id: int, clicks: DataFrame, visits: DataFrame) -> None:
         new_clicks = clicks.select("userId", "campaignId", "clickTs")
         new_visits = visits.select("userId", "storeId", "visitTs")
-        old_clicks = self._received_before(self.clicks_path, batch_id)
-        old_visits = self._received_before(self.visits_path, batch_id)
+        span = range(math.ceil(self.max_hours / 24) + 1)
+        old_visits = self.visits.before(batch_id, {day + k for day in self.clicks.days(new_clicks) for k in span})
+        old_clicks = self.clicks.before(batch_id, {day - k for day in self.visits.days(new_visits) for k in span})
         all_visits = new_visits if old_visits is None else old_visits.unionByName(new_visits)
         candidates = attr.attribution_candidates(new_clicks, all_visits, self.max_hours)
         if old_clicks is not None:
             candidates = candidates.unionByName(attr.attribution_candidates(old_clicks, new_visits, self.max_hours))
         pairs = attr.enrich(candidates, self.campaigns).withColumn("batch_id", F.lit(batch_id))
         # Inputs first, pairs last: the pairs commit marks the batch as done.
-        versioned.write_run(new_clicks.withColumn("batch_id", F.lit(batch_id)), self.clicks_path, "batch_id")
-        versioned.write_run(new_visits.withColumn("batch_id", F.lit(batch_id)), self.visits_path, "batch_id")
+        self.clicks.add(batch_id, new_clicks)
+        self.visits.add(batch_id, new_visits)
         versioned.write_run(pairs, self.pairs_path, "batch_id")
 
+    def batch_pairs(self, batch_id: int) -> DataFrame:
+        """The pairs that one batch added."""
+        found = versioned.read_current_or_none(self.spark, self.pairs_path, lambda value: int(value) == batch_id)
+        return found.select(*attr.ATTRIBUTED_COLUMNS)
+
     def table(self) -> DataFrame:
         if not versioned.has_table(self.spark, self.pairs_path):
             return self.spark.createDataFrame([], _ATTRIBUTED_DDL)

@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,13 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return current
 
 
-def read_current_or_none(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """``read_current``, or None when the table has no committed run yet."""
+def read_current_or_none(
+    spark: SparkSession, table_path: str, wanted: Callable[[str], bool] = lambda value: True
+) -> DataFrame | None:
+    """``read_current``, or None when the table has no committed run yet.
+
+    Only partitions whose value is ``wanted`` are opened.
+    """
     commits = _commits(spark, table_path)
     if not commits:
         return None
@@ -119,6 +125,7 @@ def read_current_or_none(spark: SparkSession, table_path: str) -> DataFrame | No
     for c in commits:
         for p in c["partitions"] or []:
             owner[p] = c["run"]
+    owner = {value: run for value, run in owner.items() if wanted(value)}
     if not owner:
         return spark.createDataFrame([], schema)
     data_schema = StructType([f for f in schema.fields if f.name != partition_col])

@@ -1,35 +1,30 @@
 """Streaming attribution with Structured Streaming.
 
-Clicks and visits arrive as files in two landing folders. A stream-stream inner
-join on the user with an event-time range condition emits each attributed
-pair once, as soon as both rows have arrived; watermarks let Spark drop join
-state once no future row can still match it. The watermark delays must cover
-the worst arrival delay of each log, otherwise a row that arrives later than
-its delay is dropped; the defaults leave a margin over 48 hours (clicks) and 72
-hours (visits).
-
-Outputs go to exactly-once sinks: a Parquet file sink for the pairs, and for
-the per-chain report a ``foreachBatch`` sink that writes each micro-batch's
-partial sums as a versioned table partition keyed by the batch id, so a batch
-replayed after a restart replaces its own partition instead of adding to it.
+Clicks and visits arrive as files in two landing folders. Each micro-batch goes
+through the incremental merge of ``footfall.plans.tables``: its clicks meet all
+visits received so far and its visits all earlier clicks, read from tables stored
+by event day. There is no watermark, so no row is too late to count, and what a
+batch reads depends on the days it holds, not on the length of history.
+
+Everything is written under the batch id, so a batch replayed after a restart
+replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.columns import delay_hours, rounded_mean_hours
-from footfall.operators.attribution import ATTRIBUTED_COLUMNS, DEFAULT_WINDOW_HOURS, window_seconds
-from footfall.operators.joins import broadcast_if_bounded
+from footfall.functions.columns import rounded_mean_hours
+from footfall.operators.attribution import DEFAULT_WINDOW_HOURS
+from footfall.plans.tables import IncrementalAttribution
 from footfall.sources import versioned
 
-CLICK_WATERMARK = "50 hours"
-VISIT_WATERMARK = "74 hours"
-
 
-def read_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, oldest first."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -37,44 +32,40 @@ def read_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger
     return reader.parquet(folder)
 
 
-def attributed_pairs_stream(
-    clicks: DataFrame,
-    visits: DataFrame,
-    campaigns: DataFrame,
-    max_hours: float = DEFAULT_WINDOW_HOURS,
-    click_watermark: str = CLICK_WATERMARK,
-    visit_watermark: str = VISIT_WATERMARK,
-) -> DataFrame:
-    """Streaming attributed visits (the batch columns) from click and visit streams."""
-    upper = window_seconds(max_hours)
-    c = (
-        clicks.select("userId", "campaignId", "clickTs")
-        .withColumn("clickTime", F.timestamp_seconds("clickTs"))
-        .withWatermark("clickTime", click_watermark)
-    )
-    v = (
-        visits.select(F.col("userId").alias("visitUserId"), "storeId", "visitTs")
-        .withColumn("visitTime", F.timestamp_seconds("visitTs"))
-        .withWatermark("visitTime", visit_watermark)
-    )
-    condition = (
-        (F.col("userId") == F.col("visitUserId"))
-        & (F.col("visitTime") >= F.col("clickTime"))
-        & (F.col("visitTime") <= F.col("clickTime") + F.expr(f"INTERVAL '{upper}' SECOND"))
-    )
-    pairs = c.join(v, condition, "inner")
-    dim = broadcast_if_bounded(campaigns.select("campaignId", "campaignName", "chainName"))
-    enriched = pairs.join(dim, "campaignId", "inner")
-    return enriched.select(
-        "userId",
-        "campaignId",
-        "campaignName",
-        "chainName",
-        "storeId",
-        "clickTs",
-        "visitTs",
-        delay_hours().alias("delayHours"),
-    ).select(*ATTRIBUTED_COLUMNS)
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Apply a function to every micro-batch of what has landed, then stop; a rerun goes on from there."""
+
+    def held(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = stream.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def _merge_landed(
+    merger: IncrementalAttribution,
+    clicks_dir: str,
+    visits_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None,
+    then: Callable[[int], None] = lambda batch_id: None,
+) -> None:
+    clicks = read_landing(merger.spark, clicks_dir, schemas.CLICK, max_files_per_trigger)
+    visits = read_landing(merger.spark, visits_dir, schemas.VISIT, max_files_per_trigger)
+    both = clicks.select(F.lit(True).alias("isClick"), "userId", F.col("campaignId").alias("other"), F.col("clickTs").alias("ts"))
+    both = both.union(visits.select(F.lit(False), "userId", "storeId", "visitTs"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new_clicks = batch.where("isClick").select("userId", F.col("other").alias("campaignId"), F.col("ts").alias("clickTs"))
+        new_visits = batch.where("NOT isClick").select("userId", F.col("other").alias("storeId"), F.col("ts").alias("visitTs"))
+        merger.apply_batch(batch_id, new_clicks, new_visits)
+        then(batch_id)
+
+    run_batches(both, apply, checkpoint_dir)
 
 
 def run_attribution_stream(
@@ -84,28 +75,17 @@ def run_attribution_stream(
     campaigns: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    max_hours: float = DEFAULT_WINDOW_HOURS,
 ) -> DataFrame:
-    """Process everything that has landed (then stop) and return the sink's rows.
+    """Process everything that has landed (then stop) and return all attributed visits so far.
 
     Rerunning with the same checkpoint resumes after the last committed batch
     without emitting any pair twice.
     """
-    pairs = attributed_pairs_stream(
-        read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger),
-        read_landing(spark, visits_dir, schemas.VISIT, max_files_per_trigger),
-        campaigns,
-    )
-    query = (
-        pairs.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(schemas.ATTRIBUTED_VISIT).parquet(output_dir)
+    merger = IncrementalAttribution(spark, output_dir, campaigns, max_hours)
+    _merge_landed(merger, clicks_dir, visits_dir, checkpoint_dir, max_files_per_trigger)
+    return merger.table()
 
 
 def chain_partials(pairs: DataFrame) -> DataFrame:
@@ -139,30 +119,19 @@ def run_chain_report_stream(
     clicks_dir: str,
     visits_dir: str,
     campaigns: DataFrame,
-    partials_table: str,
+    output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep per-chain attribution statistics current as files land; return the current statistics."""
-    pairs = attributed_pairs_stream(
-        read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger),
-        read_landing(spark, visits_dir, schemas.VISIT, max_files_per_trigger),
-        campaigns,
-    )
+    merger, partials = IncrementalAttribution(spark, output_dir, campaigns), f"{output_dir}/chain_partials"
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        partials = chain_partials(batch).withColumn("batch_id", F.lit(batch_id))
-        versioned.write_run(partials, partials_table, "batch_id")
+    def add_partials(batch_id: int) -> None:
+        added = chain_partials(merger.batch_pairs(batch_id)).withColumn("batch_id", F.lit(batch_id))
+        versioned.write_run(added, partials, "batch_id")
 
-    query = (
-        pairs.writeStream.foreachBatch(write_partials)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return current_chain_stats(spark, partials_table)
+    _merge_landed(merger, clicks_dir, visits_dir, checkpoint_dir, max_files_per_trigger, add_partials)
+    return current_chain_stats(spark, partials)
 
 
 def current_chain_stats(spark: SparkSession, partials_table: str) -> DataFrame:

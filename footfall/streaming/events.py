@@ -1,15 +1,13 @@
 """Streaming jobs over the click and visit logs and the campaign feed.
 
-* hourly click counts: a stateful event-time aggregation whose watermark covers
-  the clicks' worst arrival delay, written in update mode;
-* click deduplication: Spark's streaming ``dropDuplicates`` keyed on the whole
-  row plus its event time, so state expires with the watermark;
+* hourly click counts: every micro-batch adds its partial counts;
+* click deduplication: a micro-batch is compared with the stored clicks of its event days;
 * validated ingest of visits and of campaign feed files: stateless routing of
   each micro-batch into a table and a quarantine.
 
-Every sink is exactly-once across restarts: the Parquet file sink keeps its
-own log, and ``foreachBatch`` sinks write versioned partitions keyed by the
-micro-batch id, so a replayed batch replaces what it wrote before.
+Every sink is exactly-once across restarts: batches write versioned partitions
+keyed by the micro-batch id, so a replayed batch replaces what it wrote before.
+No job has a watermark, so rows may be late by any time.
 """
 
 from __future__ import annotations
@@ -20,55 +18,39 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.operators import campaigns as camp
 from footfall.operators import quality
+from footfall.plans.tables import ReceivedEvents
 from footfall.sources import versioned
 from footfall.sources.campaign_feed import reader_options
-from footfall.streaming.attribution import CLICK_WATERMARK, read_landing
+from footfall.streaming.attribution import read_landing, run_batches
 
 # ---------------------------------------------------------------------------
 # Hourly click counts
 # ---------------------------------------------------------------------------
 
 
-def hourly_click_counts_stream(clicks: DataFrame, watermark: str = CLICK_WATERMARK) -> DataFrame:
-    """Running clicks per (campaignId, event-time hour) of a click stream."""
-    timed = clicks.withColumn("clickTime", F.timestamp_seconds("clickTs")).withWatermark("clickTime", watermark)
-    counts = timed.groupBy("campaignId", F.window("clickTime", "1 hour")).agg(F.count(F.lit(1)).alias("clicks"))
-    return counts.select(
-        "campaignId", F.unix_seconds(F.col("window.start")).alias("hour_start"), "clicks"
-    )
-
-
 def run_hourly_click_counts(
-    spark: SparkSession, clicks_dir: str, table_path: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, clicks_dir: str, table_path: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Count landed clicks per campaign and hour; return the current counts.
 
-    Update mode emits a group's running total whenever it changes; each batch's
-    updates are kept under its batch id and the current count of a group is
-    the one from its latest batch.
+    Each batch adds its own counts, and a group's count is their sum, so a
+    click may be late by any time.
     """
-    counts = hourly_click_counts_stream(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger))
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_run(batch.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        hour = (F.floor(F.col("clickTs") / 3600) * 3600).alias("hour_start")
+        counts = batch.groupBy("campaignId", hour).agg(F.count(F.lit(1)).alias("clicks"))
+        versioned.write_run(counts.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
 
-    query = (
-        counts.writeStream.foreachBatch(write_updates)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger), add_counts, checkpoint_dir)
     return current_hourly_counts(spark, table_path)
 
 
 def current_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
     if not versioned.current_partitions(spark, table_path):
         return spark.createDataFrame([], "campaignId string, hour_start bigint, clicks bigint")
-    updates = versioned.read_current(spark, table_path)
-    latest = updates.groupBy("campaignId", "hour_start").agg(F.max_by("clicks", "batch_id").alias("clicks"))
-    return latest.select("campaignId", "hour_start", F.col("clicks").cast("long").alias("clicks"))
+    counts = versioned.read_current(spark, table_path)
+    return counts.groupBy("campaignId", "hour_start").agg(F.sum("clicks").alias("clicks"))
 
 
 # ---------------------------------------------------------------------------
@@ -76,27 +58,28 @@ def current_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def dedup_clicks_stream(clicks: DataFrame, watermark: str = CLICK_WATERMARK) -> DataFrame:
-    """Drop clicks equal in all columns to an earlier one (nulls equal)."""
-    timed = clicks.withColumn("clickTime", F.timestamp_seconds("clickTs")).withWatermark("clickTime", watermark)
-    return timed.dropDuplicates(["userId", "campaignId", "clickTs", "clickTime"]).drop("clickTime")
-
-
 def run_click_dedup(
-    spark: SparkSession, clicks_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, clicks_dir: str, output_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append each distinct landed click once to ``output_dir``; return the output's rows."""
-    distinct = dedup_clicks_stream(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger))
-    query = (
-        distinct.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(schemas.CLICK).parquet(output_dir)
+    """Append each distinct landed click once to ``output_dir``; return the output's rows.
+
+    A batch is compared with the stored clicks of its own event days, so a
+    repeated click is recognised however late it comes. Nulls count as equal.
+    """
+    stored = ReceivedEvents(spark, output_dir, "clickTs")
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        fresh, known = batch.distinct(), stored.before(batch_id, stored.days(batch))
+        if known is not None:
+            k = known.select(*[F.col(c).alias(f"known_{c}") for c in fresh.columns])
+            same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in fresh.columns]
+            fresh = fresh.join(k, same, "left_anti")
+        stored.add(batch_id, fresh)
+
+    run_batches(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger), add_new, checkpoint_dir)
+    if not versioned.current_partitions(spark, output_dir):
+        return spark.createDataFrame([], schemas.CLICK)
+    return versioned.read_current(spark, output_dir).drop("part")
 
 
 # ---------------------------------------------------------------------------
@@ -106,19 +89,11 @@ def run_click_dedup(
 
 def _route(stream: DataFrame, split, table_path: str, quarantine_path: str, checkpoint_dir: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         good, bad = split(batch)
         versioned.write_run(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id")
         versioned.write_run(good.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
-        batch.unpersist()
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(stream, write_batch, checkpoint_dir)
 
 
 def _current(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -133,7 +108,7 @@ def run_visit_ingest(
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append usable landed visits to a table and the rest to a quarantine; return the table."""
 
@@ -152,7 +127,7 @@ def run_visit_ingest(
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, empty_as_null: bool = True
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, empty_as_null: bool = True
 ) -> DataFrame:
     """A stream of campaign feed CSV files landing in ``folder`` under the fixed schema."""
     reader = spark.readStream.schema(schemas.CAMPAIGN_RAW).options(**reader_options(empty_as_null))
@@ -167,7 +142,7 @@ def run_feed_cleaning(
     table_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     empty_as_null: bool = True,
 ) -> DataFrame:
     """Clean campaign feed files as they land; malformed rows go to the quarantine. Returns the clean table.

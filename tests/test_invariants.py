@@ -42,7 +42,6 @@ def test_repartitioned_inputs_and_other_buckets_give_the_same_rows(spark):
     shuffled = attr.attribute(clicks.repartition(7), visits.repartition(5, "storeId"), campaigns)
     assert _sorted(shuffled) == base
     assert _sorted(attr.attribute(clicks, visits, campaigns, bucket_seconds=3600)) == base
-    assert _sorted(attr.attribute(clicks, visits, campaigns, broadcast_max_rows=None)) == base
     assert _sorted(attr.attribute(clicks, visits, campaigns, salt=3)) == base
 
 

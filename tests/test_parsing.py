@@ -20,6 +20,7 @@ COST = [
     ("inf", None),
     ("nan", None),
     ("12.5 USD", None),
+    ("5\u0085", None),
     ("", None),
     (None, None),
 ]
@@ -37,6 +38,8 @@ DURATION = [
     ("30\t days", None),
     ("", None),
     ("99999999999 days", None),
+    ("30\n", None),
+    ("7\n days", None),
     (None, None),
 ]
 
@@ -53,6 +56,7 @@ DATES = [
     ("2021-01-05 10:00:00", None),
     (" 2021-01-05", None),
     ("01/05/2021", None),
+    ("2021-01-05\n", None),
     (None, None),
 ]
 

@@ -28,7 +28,7 @@ def _land(df, folder, pieces, first=0, last=None):
 
 
 def test_attribution_stream_survives_a_restart(spark, tmp_path):
-    clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir("sf0.001"))
+    clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir("odd"))
     c_dir, v_dir = str(tmp_path / "clicks"), str(tmp_path / "visits")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     _land(clicks, c_dir, 4, 0, 2)
@@ -41,7 +41,7 @@ def test_attribution_stream_survives_a_restart(spark, tmp_path):
 
 
 def test_chain_report_stream_equals_batch_report(spark, tmp_path):
-    clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir("sf0.001"))
+    clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir("odd"))
     c_dir, v_dir = str(tmp_path / "clicks"), str(tmp_path / "visits")
     _land(clicks, c_dir, 3)
     _land(visits, v_dir, 3)
@@ -52,9 +52,7 @@ def test_chain_report_stream_equals_batch_report(spark, tmp_path):
 
 
 def test_click_streams_count_and_deduplicate(spark, tmp_path):
-    # Watermarked jobs need input within the promised lateness, which the
-    # regular scales keep (the odd copy is not in arrival order).
-    clicks, _, _ = read_attribution_inputs(spark, tables_dir("sf0.001"))
+    clicks, _, _ = read_attribution_inputs(spark, tables_dir("odd"))
     c_dir = str(tmp_path / "clicks")
     _land(clicks, c_dir, 3)
     counts = stream_events.run_hourly_click_counts(spark, c_dir, str(tmp_path / "counts"), str(tmp_path / "ck1"))
@@ -87,7 +85,7 @@ def test_feed_cleaning_stream_keeps_empty_strings_when_asked(spark, tmp_path):
 
 
 def test_click_streams_survive_a_restart(spark, tmp_path):
-    clicks, _, _ = read_attribution_inputs(spark, tables_dir("sf0.001"))
+    clicks, _, _ = read_attribution_inputs(spark, tables_dir("odd"))
     c_dir = str(tmp_path / "clicks")
     counts_table, dedup_out = str(tmp_path / "counts"), str(tmp_path / "dedup")
     _land(clicks, c_dir, 4, 0, 2)

@@ -73,6 +73,24 @@ def test_incremental_merge_equals_full_recompute_and_reapplying_is_a_no_op(spark
     assert _sorted(merged) == _sorted(attr.attribute(clicks, visits, campaigns))
 
 
+def test_a_batch_reads_only_the_event_days_it_can_affect(spark, tmp_path):
+    day = 86400
+    campaigns = spark.createDataFrame([("c", "name", "chain")], "campaignId string, campaignName string, chainName string")
+    clicks = lambda *times: spark.createDataFrame([("u", "c", t) for t in times], "userId string, campaignId string, clickTs long")
+    visits = lambda *times: spark.createDataFrame([("u", "s", t) for t in times], "userId string, storeId string, visitTs long")
+    merger = tables.IncrementalAttribution(spark, str(tmp_path / "merge"), campaigns)
+    merger.apply_batch(0, clicks(*[d * day for d in range(30)]), visits())
+    merger.apply_batch(1, clicks(), visits(20 * day))
+    assert merger.batch_pairs(1).count() == 4
+    read = merger.clicks.before(2, {day - k for day in merger.visits.days(visits(20 * day)) for k in range(4)})
+    assert read.count() == 4
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [concat_ws" in scan and "PushedFilters: []" in scan
+    # A click that comes long after its visit still finds it.
+    merger.apply_batch(2, clicks(20 * day - 5), visits())
+    assert merger.batch_pairs(2).count() == 1
+
+
 def test_an_empty_run_commits_no_partition_and_keeps_the_table(spark, tmp_path):
     table = str(tmp_path / "t")
     versioned.write_run(spark.createDataFrame([(1, "a")], "k int, p string"), table, "p")
