@@ -117,7 +117,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageMode
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.join(counts, "lang").where(place < F.lit(float(per_language)) / F.col("n")).select("text", "lang")
+    # One row per language, as the model has one column per language; texts stay where they are.
+    sample = usable.join(F.broadcast(counts), "lang").where(place < F.lit(float(per_language)) / F.col("n")).select("text", "lang")
     rows = sample.mapInArrow(_sparse, "lang string, shares binary").collect()
     texts, labels = [], []
     for lang, packed in sorted((r.lang, bytes(r.shares)) for r in rows):
