@@ -96,6 +96,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A text that holds SentencePiece's own mark for a blank comes back with a blank.
     """
-    decoded = decode_tokens(encode_texts(_table(spark, tables_dir, "documents")))
-    same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
-    return decoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+    digest = lambda text: F.sha2(text, 256)
+    written = F.translate(F.coalesce("text", F.lit("")), "▁", " ")
+    encoded = encode_texts(_table(spark, tables_dir, "documents")).select("doc_id", "token_ids", digest(written).alias("written"))
+    same = digest(F.col("decoded")) == F.col("written")
+    return decode_tokens(encoded).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))

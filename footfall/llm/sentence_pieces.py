@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -182,21 +183,25 @@ def borders(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[Place
     return out[::-1]
 
 
+def _portions(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of runs whose sizes add up to about ``most``."""
+    first, held = 0, 0
+    for i, size in enumerate(sizes):
+        held += size
+        if held >= most or i == len(sizes) - 1:
+            yield first, i + 1 - first
+            first, held = i + 1, 0
+
+
 def _encoded(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_model(path).library
         for batch in batches:
-            texts, lengths, flat, part, held = batch.column(1).to_pylist(), [0], [], [], 0
-            for i, text in enumerate(texts):
-                part.append(text or "")
-                held += len(part[-1])
-                if held >= _AT_ONCE or i == len(texts) - 1:
-                    for ids in library.encode(part, num_threads=1):
-                        flat.append(np.array(ids, np.int32))
-                        lengths.append(len(ids))
-                    part, held = [], 0
-            ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths, dtype=np.int32)), pa.array(np.concatenate(flat) if flat else np.zeros(0, np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], ["id", "text", "token_ids"])
+            for first, n in _portions(pc.binary_length(batch.column(1)).fill_null(0).to_pylist(), _AT_ONCE):
+                part = batch.slice(first, n)
+                found = [np.array(ids, np.int32) for ids in library.encode([t or "" for t in part.column(1).to_pylist()], num_threads=1)]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(ends, np.concatenate(found))], ["id", "text", "token_ids"])
 
     return run
 
@@ -281,8 +286,10 @@ def decode_tokens(encoded: DataFrame, model: str | None = None, ids_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = load_model(path).library
         for batch in batches:
-            at = batch.schema.get_field_index(ids_col)
-            texts = [library.decode(ids.values.to_numpy().tolist()) if ids.is_valid and len(ids) else "" for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
+            tokens = batch.schema.get_field_index(ids_col)
+            for first, n in _portions(pc.list_value_length(batch.column(tokens)).fill_null(0).to_pylist(), _AT_ONCE):
+                part = batch.slice(first, n)
+                texts = [library.decode(ids) if ids else "" for ids in part.column(tokens).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*batch.schema.names, into])
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField(into, StringType())]))
