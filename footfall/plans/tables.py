@@ -108,6 +108,8 @@ def upsert_latest(rows: DataFrame, table_path: str, buckets: int = UPSERT_BUCKET
     incoming = rows.select(*CLEAN_COLUMNS).withColumn("bucket", _bucket(buckets=buckets))
     existing = versioned.read_current_or_none(spark, table_path)
     if existing is not None:
+        if not existing.where(F.col("bucket") != _bucket(buckets=buckets)).isEmpty():
+            raise ValueError(f"{table_path} was written with another number of buckets than {buckets}")
         # At most ``buckets`` rows: a proven bound for the broadcast.
         touched = incoming.select("bucket").distinct()
         current = existing.join(F.broadcast(touched), "bucket", "left_semi")

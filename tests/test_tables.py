@@ -1,5 +1,6 @@
 """Rerunnable writes, keyed upserts and incremental merges leave the table a full recompute would."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ def test_latest_upsert_keeps_one_latest_row_per_campaign_and_is_idempotent(spark
     once = _sorted(versioned.read_current(spark, table).drop("bucket"))
     tables.upsert_latest(valid, table)
     assert _sorted(versioned.read_current(spark, table).drop("bucket")) == once
+    with pytest.raises(ValueError, match="buckets"):
+        tables.upsert_latest(valid, table, buckets=8)
     latest_dates = valid.groupBy("campaignId").agg(F.max("date").alias("date"))
     assert sorted((r[0], r[-1]) for r in once) == sorted(map(tuple, latest_dates.collect()))
 
