@@ -18,6 +18,7 @@ from footfall.functions.columns import SECONDS_PER_HOUR, rounded_mean_hours, utc
 from footfall.operators import attribution as attr
 from footfall.operators import pair_counts
 from footfall.operators.topk import top_k, top_k_per_group
+from footfall.retry import run_with_retry
 from footfall.sources.tables import read_attribution_inputs, read_clicks, read_visits
 
 WINDOW_SWEEP_HOURS = (24, 48, 72, 168)
@@ -58,9 +59,8 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 
 @dataclass
 class AttributionReport:
-    """Outputs of one attribution run that shares a single computed result."""
+    """Outputs of one attribution run: the number of attributed rows, the first few, and the chain statistics."""
 
-    attributed: DataFrame
     attributed_rows: int
     preview_rows: list[Row]
     chain_stats: DataFrame
@@ -73,22 +73,25 @@ def run_attribution_report(
     max_hours: float = attr.DEFAULT_WINDOW_HOURS,
     *,
     preview_size: int = 10,
-    show: bool = False,
 ) -> AttributionReport:
-    """Compute attributed visits once, then derive the count, preview and chain statistics.
+    """Compute attributed visits once; print and return their count, a preview and the chain statistics.
 
-    The attributed rows are persisted (memory, spilling to disk); a lost block
-    is recomputed from its lineage. The caller owns ``attributed.unpersist()``.
+    The attributed rows are persisted while the three outputs are computed (a
+    lost block is recomputed from its lineage) and released before returning;
+    the statistics, one row per chain, stay in the checkpoint folder.
     """
     attributed = attr.attribute(clicks, visits, campaigns, max_hours).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = attributed.count()
-    first = preview(attributed, preview_size).collect()
-    stats = chain_stats(attributed)
-    if show:
-        print(f"attributed visits within {max_hours:g} hours: {rows}")
-        preview(attributed, preview_size).show(preview_size, truncate=False)
-        stats.show(truncate=False)
-    return AttributionReport(attributed, rows, first, stats)
+    try:
+        rows = attributed.count()
+        first = preview(attributed, preview_size).collect()
+        stats = chain_stats(attributed).checkpoint()
+    finally:
+        attributed.unpersist()
+    print(f"attributed visits within {max_hours:g} hours: {rows}")
+    for row in first:
+        print(row)
+    stats.show(truncate=False)
+    return AttributionReport(rows, first, stats)
 
 
 def window_sweep_stats(
@@ -166,10 +169,10 @@ ORDER BY total_attributed_visits DESC, chainName
 CHAIN_ATTRIBUTION_REPORT_SQL = CHAIN_STATS_SQL_TEMPLATE.format(attributed=STORE_VISIT_ATTRIBUTION_SQL)
 
 
-def chain_attribution_report(spark: SparkSession, tables_dir: str, *, show: bool = False) -> DataFrame:
+def chain_attribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The attribution job: attributed visits computed once, counted, previewed and summarised per chain."""
-    clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir)
-    return run_attribution_report(clicks, visits, campaigns, show=show).chain_stats
+    inputs = read_attribution_inputs(spark, tables_dir)
+    return run_with_retry(lambda: run_attribution_report(*inputs)).chain_stats
 
 
 CLICK_VISIT_PAIRS_SQL = """
@@ -434,25 +437,13 @@ def chain_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("chainName", week_start(utc_date("visitTs")).alias("week_start"))
         .agg(F.count(F.lit(1)).alias("attributed_pairs"))
     )
-    # Shift each week forward by 7 days and join back: the previous week becomes
-    # a column without a window over a whole chain.
-    previous = weekly.select(
-        F.col("chainName").alias("prev_chain"),
-        F.date_add("week_start", 7).alias("prev_for_week"),
-        F.col("attributed_pairs").alias("prev_pairs"),
-    )
-    joined = weekly.join(
-        previous,
-        F.col("chainName").eqNullSafe(F.col("prev_chain")) & (F.col("week_start") == F.col("prev_for_week")),
-        "left",
-    )
-    prev = F.coalesce(F.col("prev_pairs"), F.lit(0).cast("long"))
-    return joined.select(
-        "chainName",
-        "week_start",
-        "attributed_pairs",
-        prev.alias("prev_week_pairs"),
-        (F.col("attributed_pairs") - prev).alias("change"),
+    # One row per chain and week, so the window is small. The row before is
+    # last week's only if it is exactly 7 days earlier.
+    by_week = Window.partitionBy("chainName").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    prev = F.when(follows, F.lag("attributed_pairs").over(by_week)).otherwise(F.lit(0).cast("long"))
+    return weekly.withColumn("prev_week_pairs", prev).withColumn(
+        "change", F.col("attributed_pairs") - F.col("prev_week_pairs")
     )
 
 

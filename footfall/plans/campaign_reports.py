@@ -6,11 +6,15 @@ aggregation with map-side partial aggregation; none joins or broadcasts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import campaigns as camp
 from footfall.operators.topk import top_k_per_group
+from footfall.session import dataset_dir
+from footfall.sources import versioned
 from footfall.sources.tables import read_campaign_perf
 
 # ---------------------------------------------------------------------------
@@ -59,11 +63,6 @@ CAMPAIGN_CLEANING_QUARANTINE_SQL = (
 
 _VALID = f"({CAMPAIGN_CLEANING_QUARANTINE_SQL})"
 
-CAMPAIGN_CLEANING_SQL = (
-    PARSED_CAMPAIGNS_SQL
-    + f"SELECT {_CLEAN_SELECT} FROM f WHERE NOT malformed AND reason IS NULL AND NOT EXISTS (SELECT 1 FROM f WHERE malformed)"
-)
-
 ACQUISITION_COST_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, acquisitionCost, acquisitionCostUsd FROM f"
 DURATION_DAYS_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, duration, durationDays FROM f"
 CAMPAIGN_DATE_PARSE_SQL = PARSED_CAMPAIGNS_SQL + "SELECT campaignId, date, parsedDate FROM f"
@@ -174,21 +173,19 @@ def campaign_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return camp.with_parsed(_raw(spark, tables_dir)).select("campaignId", "date", "parsedDate")
 
 
-def campaign_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The strict cleaning job's result: the valid clean rows, or no rows at all if any row is malformed.
+def campaign_cleaning_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid clean rows; malformed rows are set aside instead of failing the job.
 
-    The job run itself fails in that case (``plans.jobs.campaign_job`` raises
-    and is retried once); as a query, the failed run yields nothing. The
-    malformed count is a scalar subquery, computed once with no join.
+    Two tables are written under ``out_dir``: ``quarantine``, the malformed raw
+    rows with their failing fields, and ``counts``, one row with the number of
+    input, malformed, rejected and valid rows.
     """
-    result = camp.split(_raw(spark, tables_dir))
-    malformed = result.quarantine.agg(F.count(F.lit(1)))
-    return result.valid.where(malformed.scalar() == 0)
-
-
-def campaign_cleaning_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid clean rows; malformed rows are set aside instead of failing the job."""
-    return _valid(spark, tables_dir)
+    base = out_dir or dataset_dir(spark, tables_dir, "campaign_cleaning")
+    raw = _raw(spark, tables_dir)
+    result = camp.split(raw)
+    versioned.write_run(result.quarantine, f"{base}/quarantine")
+    versioned.write_run(camp.row_counts(raw), f"{base}/counts")
+    return result.valid
 
 
 def campaign_parsed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,17 +222,15 @@ def campaign_id_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def campaign_perf_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed column: non-null and exact distinct non-null value counts (16 rows)."""
     raw = _raw(spark, tables_dir)
-    aggs = []
-    for c in raw.columns:
-        aggs += [F.count(c).alias(f"{c}__n"), F.count_distinct(c).alias(f"{c}__d")]
-    wide = raw.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("non_null"), F.col(f"{c}__d").alias("distinct_values"))
-            for c in raw.columns
-        ]
-    )
-    return wide.select(F.explode(entries).alias("e")).select("e.*")
+    # One aggregation per column: each reads that column alone, where a single
+    # aggregation would copy every whole row once per distinct count.
+    profiles = [
+        raw.select(c).agg(
+            F.lit(c).alias("column_name"), F.count(c).alias("non_null"), F.count_distinct(c).alias("distinct_values")
+        )
+        for c in raw.columns
+    ]
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def channel_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

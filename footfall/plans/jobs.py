@@ -7,41 +7,23 @@ recomputes from the inputs, so it gives the same result.
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import campaigns as camp
 from footfall.plans.attribution_reports import AttributionReport, run_attribution_report
+from footfall.retry import run_with_retry
 from footfall.sources.campaign_feed import read_campaign_csv
 from footfall.sources.tables import read_attribution_inputs
 
 DEFAULT_CAMPAIGN_CSV = "data/raw/marketing_campaign_performance.csv"
 
-T = TypeVar("T")
-log = logging.getLogger(__name__)
-
-
-def run_with_retry(job: Callable[[], T], attempts: int = 2) -> T:
-    """Run ``job``; on failure run it again, up to ``attempts`` runs in all."""
-    for attempt in range(1, attempts + 1):
-        try:
-            return job()
-        except Exception:
-            if attempt == attempts:
-                raise
-            log.warning("job failed on attempt %d of %d; retrying", attempt, attempts, exc_info=True)
-    raise RuntimeError("unreachable")
-
 
 def attribution_job(spark: SparkSession, tables_dir: str, max_hours: float = 72.0) -> AttributionReport:
     """Attribute visits, print the count, a 10-row preview and the chain statistics."""
 
     def run() -> AttributionReport:
         clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir)
-        return run_attribution_report(clicks, visits, campaigns, max_hours, show=True)
+        return run_attribution_report(clicks, visits, campaigns, max_hours)
 
     return run_with_retry(run)
 

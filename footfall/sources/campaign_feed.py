@@ -2,8 +2,12 @@
 
 Fields bind by position under the fixed 16-column schema: header names are
 ignored, a field that does not parse as its type becomes null, a missing field
-is null and extra fields are dropped (Spark's permissive CSV mode). Files are
-read split-wise (no multi-line records), so large feeds spread over many tasks.
+is null and extra fields are dropped (Spark's permissive CSV mode). An empty
+field is null, a quoted empty field is an empty string.
+
+Quoted fields may hold line breaks, so one file is read by one task: deliver a
+large feed as many files. A feed known to hold no line breaks can be read with
+``multi_line=False``, which splits large files.
 """
 
 from __future__ import annotations
@@ -15,44 +19,40 @@ from footfall import schemas
 # Quotes inside quoted fields are doubled, as in RFC 4180, both ways.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
-
 # A null marker that never occurs in text: with it, an empty unquoted field
 # still reads as null while a quoted empty field ("") reads as an empty string.
 _NEVER_IN_TEXT = "\u0000"
 
+# Rows in one written file, so that no reading task gets more.
+ROWS_PER_FILE = 500_000
+
 
-def reader_options(empty_as_null: bool = True) -> dict[str, str]:
-    """CSV reader options; ``empty_as_null=False`` keeps quoted empty strings."""
-    options = dict(_CSV_OPTIONS)
-    if not empty_as_null:
-        options["nullValue"] = _NEVER_IN_TEXT
-    return options
+def reader_options(multi_line: bool = True) -> dict[str, str]:
+    """CSV options of a batch or streaming reader of the feed."""
+    return {**_CSV_OPTIONS, "nullValue": _NEVER_IN_TEXT, "multiLine": str(multi_line).lower()}
 
 
-def read_campaign_csv(spark: SparkSession, path: str, empty_as_null: bool = True) -> DataFrame:
+def read_campaign_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read CSV file(s) under ``path`` with the fixed raw campaign schema."""
-    return spark.read.options(**reader_options(empty_as_null)).schema(schemas.CAMPAIGN_RAW).csv(path)
+    return spark.read.options(**reader_options(multi_line)).schema(schemas.CAMPAIGN_RAW).csv(path)
 
 
-def write_campaign_csv(df: DataFrame, path: str, mode: str = "errorifexists", empty_as_null: bool = True) -> None:
-    """Write a raw campaign frame as headed CSV that ``read_campaign_csv`` reads back.
+def write_campaign_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a raw campaign frame as headed CSV that ``read_campaign_csv`` reads back unchanged.
 
-    Surrounding spaces are kept. Nulls are written as an empty field and read
-    back as null; empty strings are too, unless ``empty_as_null`` is false, in
-    which case they are written quoted (``""``) and read back as empty strings.
-    ``mode`` is ``errorifexists``
+    Nulls are written as an empty field, empty strings as a quoted one;
+    surrounding spaces and line breaks are kept. ``mode`` is ``errorifexists``
     (``path`` must not exist) or ``append`` (add files to a landing folder).
     """
     if mode not in ("errorifexists", "append"):
         raise ValueError("mode must be errorifexists or append")
-    writer = (
+    (
         schemas.conform(df, schemas.CAMPAIGN_RAW)
         .write.options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .mode(mode)
+        .csv(path)
     )
-    if empty_as_null:
-        writer = writer.option("emptyValue", "")
-    writer.csv(path)

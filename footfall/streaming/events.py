@@ -126,11 +126,9 @@ def run_visit_ingest(
     return _current(spark, table_path, schemas.VISIT)
 
 
-def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, empty_as_null: bool = True
-) -> DataFrame:
+def read_feed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of campaign feed CSV files landing in ``folder`` under the fixed schema."""
-    reader = spark.readStream.schema(schemas.CAMPAIGN_RAW).options(**reader_options(empty_as_null))
+    reader = spark.readStream.schema(schemas.CAMPAIGN_RAW).options(**reader_options())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.csv(folder)
@@ -143,18 +141,13 @@ def run_feed_cleaning(
     quarantine_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    empty_as_null: bool = True,
 ) -> DataFrame:
-    """Clean campaign feed files as they land; malformed rows go to the quarantine. Returns the clean table.
-
-    ``empty_as_null=False`` reads a quoted empty field as an empty string, for
-    feeds that distinguish empty text from a missing value.
-    """
+    """Clean campaign feed files as they land; malformed rows go to the quarantine. Returns the clean table."""
 
     def split(batch: DataFrame):
         result = camp.split(batch)
         return result.valid, result.quarantine
 
-    stream = read_feed_stream(spark, feed_dir, max_files_per_trigger, empty_as_null)
+    stream = read_feed_stream(spark, feed_dir, max_files_per_trigger)
     _route(stream, split, table_path, quarantine_path, checkpoint_dir)
     return _current(spark, table_path, schemas.CAMPAIGN_CLEAN)

@@ -2,9 +2,10 @@
 
 import pytest
 
+from footfall import schemas
 from footfall.operators import campaigns as camp
 from footfall.plans import jobs
-from footfall.sources.campaign_feed import read_campaign_csv
+from footfall.sources.campaign_feed import read_campaign_csv, write_campaign_csv
 
 HEADER = (
     "campaignId,company,campaignType,targetAudience,duration,channelUsed,conversionRate,acquisitionCost,roi,"
@@ -119,17 +120,11 @@ def test_binding_fails_on_a_null_mandatory_field_only(spark, tmp_path):
         bad.count()
 
 
-def test_cleaning_query_returns_rows_only_for_a_feed_without_malformed_rows(spark, tmp_path):
-    from footfall.plans import campaign_reports
-
-    clean_dir = tmp_path / "clean"
-    clean_dir.mkdir()
-    (clean_dir / "campaign_perf.parquet").mkdir()
-    read_campaign_csv(spark, _csv(tmp_path, {})).write.mode("append").parquet(str(clean_dir / "campaign_perf.parquet"))
-    assert campaign_reports.campaign_cleaning(spark, str(clean_dir)).count() == 1
-    bad_dir = tmp_path / "bad"
-    bad_dir.mkdir()
-    (bad_dir / "campaign_perf.parquet").mkdir()
-    for changes in ({}, {"date": "2021-01"}):
-        read_campaign_csv(spark, _csv(tmp_path, changes)).write.mode("append").parquet(str(bad_dir / "campaign_perf.parquet"))
-    assert campaign_reports.campaign_cleaning(spark, str(bad_dir)).count() == 0
+def test_feed_round_trip_keeps_every_value(spark, tmp_path):
+    # Made-up texts that a careless CSV format would change.
+    texts = ["", None, " padded ", 'say "hi", twice', "two\nlines", "carriage\rreturn", "both\r\nends", "caf\u00e9", "#1", "\\", 'a\\"b', "x" * 5000]
+    rows = [(i, t, t, t, t, t, float("nan"), t, 1.5, t, t, i, None, 3, t, t) for i, t in enumerate(texts)]
+    feed = spark.createDataFrame(rows, schemas.CAMPAIGN_RAW)
+    write_campaign_csv(feed, str(tmp_path / "feed"))
+    back = sorted(read_campaign_csv(spark, str(tmp_path / "feed")).collect())
+    assert [tuple(map(repr, r)) for r in back] == [tuple(map(repr, r)) for r in rows]

@@ -1,19 +1,37 @@
 from footfall.plans import jobs
 from footfall.plans.attribution_reports import attributed_pair_count
+from footfall.plans.campaign_reports import campaign_cleaning_quarantine
+from footfall.plans.event_profiles import click_input_validation
+from footfall.sources import versioned
+from footfall.sources.tables import read_clicks
 from tests.support import tables_dir
 
 
 def test_attribution_job_reports_count_preview_and_stats(spark, capsys):
     path = tables_dir("sf0.001")
     report = jobs.attribution_job(spark, path)
-    try:
-        expected = attributed_pair_count(spark, path).first()["attributed_rows"]
-        assert report.attributed_rows == expected
-        assert len(report.preview_rows) == min(10, expected)
-        assert sum(r["total_attributed_visits"] for r in report.chain_stats.collect()) == expected
-        assert f"attributed visits within 72 hours: {expected}" in capsys.readouterr().out
-    finally:
-        report.attributed.unpersist()
+    expected = attributed_pair_count(spark, path).first()["attributed_rows"]
+    assert report.attributed_rows == expected
+    assert len(report.preview_rows) == min(10, expected)
+    assert sum(r["total_attributed_visits"] for r in report.chain_stats.collect()) == expected
+    assert f"attributed visits within 72 hours: {expected}" in capsys.readouterr().out
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_cleaning_writes_its_quarantine_and_counts(spark, tmp_path):
+    valid = campaign_cleaning_quarantine(spark, tables_dir("odd"), str(tmp_path)).count()
+    set_aside = versioned.read_current(spark, f"{tmp_path}/quarantine")
+    counts = versioned.read_current(spark, f"{tmp_path}/counts").first()
+    assert valid == counts["valid_rows"] > 0
+    assert set_aside.where("reason <> ''").count() == counts["malformed_rows"] > 0
+    assert counts["malformed_rows"] + counts["rejected_rows"] + valid == counts["input_rows"]
+
+
+def test_click_validation_keeps_every_row_somewhere(spark, tmp_path):
+    usable = click_input_validation(spark, tables_dir("odd"), str(tmp_path / "q")).count()
+    set_aside = versioned.read_current(spark, str(tmp_path / "q"))
+    assert {r[0] for r in set_aside.select("reason").distinct().collect()} == {"null_user", "unknown_campaign"}
+    assert usable + set_aside.count() == read_clicks(spark, tables_dir("odd")).count()
 
 
 def test_retry_runs_a_failed_job_once_more():

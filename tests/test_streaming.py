@@ -77,9 +77,9 @@ def test_feed_cleaning_stream_keeps_empty_strings_when_asked(spark, tmp_path):
     order = Window.orderBy(F.monotonically_increasing_id())
     numbered = raw.withColumn("piece", (F.row_number().over(order) - 1) % 2)
     for p in range(2):
-        write_campaign_csv(numbered.where(F.col("piece") == p).drop("piece"), feed, mode="append", empty_as_null=False)
+        write_campaign_csv(numbered.where(F.col("piece") == p).drop("piece"), feed, mode="append")
     clean = stream_events.run_feed_cleaning(
-        spark, feed, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck"), empty_as_null=False
+        spark, feed, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "ck")
     )
     assert _sorted(clean) == _sorted(camp.split(raw).valid)
 
