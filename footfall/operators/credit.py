@@ -15,12 +15,13 @@ before the visit and names a campaign present in the dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import delay_hours
 from footfall.operators.attribution import DEFAULT_WINDOW_HOURS, window_seconds
 from footfall.operators.joins import interval_join
+from footfall.operators.nearest import with_nearest_before
 
 VISIT_KEY = ["userId", "storeId", "visitTs"]
 CREDIT_COLUMNS = ["userId", "storeId", "visitTs", "campaignId", "clickTs", "delayHours"]
@@ -31,71 +32,65 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
     return visits.select(*VISIT_KEY).distinct()
 
 
-def qualifying_clicks(
-    clicks: DataFrame,
-    campaigns: DataFrame,
-    distinct: bool = True,
-) -> DataFrame:
-    """(userId, campaignId, clickTs) of non-null users whose campaign is in the dimension, distinct by default."""
+def qualifying_clicks(clicks: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """(userId, campaignId, clickTs) of non-null users whose campaign is in the dimension; repeats stay."""
     known = campaigns.select("campaignId").distinct()
-    rows = (
+    return (
         clicks.where(F.col("userId").isNotNull())
         .select("userId", "campaignId", "clickTs")
         .join(known, "campaignId", "left_semi")
     )
-    return rows.distinct() if distinct else rows
-
-
-def visit_click_pairs(
-    clicks: DataFrame,
-    campaigns: DataFrame,
-    visits: DataFrame,
-    max_hours: float = DEFAULT_WINDOW_HOURS,
-    distinct: bool = True,
-) -> DataFrame:
-    """Visits paired with their qualifying clicks inside the window.
-
-    With ``distinct`` both sides are deduplicated first; callers that only
-    take a minimum or maximum per visit can skip it and save two shuffles.
-    """
-    return interval_join(
-        qualifying_clicks(clicks, campaigns, distinct=distinct),
-        distinct_visits(visits) if distinct else visits.where(F.col("userId").isNotNull()).select(*VISIT_KEY),
-        key="userId",
-        left_time="clickTs",
-        right_time="visitTs",
-        lower=0,
-        upper=window_seconds(max_hours),
-    )
-
-
-def _single_touch(pairs: DataFrame, latest: bool) -> DataFrame:
-    # min over a struct compares field by field: time first, then campaign id.
-    time_key = -F.col("clickTs") if latest else F.col("clickTs")
-    best = pairs.groupBy(*VISIT_KEY).agg(F.min(F.struct(time_key.alias("k"), F.col("campaignId"))).alias("best"))
-    click_ts = -F.col("best.k") if latest else F.col("best.k")
-    return best.select(
-        *VISIT_KEY,
-        F.col("best.campaignId").alias("campaignId"),
-        click_ts.alias("clickTs"),
-    ).withColumn("delayHours", delay_hours())
 
 
 def last_click(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
     """Each visit credited to its latest qualifying click."""
-    pairs = visit_click_pairs(clicks, campaigns, visits, max_hours, distinct=False)
-    return _single_touch(pairs, latest=True).select(*CREDIT_COLUMNS)
+    credited = with_nearest_before(
+        distinct_visits(visits),
+        qualifying_clicks(clicks, campaigns),
+        key="userId",
+        probe_time=F.col("visitTs"),
+        target_time=F.col("clickTs"),
+        within=window_seconds(max_hours),
+        value="campaignId",
+    )
+    return _credit(credited, F.col("nearest.time"))
 
 
 def first_click(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
-    """Each visit credited to its earliest qualifying click."""
-    pairs = visit_click_pairs(clicks, campaigns, visits, max_hours, distinct=False)
-    return _single_touch(pairs, latest=False).select(*CREDIT_COLUMNS)
+    """Each visit credited to its earliest qualifying click: the first one after its window opens."""
+    window = window_seconds(max_hours)
+    credited = with_nearest_before(
+        distinct_visits(visits),
+        qualifying_clicks(clicks, campaigns),
+        key="userId",
+        probe_time=F.lit(window) - F.col("visitTs"),
+        target_time=-F.col("clickTs"),
+        within=window,
+        value="campaignId",
+    )
+    return _credit(credited, -F.col("nearest.time"))
+
+
+def _credit(credited: DataFrame, click_ts: Column) -> DataFrame:
+    return (
+        credited.where(F.col("nearest").isNotNull())
+        .select(*VISIT_KEY, F.col("nearest.value").alias("campaignId"), click_ts.alias("clickTs"))
+        .withColumn("delayHours", delay_hours())
+        .select(*CREDIT_COLUMNS)
+    )
 
 
 def linear_credit(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
     """Per campaign: the sum of equal visit shares it earns, and how many visits gave it a share."""
-    pairs = visit_click_pairs(clicks, campaigns, visits, max_hours)
+    pairs = interval_join(
+        qualifying_clicks(clicks, campaigns).distinct(),
+        distinct_visits(visits),
+        key="userId",
+        left_time="clickTs",
+        right_time="visitTs",
+        lower=0,
+        upper=window_seconds(max_hours),
+    )
     # One row per (visit, campaign) with that campaign's number of clicks; the
     # per-visit window then only spans the campaigns of one visit.
     per_campaign = pairs.groupBy(*VISIT_KEY, "campaignId").agg(F.count(F.lit(1)).alias("clicks"))
@@ -106,55 +101,45 @@ def linear_credit(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, ma
     )
 
 
-def _click_points(clicks: DataFrame) -> DataFrame:
-    return clicks.where(F.col("userId").isNotNull()).select("userId", "clickTs").distinct()
-
-
-def _visit_points(visits: DataFrame) -> DataFrame:
-    return visits.where(F.col("userId").isNotNull()).select("userId", "visitTs").distinct()
-
-
-def visits_with_click(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS, how="left_semi"):
-    """Distinct visits that have (``left_semi``) or lack (``left_anti``) any same-user click in the window."""
-    return interval_join(
+def visits_with_flag(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """Distinct visits with ``attributed``: whether any click of the same user lies in the window before."""
+    found = with_nearest_before(
         distinct_visits(visits),
-        _click_points(clicks),
+        clicks,
         key="userId",
-        left_time="visitTs",
-        right_time="clickTs",
-        lower=-window_seconds(max_hours),
-        upper=0,
-        how=how,
-    ).select(*VISIT_KEY)
+        probe_time=F.col("visitTs"),
+        target_time=F.col("clickTs"),
+        within=window_seconds(max_hours),
+    )
+    return found.select(*VISIT_KEY, F.col("nearest").isNotNull().alias("attributed"))
+
 
+def unattributed_visits(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """Distinct visits without any click of the same user in the window before them."""
+    return visits_with_flag(clicks, visits, max_hours).where(~F.col("attributed")).select(*VISIT_KEY)
 
-def visit_attribution_rate(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
+
+def visit_attribution_rate(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per store: distinct visits, those preceded by a click within the window, and the share."""
-    all_visits = distinct_visits(visits).select("storeId", F.lit(1).alias("v"), F.lit(0).alias("a"))
-    attributed = visits_with_click(clicks, visits, max_hours).select("storeId", F.lit(0).alias("v"), F.lit(1).alias("a"))
-    per_store = all_visits.unionByName(attributed).groupBy("storeId").agg(
-        F.sum("v").cast("long").alias("visits"), F.sum("a").cast("long").alias("attributed_visits")
+    per_store = visits_with_flag(clicks, visits, max_hours).groupBy("storeId").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("attributed").alias("attributed_visits")
     )
     return per_store.withColumn("attribution_rate", F.col("attributed_visits") / F.col("visits"))
 
 
-def click_conversion(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS):
+def click_conversion(clicks: DataFrame, visits: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
     """Per campaign: click rows, those followed by a same-user visit within the window, and the rate."""
-    points = clicks.groupBy("userId", "campaignId", "clickTs").agg(F.count(F.lit(1)).alias("n"))
-    converted = interval_join(
-        points,
-        _visit_points(visits),
+    counted = clicks.groupBy("userId", "campaignId", "clickTs").agg(F.count(F.lit(1)).alias("n"))
+    followed = with_nearest_before(
+        counted,
+        visits,
         key="userId",
-        left_time="clickTs",
-        right_time="visitTs",
-        lower=0,
-        upper=window_seconds(max_hours),
-        how="left_semi",
-    )
-    tagged = points.select("campaignId", F.col("n").alias("c"), F.lit(0).cast("long").alias("k")).unionByName(
-        converted.select("campaignId", F.lit(0).cast("long").alias("c"), F.col("n").alias("k"))
+        probe_time=-F.col("clickTs"),
+        target_time=-F.col("visitTs"),
+        within=window_seconds(max_hours),
     )
-    per_campaign = tagged.groupBy("campaignId").agg(
-        F.sum("c").alias("clicks"), F.sum("k").alias("converted_clicks")
+    per_campaign = followed.groupBy("campaignId").agg(
+        F.sum("n").alias("clicks"),
+        F.sum(F.when(F.col("nearest").isNotNull(), F.col("n")).otherwise(0)).alias("converted_clicks"),
     )
     return per_campaign.withColumn("conversion_rate", F.col("converted_clicks") / F.col("clicks"))

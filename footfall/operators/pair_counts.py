@@ -34,11 +34,10 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
 
     Every click is a probe at ``clickTs + x`` per shift and every visit a
     target; a probe's count is the number of the same user's targets strictly
-    before it. The plan is a single pipeline: events are shuffled once on
-    (user, hour); within that partitioning they are summed per second and
-    ranked within the hour (at most 3,600 rows per window); each (user, hour)
-    then emits its in-hour contribution, its probe weights and its target
-    count; a running sum over one row per user and hour adds the earlier hours.
+    before it. Both logs are summed per user and second before anything is
+    shuffled, so a busy second travels as one row per task. A running sum over
+    at most 3,600 rows ranks the seconds of a (user, hour); a running sum over
+    one row per user and hour adds the earlier hours.
     """
     names = list(shifts)
     zero = F.lit(0).cast("long")
@@ -46,24 +45,19 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
         *[
             F.struct(
                 (F.col("clickTs") + F.lit(x)).alias("t"),
-                *[(F.lit(1).cast("long") if other == name else zero).alias(other) for other in names],
+                *[(F.col("n") if other == name else zero).alias(other) for other in names],
                 zero.alias("target"),
             )
             for name, x in shifts.items()
         ]
     )
-    probes = (
-        clicks.where(F.col("userId").isNotNull())
-        .select("userId", F.explode(probe_rows).alias("p"))
-        .select("userId", "p.*")
-    )
-    targets = visits.where(F.col("userId").isNotNull()).select(
-        "userId", F.col("visitTs").alias("t"), *[zero.alias(n) for n in names], F.lit(1).cast("long").alias("target")
+    probes = _per_second(clicks, "clickTs").select("userId", F.explode(probe_rows).alias("p")).select("userId", "p.*")
+    targets = _per_second(visits, "visitTs").select(
+        "userId", F.col("visitTs").alias("t"), *[zero.alias(n) for n in names], F.col("n").alias("target")
     )
-    events = probes.unionByName(targets).withColumn("hour", floor_div("t", SECONDS_PER_HOUR))
     per_second = (
-        events.repartition("userId", "hour")
-        .groupBy("userId", "hour", "t")
+        probes.unionByName(targets)
+        .groupBy("userId", floor_div("t", SECONDS_PER_HOUR).alias("hour"), "t")
         .agg(*[F.sum(n).alias(n) for n in names], F.sum("target").alias("target"))
     )
     earlier_in_hour = Window.partitionBy("userId", "hour").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
@@ -85,24 +79,21 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
     )
 
 
-# A shift beyond any event time: every visit of the user is "before" it, so
-# the probe counts all of the user's pairs.
-_BEYOND_ANY_TIME = 10**12
+def _per_second(events: DataFrame, time_col: str) -> DataFrame:
+    return events.where(F.col("userId").isNotNull()).groupBy("userId", time_col).agg(F.count(F.lit(1)).alias("n"))
 
 
 def delay_class_counts(clicks: DataFrame, visits: DataFrame, window_seconds: int) -> DataFrame:
     """Three rows (delay_class, pairs): 'negative' (< 0), 'in_window' (0..window), 'late' (> window)."""
-    below = _pairs_below(
-        clicks, visits, {"below_zero": 0, "up_to_window": window_seconds + 1, "all": _BEYOND_ANY_TIME}
-    )
+    below = _pairs_below(clicks, visits, {"below_zero": 0, "up_to_window": window_seconds + 1})
+    every = user_pair_load(clicks, visits).agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("every"))
     counts = below.select(
         F.col("below_zero").alias("negative"),
         (F.col("up_to_window") - F.col("below_zero")).alias("in_window"),
-        (F.col("all") - F.col("up_to_window")).alias("late"),
-    )
-    classes = F.array(
-        *[F.struct(F.lit(name).alias("delay_class"), F.col(name).alias("pairs")) for name in ("negative", "in_window", "late")]
+        (every.scalar() - F.col("up_to_window")).alias("late"),
     )
+    names = ("negative", "in_window", "late")
+    classes = F.array(*[F.struct(F.lit(name).alias("delay_class"), F.col(name).alias("pairs")) for name in names])
     return counts.select(F.explode(classes).alias("c")).select("c.delay_class", "c.pairs")
 
 

@@ -1,17 +1,9 @@
 """Click sessions: runs of one user's clicks with gaps of at most 30 minutes.
 
-A window over all of a user's clicks would put a heavy user's whole history in
-one task. Sessions are instead found in two bounded passes:
-
-1. per (user, UTC day), consecutive clicks are cut into segments wherever the
-   gap exceeds the limit; a window here spans at most one day of one user;
-2. per user, segments (at most about 48 per day, by construction) are chained
-   into sessions when the gap between one segment's end and the next one's
-   start is within the limit, which joins sessions across midnight.
-
-Clicks are first collapsed to (user, time, campaign) with a count, so repeated
-rows cost nothing extra, and segments are cut over distinct (user, second)
-points, so a (user, day) window never holds more than 86,400 rows.
+Clicks of one user that fall into the same slot of the clock, as wide as the
+allowed gap, always belong to one session. So clicks are first summed per user,
+slot and campaign, before anything is shuffled; what is then put in order per
+user is one small row per slot and campaign, however many clicks there are.
 """
 
 from __future__ import annotations
@@ -19,45 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import SECONDS_PER_DAY, floor_div
+from footfall.functions.columns import floor_div
 
 DEFAULT_GAP_SECONDS = 1800
 
 
 def click_sessions(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """One row per session: userId, session_start, session_end, clicks, campaigns."""
-    if gap_seconds >= SECONDS_PER_DAY:
-        raise ValueError("gap must be shorter than a day")
-    rows = (
+    runs = (
         clicks.where(F.col("userId").isNotNull())
-        .groupBy("userId", "clickTs", "campaignId")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # Segments are cut over distinct (user, second) points, so a (user, day)
-    # window holds at most 86,400 rows however many campaigns share a second.
-    points = rows.select("userId", "clickTs").distinct().withColumn("day", floor_div("clickTs", SECONDS_PER_DAY))
-    in_day = Window.partitionBy("userId", "day").orderBy("clickTs")
-    gap = F.col("clickTs") - F.lag("clickTs").over(in_day)
-    starts = F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)
-    points = points.withColumn("segment", F.sum(starts).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-
-    segments = points.groupBy("userId", "day", "segment").agg(
-        F.min("clickTs").alias("seg_start"), F.max("clickTs").alias("seg_end")
-    )
-    by_user = Window.partitionBy("userId").orderBy("seg_start")
-    seg_gap = F.col("seg_start") - F.lag("seg_end").over(by_user)
-    opens = seg_gap.isNull() | (seg_gap > gap_seconds)
-    segments = segments.withColumn(
-        "session_start",
-        F.max(F.when(opens, F.col("seg_start"))).over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
-    ).select("userId", "day", "segment", "session_start")
-
-    point_sessions = points.join(segments, ["userId", "day", "segment"], "inner").select(
-        "userId", "clickTs", "session_start"
+        .groupBy("userId", floor_div("clickTs", gap_seconds + 1).alias("slot"), "campaignId")
+        .agg(F.min("clickTs").alias("start"), F.max("clickTs").alias("end"), F.count(F.lit(1)).alias("n"))
     )
-    sessions = rows.join(point_sessions, ["userId", "clickTs"], "inner")
-    return sessions.groupBy("userId", "session_start").agg(
-        F.max("clickTs").alias("session_end"),
-        F.sum("n").alias("clicks"),
-        F.count_distinct("campaignId").alias("campaigns"),
+    in_order = Window.partitionBy("userId").orderBy("start")
+    last_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = last_end.isNull() | (F.col("start") - last_end > gap_seconds)
+    runs = runs.withColumn("opens_at", F.when(opens, F.col("start")))
+    session_start = F.max("opens_at").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        runs.withColumn("session_start", session_start)
+        .groupBy("userId", "session_start")
+        .agg(
+            F.max("end").alias("session_end"),
+            F.sum("n").alias("clicks"),
+            F.count_distinct("campaignId").alias("campaigns"),
+        )
     )

@@ -95,7 +95,7 @@ def visit_attribution_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unattributed_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visits with no same-user click in the 72 hours before them."""
-    return credit.visits_with_click(read_clicks(spark, tables_dir), read_visits(spark, tables_dir), how="left_anti")
+    return credit.unattributed_visits(read_clicks(spark, tables_dir), read_visits(spark, tables_dir))
 
 
 def campaign_click_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:

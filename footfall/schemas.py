@@ -1,7 +1,7 @@
 """Fixed schemas of the input and output records.
 
-Inputs are read under these schemas, never inferred, so a renamed or retyped
-column fails when the plan is built instead of silently producing nulls.
+Inputs are read under these schemas, never inferred: a missing column fails when
+the plan is built, and a column of another type is cast.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ CAMPAIGN_REF = _struct(
     ("campaignId", StringType()), ("campaignName", StringType()), ("chainName", StringType())
 )
 
+# The logs with the time each row was received.
+CLICK_FEED = _struct(*[(f.name, f.dataType) for f in CLICK.fields], ("receivedTs", LongType()))
+
+VISIT_FEED = _struct(*[(f.name, f.dataType) for f in VISIT.fields], ("receivedTs", LongType()))
+
+STORE_CHAIN = _struct(("storeId", StringType()), ("chainName", StringType()))
+
 CANDIDATE = _struct(
     ("userId", StringType()),
     ("campaignId", StringType()),

@@ -1,4 +1,4 @@
-"""Readers for the four input tables stored as Parquet under one folder.
+"""Readers for the input tables stored as Parquet under one folder.
 
 Each reader applies the table's fixed schema with a projection, so Spark still
 prunes columns and pushes filters into the Parquet scan.
@@ -36,6 +36,21 @@ def read_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "campaign_ref", schemas.CAMPAIGN_REF)
 
 
+def read_click_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad clicks with the time each was received."""
+    return read_table(spark, tables_dir, "click_feed", schemas.CLICK_FEED)
+
+
+def read_visit_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store visits with the time each was received."""
+    return read_table(spark, tables_dir, "visit_feed", schemas.VISIT_FEED)
+
+
+def read_store_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chain or chains of each store: storeId, chainName."""
+    return read_table(spark, tables_dir, "store_chain", schemas.STORE_CHAIN)
+
+
 def read_campaign_perf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The campaign performance feed under its 16-column schema."""
     return read_table(spark, tables_dir, "campaign_perf", schemas.CAMPAIGN_RAW)

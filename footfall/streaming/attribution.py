@@ -56,16 +56,29 @@ def _merge_landed(
 ) -> None:
     clicks = read_landing(merger.spark, clicks_dir, schemas.CLICK, max_files_per_trigger)
     visits = read_landing(merger.spark, visits_dir, schemas.VISIT, max_files_per_trigger)
-    both = clicks.select(F.lit(True).alias("isClick"), "userId", F.col("campaignId").alias("other"), F.col("clickTs").alias("ts"))
-    both = both.union(visits.select(F.lit(False), "userId", "storeId", "visitTs"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new_clicks = batch.where("isClick").select("userId", F.col("other").alias("campaignId"), F.col("ts").alias("clickTs"))
-        new_visits = batch.where("NOT isClick").select("userId", F.col("other").alias("storeId"), F.col("ts").alias("visitTs"))
-        merger.apply_batch(batch_id, new_clicks, new_visits)
+        merger.apply_batch(batch_id, *_logs(batch))
         then(batch_id)
 
-    run_batches(both, apply, checkpoint_dir)
+    run_batches(_one_stream(clicks, visits), apply, checkpoint_dir)
+
+
+def _one_stream(clicks: DataFrame, visits: DataFrame) -> DataFrame:
+    """Both logs in one stream, so that a batch number covers both."""
+    received = [c for c in clicks.columns if c == "receivedTs"]
+    return clicks.select(
+        F.lit(True).alias("isClick"), "userId", F.col("campaignId").alias("other"), F.col("clickTs").alias("ts"), *received
+    ).union(visits.select(F.lit(False), "userId", "storeId", "visitTs", *received))
+
+
+def _logs(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clicks and the visits of a batch of ``_one_stream``."""
+    clicks, visits = batch.where("isClick"), batch.where("NOT isClick")
+    return (
+        clicks.select("userId", F.col("other").alias("campaignId"), F.col("ts").alias("clickTs")),
+        visits.select("userId", F.col("other").alias("storeId"), F.col("ts").alias("visitTs")),
+    )
 
 
 def run_attribution_stream(
@@ -141,3 +154,49 @@ def current_chain_stats(spark: SparkSession, partials_table: str) -> DataFrame:
         )
     return chain_stats_from_partials(versioned.read_current(spark, partials_table))
 
+
+def run_on_time_attribution(
+    spark: SparkSession,
+    clicks_dir: str,
+    visits_dir: str,
+    campaigns: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    click_limit: int = 172_800,
+    visit_limit: int = 259_200,
+) -> DataFrame:
+    """Attribute rows received in time; write rows received more than a limit of seconds late to a quarantine.
+
+    Lateness is the row's own receivedTs minus its event time, so the order of
+    files does not matter. Returns both outputs in one frame: ``outcome`` is
+    ``attributed``, ``late_click`` or ``late_visit``, and columns that do not
+    apply are null.
+    """
+    merger, quarantine = IncrementalAttribution(spark, output_dir, campaigns), f"{output_dir}/late"
+    clicks = read_landing(spark, clicks_dir, schemas.CLICK_FEED, max_files_per_trigger)
+    visits = read_landing(spark, visits_dir, schemas.VISIT_FEED, max_files_per_trigger)
+    lateness = F.col("receivedTs") - F.col("ts")
+    is_late = lateness > F.when(F.col("isClick"), click_limit).otherwise(visit_limit)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        late = batch.where(is_late).select(
+            F.when(F.col("isClick"), "late_click").otherwise("late_visit").alias("outcome"),
+            "userId",
+            F.when(F.col("isClick"), F.col("other")).alias("campaignId"),
+            F.when(~F.col("isClick"), F.col("other")).alias("storeId"),
+            F.when(F.col("isClick"), F.col("ts")).alias("clickTs"),
+            F.when(~F.col("isClick"), F.col("ts")).alias("visitTs"),
+            lateness.alias("lateness_seconds"),
+            F.lit(batch_id).alias("batch_id"),
+        )
+        versioned.write_run(late, quarantine, "batch_id")
+        merger.apply_batch(batch_id, *_logs(batch.where(~is_late)))
+
+    run_batches(_one_stream(clicks, visits), apply, checkpoint_dir)
+    pairs = merger.table().select(F.lit("attributed").alias("outcome"), "*")
+    late = versioned.read_current_or_none(spark, quarantine)
+    if late is None:
+        return pairs.withColumn("lateness_seconds", F.lit(None).cast("long"))
+    both = pairs.unionByName(late.drop("batch_id"), allowMissingColumns=True)
+    return both.select(*pairs.columns, "lateness_seconds")

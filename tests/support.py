@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("ad_clicks", "store_visits", "campaign_ref", "campaign_perf")
+TABLES = ("ad_clicks", "store_visits", "campaign_ref", "campaign_perf", "store_chain", "click_feed", "visit_feed")
 
 
 def data_root() -> str:

@@ -6,10 +6,10 @@ smallest regular scale.
 
 import pytest
 
-from footfall.plans import attribution_reports, campaign_reports, credit_reports, event_profiles, tables
+from footfall.plans import attribution_reports, campaign_reports, credit_reports, event_profiles, tables, visitor_reports
 from tests.support import assert_matches_sql, duck, tables_dir
 
-MODULES = [attribution_reports, credit_reports, event_profiles, campaign_reports]
+MODULES = [attribution_reports, credit_reports, event_profiles, campaign_reports, visitor_reports]
 
 
 def _cases():
