@@ -1,7 +1,7 @@
 """Approximate queries stay within their error bounds; models beat or match trivial baselines."""
 
-import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.plans import attribution_reports as ar
 from footfall.plans import campaign_reports as cr
@@ -82,12 +82,28 @@ def test_visit_propensity_model_ranks_better_than_chance(spark):
     assert row["auc"] > 0.5
 
 
-def test_kmeans_assigns_every_valid_finite_row(spark):
-    segments = models.campaign_kmeans_segments(spark, tables_dir("sf0.01"))
-    rows = segments.collect()
-    assert len({r["segment"] for r in rows}) == 5
-    assert -1.0 <= rows[0]["silhouette"] <= 1.0
+def test_regression_model_finds_a_signal_that_is_there(spark, tmp_path):
+    # Made-up feed in which the channel decides the return.
+    feed = spark.range(400).select(
+        F.col("id").cast("int").alias("campaignId"),
+        *[F.lit("same").alias(c) for c in ("company", "campaignType", "targetAudience", "location", "language", "customerSegment")],
+        F.lit("30 days").alias("duration"),
+        F.when(F.col("id") % 2 == 0, "Email").otherwise("Search").alias("channelUsed"),
+        F.lit(0.1).alias("conversionRate"),
+        F.when(F.col("id") % 7 == 0, "Infinity").otherwise("$10.00").alias("acquisitionCost"),
+        (F.col("id") % 2 * 4 + F.rand(1)).alias("roi"),
+        *[F.lit(1).alias(c) for c in ("clicks", "impressions", "engagementScore")],
+        F.lit("2021-01-05").alias("date"),
+    )
+    feed.write.parquet(str(tmp_path / "campaign_perf.parquet"))
+    row = models.campaign_roi_model(spark, str(tmp_path)).first()
+    assert row["train_rows"] + row["test_rows"] == 400
+    assert row["rmse"] < row["baseline_rmse"] / 3
 
 
-def test_duckdb_is_available():
-    assert duckdb.connect().execute("SELECT 1").fetchone() == (1,)
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_kmeans_assigns_every_valid_row(spark, name):
+    rows = models.campaign_kmeans_segments(spark, tables_dir(name)).collect()
+    assert len(rows) == cr.campaign_valid_count(spark, tables_dir(name)).first()["valid_rows"]
+    assert len({r["segment"] for r in rows}) == 5
+    assert -1.0 <= rows[0]["silhouette"] <= 1.0
