@@ -53,6 +53,14 @@ def test_no_query_plans_a_cartesian_product_or_row_python(spark):
         assert not any(op in plan for op in FORBIDDEN), query.__name__
 
 
+def test_sessions_read_the_clicks_once_and_trends_join_them_once(spark):
+    path = tables_dir("sf0.001")
+    sessions = _plan(ep.click_sessions(spark, path))
+    assert sessions.count("FileScan") == 1 and "Join" not in sessions
+    assert _plan(ar.chain_weekly_trend(spark, path)).count("SortMergeJoin") == 1
+    assert "SortMergeJoin" not in _plan(vr.last_click_attribution(spark, path))
+
+
 def test_campaign_cleaning_is_one_narrow_stage(spark):
     plan = _plan(cr.campaign_cleaning_quarantine(spark, tables_dir("sf0.001")))
     assert "Exchange" not in plan
