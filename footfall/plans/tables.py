@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import utc_date
@@ -148,9 +148,9 @@ class ReceivedEvents:
     def before(self, batch_id: int, days: set[int]) -> DataFrame | None:
         """Rows of earlier batches whose event day is in ``days``."""
 
-        def wanted(part: str) -> bool:
-            day, batch = part[1:].split("b")
-            return int(batch) < batch_id and int(day) in days
+        def wanted(part: Column) -> Column:
+            number = lambda group: F.regexp_extract(part, r"^d(-?\d+)b(\d+)$", group).cast("long")
+            return (number(2) < batch_id) & number(1).isin(days)
 
         rows = versioned.read_current_or_none(self.spark, self.path, wanted)
         return None if rows is None else rows.drop("part")
@@ -203,7 +203,7 @@ class IncrementalAttribution:
 
     def batch_pairs(self, batch_id: int) -> DataFrame:
         """The pairs that one batch added."""
-        found = versioned.read_current_or_none(self.spark, self.pairs_path, lambda value: int(value) == batch_id)
+        found = versioned.read_current_or_none(self.spark, self.pairs_path, lambda value: value == str(batch_id))
         return found.select(*attr.ATTRIBUTED_COLUMNS)
 
     def table(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """Tables that are rewritten by reruns without ever deleting earlier files.
 
 A table folder holds ``data/run=<id>/...`` (Parquet written by one run,
-optionally partitioned) and ``_commits/run=<id>`` (a one-row JSON record
-written by Spark after that run's data is complete). A reader resolves each
-partition value to the latest *committed* run that produced it:
+optionally partitioned) and ``_commits/period=<n>/run=<id>`` (a one-row JSON
+record written by Spark after that run's data is complete). A reader resolves
+each partition value to the latest *committed* run that produced it:
 
 * a run stopped before its commit is invisible, so no partition is ever seen
   half written;
@@ -13,22 +13,31 @@ partition value to the latest *committed* run that produced it:
 * every step goes through Spark's writers, so the layout works on any shared
   file system the cluster uses.
 
-Superseded runs stay on disk until an operator removes them; commit records
-are tiny (one per run) and are the only thing read on the driver.
+After every ``PERIOD`` commits a snapshot (``_snapshots/period=<n>``) sums up
+which run provides each partition, and a new period begins. Readers load the
+latest snapshot and the records of its period and the one before, so a read
+costs the same after ten commits or ten thousand. The period before is read too
+because a record may still be on its way there when the snapshot is taken.
+
+Superseded runs stay on disk until an operator removes them.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PERIOD = 15
 _WHOLE_TABLE = "*"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_SCHEMA = "run string, partition_col string, partitions array<string>, schema string"
 
 
@@ -60,7 +69,10 @@ def write_run(df: DataFrame, table_path: str, partition_col: str | None = None,
     else:
         produced = [_WHOLE_TABLE]
     record = spark.createDataFrame([(run, partition_col, produced, df.schema.json())], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_commits/run={run}")
+    period = _period(spark, table_path)
+    record.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_commits/period={period}/run={run}")
+    if len(_stored(spark, f"{table_path}/_commits/period={period}").inputFiles()) >= PERIOD:
+        _begin_period(spark, table_path, period + 1, run)
     return run
 
 
@@ -72,30 +84,73 @@ def _partition_values(spark: SparkSession, target: str, partition_col: str) -> l
             return []
         raise
     # One row per produced partition value: bounded by the partitioning.
-    return [r[0] for r in written.select(F.col(partition_col).cast("string")).distinct().collect()]
+    return [r[0] for r in written.select(_partition_name(partition_col)).distinct().collect()]
+
 
+def _partition_name(partition_col: str) -> Column:
+    return F.coalesce(F.col(partition_col).cast("string"), F.lit(_NULL_PARTITION))
 
-def _commits(spark: SparkSession, table_path: str) -> list:
+
+def _stored(spark: SparkSession, *paths: str) -> DataFrame | None:
+    """Commit records under ``paths``, or None if there is no such folder."""
     try:
-        rows = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_path}/_commits").collect()
-    except Exception as exc:  # no commit yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
+        return spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", True).json(list(paths))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
-    return sorted(rows, key=lambda r: r["run"])
+
+
+def _period(spark: SparkSession, table_path: str) -> int:
+    """Number of the latest period; only file names are looked at."""
+    snapshots = _stored(spark, f"{table_path}/_snapshots")
+    names = snapshots.inputFiles() if snapshots is not None else []
+    return max((int(re.findall(r"/period=(\d+)/", name)[-1]) for name in names), default=0)
+
+
+def commit_log(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The records that tell the table's current state: the latest snapshot and what was committed around and after it."""
+    period = _period(spark, table_path)
+    if not period:
+        return _stored(spark, f"{table_path}/_commits/period=0")
+    recent = f"{table_path}/_commits/period={{{period - 1},{period}}}"
+    return _stored(spark, f"{table_path}/_snapshots/period={period}", recent)
+
+
+def _begin_period(spark: SparkSession, table_path: str, period: int, run: str) -> None:
+    """Write the snapshot that opens a period: each run with the partitions it still provides, and the latest schema."""
+    log = commit_log(spark, table_path)
+    owners = log.select("run", F.explode("partitions").alias("value")).groupBy("value").agg(F.max("run").alias("run"))
+    owners = owners.groupBy("run").agg(F.collect_list("value").alias("partitions"))
+    latest = spark.createDataFrame([_latest(log)], "run string, partition_col string, schema string")
+    snapshot = owners.unionByName(latest, allowMissingColumns=True)
+    snapshot.coalesce(1).write.mode("errorifexists").json(f"{table_path}/_snapshots/period={period}/run={run}")
+
+
+def _latest(log: DataFrame | None):
+    """``run, partition_col, schema`` of the latest commit, or None without one."""
+    if log is None:
+        return None
+    described = log.where("schema IS NOT NULL")
+    return described.agg(F.max_by(F.struct("run", "partition_col", "schema"), "run").alias("latest")).first()["latest"]
+
+
+def _owners(log: DataFrame, wanted: Callable[[Column], Column] | None = None) -> dict[str, str]:
+    named = log.select("run", F.explode("partitions").alias("value"))
+    if wanted is not None:
+        named = named.where(wanted(F.col("value")))
+    # Later runs come last and so replace earlier ones.
+    return {r["value"]: r["run"] for r in sorted(named.collect(), key=lambda r: r["run"])}
 
 
 def has_table(spark: SparkSession, table_path: str) -> bool:
-    return bool(_commits(spark, table_path))
+    return _latest(commit_log(spark, table_path)) is not None
 
 
 def current_partitions(spark: SparkSession, table_path: str) -> dict[str, str]:
     """Partition value -> run id that currently provides it, from the commit records alone."""
-    owner: dict[str, str] = {}
-    for c in _commits(spark, table_path):
-        for p in c["partitions"] or []:
-            owner[p] = c["run"]
-    return owner
+    log = commit_log(spark, table_path)
+    return {} if log is None else _owners(log)
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
@@ -107,25 +162,22 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_current_or_none(
-    spark: SparkSession, table_path: str, wanted: Callable[[str], bool] = lambda value: True
+    spark: SparkSession, table_path: str, wanted: Callable[[Column], Column] | None = None
 ) -> DataFrame | None:
     """``read_current``, or None when the table has no committed run yet.
 
-    Only partitions whose value is ``wanted`` are opened.
+    ``wanted`` is a condition on the partition's value as text; other partitions
+    are neither listed on the driver nor opened.
     """
-    commits = _commits(spark, table_path)
-    if not commits:
+    log = commit_log(spark, table_path)
+    latest = _latest(log)
+    if latest is None:
         return None
-    latest = commits[-1]
     schema = StructType.fromJson(json.loads(latest["schema"]))
     partition_col = latest["partition_col"]
     if not partition_col:
         return spark.read.schema(schema).parquet(_data_dir(table_path, latest["run"]))
-    owner: dict[str, str] = {}
-    for c in commits:
-        for p in c["partitions"] or []:
-            owner[p] = c["run"]
-    owner = {value: run for value, run in owner.items() if wanted(value)}
+    owner = _owners(log, wanted)
     if not owner:
         return spark.createDataFrame([], schema)
     data_schema = StructType([f for f in schema.fields if f.name != partition_col])
@@ -135,7 +187,7 @@ def read_current_or_none(
     )
     keys = [f"{run}|{value}" for value, run in owner.items()]
     # A filter on partition columns only, so Spark prunes whole folders.
-    key = F.concat_ws("|", F.col("run"), F.col(partition_col).cast("string"))
+    key = F.concat_ws("|", F.col("run"), _partition_name(partition_col))
     current = df.where(key.isin(keys))
     return current.select(
         *[F.col(f.name).cast(f.dataType) for f in data_schema.fields],

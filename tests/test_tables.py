@@ -103,3 +103,26 @@ def test_an_empty_run_commits_no_partition_and_keeps_the_table(spark, tmp_path):
     versioned.write_run(spark.createDataFrame([(1,)], "k int"), whole)
     versioned.write_run(spark.createDataFrame([], "k int"), whole)
     assert versioned.read_current(spark, whole).count() == 0
+
+
+def test_a_read_loads_only_the_latest_snapshot_and_recent_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PERIOD", 3)
+    table = str(tmp_path / "t")
+    row = lambda k, p: spark.createDataFrame([(k, p)], "k int, p string")
+    for k in range(11):
+        versioned.write_run(row(k, f"p{k % 4}"), table, "p")
+        assert len(versioned.commit_log(spark, table).inputFiles()) <= 2 * 3 + 1
+    assert _sorted(versioned.read_current(spark, table)) == [(10, "p2"), (7, "p3"), (8, "p0"), (9, "p1")]
+    wanted = versioned.read_current_or_none(spark, table, lambda p: p == "p3")
+    assert _sorted(wanted) == [(7, "p3")]
+    # Right after a snapshot its own period has no record yet.
+    versioned.write_run(row(11, None), table, "p")
+    assert _sorted(versioned.read_current(spark, table))[1:3] == [(11, None), (7, "p3")]
+
+
+def test_a_whole_table_is_found_through_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PERIOD", 2)
+    table = str(tmp_path / "w")
+    for k in range(5):
+        versioned.write_run(spark.createDataFrame([(k,)], "k int"), table)
+        assert _sorted(versioned.read_current(spark, table)) == [(k,)]
