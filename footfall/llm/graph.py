@@ -9,6 +9,8 @@ written to the shared checkpoint folder, so a lost executor costs one round.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared checkpoint folder.
+
+    For results that loops feed back into joins: Spark estimates a checkpoint's
+    size from the plan behind it, and that estimate multiplies with every join
+    until planning takes minutes. A written table has its true size.
+    """
+    path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component`` for every node that ``links`` names in ``a`` or ``b``.
 
@@ -31,21 +45,21 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     place = lambda c: F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("id"))
     both = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    left = saved(both.select(place(a).alias("a"), place(b).alias("b")).where("a != b").distinct())
+    left = written(both.select(place(a).alias("a"), place(b).alias("b")).where("a != b").distinct())
     found = None
     while not left.isEmpty():
         ends = left.select("a", "b").union(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         to = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        to = saved(to.select("node", F.least("node", "least").alias("to")))
+        to = written(to.select("node", F.least("node", "least").alias("to")))
         if found is None:
             found = to
         else:
             onward = to.select(F.col("node").alias("to"), F.col("to").alias("next"))
             found = found.join(onward, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
-            found = saved(found)
+            found = written(found)
         moved = left.join(to.select(F.col("node").alias("a"), F.col("to").alias("a2")), "a")
         moved = moved.join(to.select(F.col("node").alias("b"), F.col("to").alias("b2")), "b")
-        left = saved(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a != b").distinct())
+        left = written(moved.select(F.col("a2").alias("a"), F.col("b2").alias("b")).where("a != b").distinct())
     if found is None:
         return links.select(F.col(a).alias("node"), F.col(a).alias("component")).limit(0)
     return found.select(F.col("node.id").alias("node"), F.col("to.id").alias("component"))

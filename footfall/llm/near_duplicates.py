@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.graph import components, saved
+from footfall.llm.graph import components, saved, written
 from footfall.llm.text_hash import mix, run_hashes, word_hashes
 
 PLACES = 64
@@ -79,16 +79,18 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.arange(PLACES // BAND, dtype=np.uint64) * _STEP
     for batch in batches:
-        nodes, bands = [], []
+        nodes, runs, bands = [], [], []
         for node, text in zip(batch.column(0), batch.column(1)):
             items, counts = shingles(text.as_py())
             if len(items):
                 nodes.append(node)
+                runs.append(int(counts.sum()))
                 bands.append(run_of_bands(signature(items, counts), order))
         flat = np.concatenate(bands).view(np.int64) if bands else np.zeros(0, np.int64)
         ends = np.arange(len(bands) + 1, dtype=np.int32) * len(order)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([pa.array([n.as_py() for n in nodes], pa.binary()), lists], ["node", "bands"])
+        columns = [pa.array([n.as_py() for n in nodes], pa.binary()), pa.array(runs, pa.int64()), lists]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "runs", "bands"])
 
 
 def run_of_bands(places: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -115,8 +117,9 @@ def _compared(least: float):
 
 def _linked_texts(rows: DataFrame, least: float, rounds: int) -> DataFrame:
     """``node, component`` of every text of ``rows`` (``node, text``) that has a near-duplicate with another text."""
-    signed = rows.where("node IS NOT NULL").mapInArrow(_bands, "node binary, bands array<bigint>")
-    entries = saved(signed.groupBy("node").agg(F.first("bands").alias("bands"))).select("node", F.explode("bands").alias("bucket"))
+    signed = rows.where("node IS NOT NULL").mapInArrow(_bands, "node binary, runs bigint, bands array<bigint>")
+    signed = saved(signed.groupBy("node").agg(F.first("runs").alias("runs"), F.first("bands").alias("bands")))
+    entries = signed.select("node", "runs", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     entries = saved(entries.join(shared, "bucket"))
     texts = saved(rows.join(entries.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")))
@@ -128,18 +131,20 @@ def _linked_texts(rows: DataFrame, least: float, rounds: int) -> DataFrame:
             members = entries.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
         order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
         hubs = members.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("part").alias("hub_part"))).alias("h"),
+            F.min(F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("runs").alias("hub_runs"))).alias("h"),
             F.min("part").alias("first"),
             F.max("part").alias("last"),
         )
-        hubs = hubs.where("first != last").select("bucket", "h.hub", "h.hub_part")
-        pairs = members.join(hubs, "bucket").where("part != hub_part").select("node", "hub").distinct()
+        hubs = hubs.where("first != last").select("bucket", "h.hub", "h.hub_part", "h.hub_runs")
+        # Texts share at most the shorter one's runs of words, so very different lengths rule a pair out.
+        near = F.least("runs", "hub_runs") / F.greatest("runs", "hub_runs") >= least
+        pairs = members.join(hubs, "bucket").where("part != hub_part").where(near).select("node", "hub").distinct()
         both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        found = saved(both.select("node", "text", "hub", "hub_text").mapInArrow(_compared(least), "node binary, hub binary"))
+        found = written(both.select("node", "text", "hub", "hub_text").mapInArrow(_compared(least), "node binary, hub binary"))
         if turn and found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        groups = saved(components(links, "node", "hub"))
+        groups = written(components(links, "node", "hub"))
     return groups
 
 
