@@ -9,12 +9,14 @@ agree in a band of places are compared exactly.
 
 Equal texts are folded into one node first. A bucket of texts is not compared
 all with all: every text of a bucket is compared with one hub, and buckets that
-still hold several groups get other hubs in later rounds. Work in a bucket thus
-grows with its size, however many copies a document has.
+still hold several groups get other hubs, some at a time, until a round finds no
+further link. Work in a bucket thus grows with its size, however many copies a
+document has.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ from footfall.llm.text_hash import mix, run_hashes, word_hashes
 PLACES = 64
 BAND = 4
 WORDS = 5
+HUBS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,7 +118,7 @@ def _compared(least: float):
     return run
 
 
-def _linked_texts(rows: DataFrame, least: float, rounds: int) -> DataFrame:
+def _linked_texts(rows: DataFrame, least: float) -> DataFrame:
     """``node, component`` of every text of ``rows`` (``node, text``) that has a near-duplicate with another text."""
     signed = rows.where("node IS NOT NULL").mapInArrow(_bands, "node binary, runs bigint, bands array<bigint>")
     signed = saved(signed.groupBy("node").agg(F.first("runs").alias("runs"), F.first("bands").alias("bands")))
@@ -125,17 +128,19 @@ def _linked_texts(rows: DataFrame, least: float, rounds: int) -> DataFrame:
     texts = saved(rows.join(entries.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")))
 
     links, groups = None, None
-    for turn in range(rounds):
+    for turn in itertools.count():
         members = entries.withColumn("part", F.col("node"))
         if groups is not None:
             members = entries.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
         order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
-        hubs = members.groupBy("bucket").agg(
+        slot = F.pmod(order, F.lit(HUBS if turn else 1))
+        hubs = members.groupBy("bucket", slot.alias("slot")).agg(
             F.min(F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("runs").alias("hub_runs"))).alias("h"),
             F.min("part").alias("first"),
             F.max("part").alias("last"),
         )
-        hubs = hubs.where("first != last").select("bucket", "h.hub", "h.hub_part", "h.hub_runs")
+        hubs = hubs.groupBy("bucket").agg(F.collect_list("h").alias("hubs"), F.min("first").alias("first"), F.max("last").alias("last"))
+        hubs = hubs.where("first != last").select("bucket", F.explode("hubs").alias("h")).select("bucket", "h.hub", "h.hub_part", "h.hub_runs")
         # Texts share at most the shorter one's runs of words, so very different lengths rule a pair out.
         near = F.least("runs", "hub_runs") / F.greatest("runs", "hub_runs") >= least
         pairs = members.join(hubs, "bucket").where("part != hub_part").where(near).select("node", "hub").distinct()
@@ -149,7 +154,7 @@ def _linked_texts(rows: DataFrame, least: float, rounds: int) -> DataFrame:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8, rounds: int = 3
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8
 ) -> DataFrame:
     """One row per document: ``id_col``, ``class_id`` and ``class_texts``.
 
@@ -161,7 +166,7 @@ def near_duplicate_classes(
     not looked at.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(F.col(text_col))).alias("node"), F.col(text_col).alias("text"))
-    groups = _linked_texts(rows.select("node", "text"), least, rounds)
+    groups = _linked_texts(rows.select("node", "text"), least)
     per_text = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("least_id")).join(groups, "node", "left")
     per_text = per_text.select("node", "least_id", F.coalesce("component", "node").alias("part"))
     classes = per_text.groupBy("part").agg(F.min("least_id").alias("class_id"), F.count("*").alias("class_texts"))
@@ -170,14 +175,14 @@ def near_duplicate_classes(
     return out.select(F.col("id").alias(id_col), own.alias("class_id"), F.coalesce("class_texts", F.lit(1)).alias("class_texts"))
 
 
-def keep_one_per_class(docs: DataFrame, least: float = 0.8, rounds: int = 3) -> DataFrame:
+def keep_one_per_class(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """One row of every class of near-duplicates in ``doc_id, text``, unchanged and with all its columns.
 
     Of a class the text that comes first by digest stays, in its row with the
     smallest id. Rows with a null text all stay.
     """
     rows = docs.select(F.unhex(F.md5("text")).alias("node"), F.struct("*").alias("row"))
-    groups = _linked_texts(rows.select("node", "row.text"), least, rounds)
+    groups = _linked_texts(rows.select("node", "row.text"), least)
     first = groups.groupBy("component").agg(F.min("node").alias("stays"))
     leaving = groups.join(first, "component").where("node != stays").select("node")
     copies = Window.partitionBy("node").orderBy("row.doc_id", F.xxhash64("row"))
