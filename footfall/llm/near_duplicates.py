@@ -8,15 +8,18 @@ agree in a place with a probability equal to the weighted similarity. Texts that
 agree in a band of places are compared exactly.
 
 Equal texts are folded into one node first. A bucket of texts is not compared
-all with all: every text of a bucket is compared with one hub, and buckets that
-still hold several groups get other hubs, some at a time, until a round finds no
-further link. Work in a bucket thus grows with its size, however many copies a
-document has.
+all with all: every text of a bucket is compared with one hub, then with a few
+others, which joins most copies at a cost that grows with the bucket's size.
+
+Buckets that still hold several groups are settled exactly. Their texts' runs of
+words are put in one order, the rarest first. Two texts that overlap by 0.8 must
+share a run near the start of both, so only texts that do are compared. Pages on
+a common template share only runs that many texts have, which come last, and so
+thousands of them meet in few comparisons.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,6 +121,58 @@ def _compared(least: float):
     return run
 
 
+def _near_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The rows of ``pairs`` (``node, hub``) whose texts overlap by ``least`` or more."""
+    both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    return written(both.select("node", "text", "hub", "hub_text").mapInArrow(_compared(least), "node binary, hub binary"))
+
+
+def _with_parts(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``entries`` with ``part``, the group a text belongs to so far."""
+    if groups is None:
+        return entries.withColumn("part", F.col("node"))
+    return entries.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+
+
+def _all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of words; the second, third, ... of equal runs in a text are runs of their own."""
+    for batch in batches:
+        for node, text in zip(batch.column(0), batch.column(1)):
+            items, counts = shingles(text.as_py())
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            run = mix(np.repeat(items, counts) + nth.astype(np.uint64) * _STEP).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([node.as_py()] * len(run), pa.binary()), pa.array(run)], ["node", "run"])
+
+
+def _possible_pairs(unsettled: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``node, hub``: every pair in ``unsettled`` (``node, part, runs``) of different parts that can overlap by ``least``.
+
+    With the runs of all texts in one order, texts share at most what follows
+    their first common run. That rules out every pair that is not given here.
+    """
+    runs = texts.join(unsettled.select("node"), "node").select("node", "text").mapInArrow(_all_runs, "node binary, run bigint")
+    runs = written(runs)
+    shared = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = runs.join(shared, "run").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("ordered"))
+    # Runs that no other text has come before all others.
+    places = ordered.join(unsettled, "node").select("node", "part", "runs", F.size("ordered").alias("n"), F.posexplode("ordered").alias("place", "o"))
+    places = places.select("node", "part", "runs", F.col("o.run").alias("run"), (F.col("n") - F.col("place")).alias("rest"))
+    places = written(places.where(F.col("rest") >= F.col("runs") * least - 1e-6))
+    # A run's largest part meets the others but not itself.
+    parts = places.groupBy("run", "part").agg(F.count("*").alias("n")).groupBy("run")
+    parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+    longer = written(places.join(parts, "run").select("run", "node", "part", "runs", "rest", (F.col("part") == F.col("largest")).alias("main")))
+    # The shorter text of a pair must share more of itself, so fewer of its runs can be the first common one.
+    share = least / (1 + least)
+    shorter = longer.where(F.col("rest") >= F.col("runs") * (2 * share) - 1e-6)
+    enough = (F.col("a.runs") + F.col("b.runs")) * share - 1e-6
+    meet = (F.col("a.run") == F.col("b.run")) & (F.col("a.part") != F.col("b.part")) & (F.col("a.runs") <= F.col("b.runs"))
+    meet = meet & (F.least("a.rest", "b.rest") >= enough)
+    met = shorter.where("NOT main").alias("a").join(longer.alias("b"), meet).select("a.node", F.col("b.node").alias("hub"))
+    rest = shorter.where("main").alias("a").join(longer.where("NOT main").alias("b"), meet).select("a.node", F.col("b.node").alias("hub"))
+    return met.union(rest).select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+
+
 def _linked_texts(rows: DataFrame, least: float) -> DataFrame:
     """``node, component`` of every text of ``rows`` (``node, text``) that has a near-duplicate with another text."""
     signed = rows.where("node IS NOT NULL").mapInArrow(_bands, "node binary, runs bigint, bands array<bigint>")
@@ -128,10 +183,8 @@ def _linked_texts(rows: DataFrame, least: float) -> DataFrame:
     texts = saved(rows.join(entries.select("node").distinct(), "node").groupBy("node").agg(F.first("text").alias("text")))
 
     links, groups = None, None
-    for turn in itertools.count():
-        members = entries.withColumn("part", F.col("node"))
-        if groups is not None:
-            members = entries.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    for turn in range(2):
+        members = _with_parts(entries, groups)
         order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
         slot = F.pmod(order, F.lit(HUBS if turn else 1))
         hubs = members.groupBy("bucket", slot.alias("slot")).agg(
@@ -144,13 +197,17 @@ def _linked_texts(rows: DataFrame, least: float) -> DataFrame:
         # Texts share at most the shorter one's runs of words, so very different lengths rule a pair out.
         near = F.least("runs", "hub_runs") / F.greatest("runs", "hub_runs") >= least
         pairs = members.join(hubs, "bucket").where("part != hub_part").where(near).select("node", "hub").distinct()
-        both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
-        found = written(both.select("node", "text", "hub", "hub_text").mapInArrow(_compared(least), "node binary, hub binary"))
-        if turn and found.isEmpty():
-            break
+        found = _near_pairs(pairs, texts, least)
         links = found if links is None else links.union(found)
         groups = written(components(links, "node", "hub"))
-    return groups
+
+    members = _with_parts(entries, groups)
+    # The first hub has settled buckets of two.
+    several = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("first"), F.max("part").alias("last"))
+    several = several.where("n > 2 AND first != last").select("bucket")
+    unsettled = written(members.join(several, "bucket").select("node", "part", "runs").distinct())
+    found = _near_pairs(_possible_pairs(unsettled, texts, least), texts, least)
+    return groups if found.isEmpty() else written(components(links.union(found), "node", "hub"))
 
 
 def near_duplicate_classes(

@@ -40,6 +40,15 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, documents, prose):
     assert [found[i] for i in range(len(texts))] == classes_by_hand(texts)
 
 
+def test_pairs_are_found_among_thousands_of_pages_on_one_template(spark, documents, prose):
+    # Two pages share 88 of 112 runs of words (0.79), the pages of a pair 90 of 110 (0.82).
+    template = prose.text(92)
+    page = lambda i, own: " ".join([template, *own, *(f"page{i}word{k}" for k in range(12 - len(own)))])
+    texts = [page(i, [f"pair{i // 2}a", f"pair{i // 2}b"] if i < 160 else []) for i in range(3000)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(texts)).collect()}
+    assert found == {i: i - i % 2 if i < 160 else i for i in range(3000)}
+
+
 def test_one_row_of_each_class_stays_whole(spark, documents, prose):
     a, b = prose.text(300), prose.text(200)
     texts = [a, a, prose.changed(a, 2), b, None, None, ""]
