@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.graph import written
 from footfall.llm.text_hash import code_points, is_letter, word_hashes
 
 _KINDS = 10
@@ -118,16 +119,26 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 16_000) -> QualityModel:
-    """Co-train on about ``most`` documents, labelled or not, chosen by a hash of their id.
+    """Co-train on about ``most`` documents with a label and as many without, chosen by a hash of the whole row.
 
     ``docs`` has ``doc_id, text, source, lang, n_chars``; ``labels`` has
-    ``doc_id, quality`` (0 or 1; null is no label). Equal rows count once.
+    ``doc_id, quality`` (0 or 1; null is no label). Equal rows count once. Without
+    any label every document counts as good; labels that all belong to other
+    documents are an error.
     """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    share = float(most) / max(docs.count(), 1)
-    marked = labels.where("quality IS NOT NULL").where(place < share).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    sample = docs.where(place < share).select("doc_id", "text", "source", "lang", "n_chars").join(marked, "doc_id", "left")
-    sample = sample.select(F.coalesce("quality", F.lit(-1)).alias("quality"), "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"))
+    columns = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"))
+    columns = columns.withColumn("row", F.xxhash64(*columns.columns))
+    marked = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    keys = columns.select("doc_id", "row").distinct().join(marked, "doc_id", "left")
+    keys = written(keys.select("row", F.coalesce("quality", F.lit(-1)).alias("quality")))
+    known = F.col("quality") >= 0
+    found = {r.known: r["count"] for r in keys.groupBy(known.alias("known")).count().collect()}
+    if found and True not in found and not marked.isEmpty():
+        raise ValueError("none of the quality labels belongs to one of the documents")
+    # Labelled documents may be few: each kind has its own rate.
+    place = F.pmod("row", F.lit(1 << 30)) / float(1 << 30)
+    rate = F.when(known, float(most) / found.get(True, 1)).otherwise(float(most) / found.get(False, 1))
+    sample = columns.join(F.broadcast(keys.where(place < rate)), "row").select("quality", "text", "source", "lang", "n_chars")
     rows = sorted((bytes(r.views), r.quality) for r in sample.mapInArrow(_packed, "quality int, views binary").distinct().collect())
     width = _KINDS**2 + 7
     joined = np.frombuffer(b"".join(v for v, _ in rows), np.float32).reshape(len(rows), width + _SOURCES + _LANGUAGES + _LENGTHS)

@@ -1,7 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from footfall.llm import quality
 from footfall.llm.quality import fit_quality, keep_good, score_quality
 from footfall.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -46,6 +48,30 @@ def test_broken_texts_are_rejected_and_rows_stay_whole(spark, documents, prose):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.kept}
 
 
+def test_few_labels_in_a_large_table_still_count(spark, documents, prose):
+    # Deliberately broken text, made up for the test.
+    texts = [" ".join(w + "***" * (i % 2) for w in prose.words(60)) for i in range(900)]
+    docs = documents(texts)
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(30)], "doc_id long, quality int")
+    rows = score_quality(docs, fit_quality(docs, labels, most=30)).collect()
+    assert sum(r.kept == (r.doc_id % 2 == 0) for r in rows) >= 0.97 * 900
+
+
+def test_rows_without_an_id_are_sampled_like_others(spark, documents, prose, monkeypatch):
+    sizes, train = [], quality.co_train
+    monkeypatch.setattr(quality, "co_train", lambda views, marks: sizes.append(len(marks)) or train(views, marks))
+    docs = documents([prose.text(20) for _ in range(900)], ids=[None if i % 3 else i + 1 for i in range(900)])
+    labels = spark.createDataFrame([(i + 1, i % 2) for i in range(0, 900, 9)], "doc_id long, quality int")
+    fit_quality(docs, labels, most=50)
+    assert 50 <= sizes[0] <= 150
+
+
+def test_labels_of_other_documents_are_an_error(spark, documents):
+    labels = spark.createDataFrame([(77, 1)], "doc_id long, quality int")
+    with pytest.raises(ValueError, match="none of the quality labels"):
+        fit_quality(documents(["some text", "more text"]), labels)
+
+
 def test_tables_without_rows_or_labels(spark, documents):
     docs = documents(["some text", None]).withColumn("source", F.lit(None).cast("string"))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
