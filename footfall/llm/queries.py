@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.byte_pairs import decode_bytes, encode_bytes
+from footfall.llm.centroids import cluster_embeddings
+from footfall.llm.conversations import repair_conversations, sum_up_repairs
 from footfall.llm.credentials import KINDS, find_secrets, fit_randomness, written_spans
 from footfall.llm.decontamination import find_leaks
 from footfall.llm.embedding_links import link_embeddings
@@ -101,3 +106,42 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = encode_texts(_table(spark, tables_dir, "documents")).select("doc_id", "token_ids", digest(written).alias("written"))
     same = digest(F.col("decoded")) == F.col("written")
     return decode_tokens(encoded).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("round_trip"))
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, what its repair cost, and a digest of the result.
+
+    ``conversations`` names the conversations to report in ``conv_id``; one without any
+    turn has no faults and an empty repair.
+    """
+    found = sum_up_repairs(repair_conversations(turns))
+    asked = conversations.select("conv_id").distinct()
+    report = asked.join(found.withColumnRenamed("conv_id", "own"), F.col("conv_id").eqNullSafe(F.col("own")), "left").drop("own")
+    empty = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit("").cast("binary"), 256)}
+    return report.select("conv_id", *[F.coalesce(c, empty.get(c, F.lit(0).cast("long"))).alias(c) for c in report.columns[1:]])
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster, one of sixteen, and how close the clusters are.
+
+    The first centroids are the vectors whose ids, hashed, come first.
+    """
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_embeddings(_table(spark, tables_dir, "embeddings"), drawn)
+    per_cluster = lambda values, kind: F.array(*map(F.lit, values)).cast(f"array<{kind}>")[F.col("cluster")]
+    written = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    return found.vectors.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        per_cluster(found.inertia, "bigint").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"),
+        per_cluster(written, "string").alias("centroid_sha256"),
+    )
+
+
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE tokens, and a digest of the bytes they decode to."""
+    decoded = decode_bytes(encode_bytes(_table(spark, tables_dir, "documents")))
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>")).cast("binary")
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
