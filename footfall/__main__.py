@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     att.add_argument("--max-hours", type=float, default=72.0)
     cmp = sub.add_parser("campaigns", help="clean the campaign performance CSV feed")
     cmp.add_argument("input_path", nargs="?", default=jobs.DEFAULT_CAMPAIGN_CSV)
+    cmp.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files among tasks")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"footfall-{args.job}").getOrCreate()
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.job == "attribution":
             jobs.attribution_job(spark, args.tables_dir, args.max_hours)
         else:
-            jobs.campaign_job(spark, args.input_path)
+            jobs.campaign_job(spark, args.input_path, multi_line=not args.single_line)
     finally:
         spark.stop()
     return 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import SECONDS_PER_HOUR, delay_hours
-from footfall.operators.joins import interval_join
+from footfall.operators.joins import interval_join, tiled_join
 
 DEFAULT_WINDOW_HOURS = 72.0
 
@@ -52,10 +52,11 @@ def _click_side(clicks: DataFrame) -> DataFrame:
 def click_visit_pairs(clicks: DataFrame, visits: DataFrame) -> DataFrame:
     """Every click/visit pair of one non-null user with its signed delay, before any window.
 
-    This is inherently the full per-user product; prefer ``attribution_candidates``
-    whenever a window bounds the delay.
+    This is inherently the full per-user product, dealt out in tiles so that no
+    task gets all of a heavy user's; prefer ``attribution_candidates`` whenever a
+    window bounds the delay.
     """
-    pairs = _click_side(clicks).join(_visit_side(visits), "userId", "inner")
+    pairs = tiled_join(_click_side(clicks), _visit_side(visits), key="userId")
     return pairs.select(*CANDIDATE_COLUMNS[:-1], delay_hours().alias("delayHours"))
 
 

@@ -1,4 +1,4 @@
-"""Join building blocks: an interval join by time buckets.
+"""Join building blocks: an interval join by time buckets, and a full join in tiles.
 
 Interval join
 -------------
@@ -121,3 +121,26 @@ def interval_join(
         return joined.drop(_BUCKET, _SALT)
     out = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     return joined.select(*out)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, *, key: str, tile: int = 10_000) -> DataFrame:
+    """Every pair of rows with an equal non-null ``key``, with no more than about ``tile`` squared pairs per join key.
+
+    A key with more than ``tile`` rows on a side is salted: each of its rows gets
+    one slice of its own side, from a hash of the row, and is copied into all
+    slices of the other side. Every pair so meets in exactly one tile. Only
+    such keys are counted into the table of slices, at most one per ``tile`` rows.
+    Equal rows share a slice. The output keeps ``key`` once, then the other
+    columns of both sides, which must have different names.
+    """
+    known_left, known_right = (df.where(F.col(key).isNotNull()) for df in (left, right))
+    slices = lambda df, name: df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias(name)).where(F.col(name) > 1)
+    heavy = slices(known_left, _SALT).join(slices(known_right, _RIGHT_SALT), key, "full")
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        number = F.pmod(F.xxhash64(*df.columns), F.coalesce(own, F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return df.join(heavy, key, "left").select(*df.columns, number.alias(f"{own}_n"), copies.alias(f"{other}_n"))
+
+    pairs = dealt(known_left, _SALT, _RIGHT_SALT).join(dealt(known_right, _RIGHT_SALT, _SALT), [key, f"{_SALT}_n", f"{_RIGHT_SALT}_n"])
+    return pairs.drop(f"{_SALT}_n", f"{_RIGHT_SALT}_n")

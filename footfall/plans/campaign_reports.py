@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.operators import campaigns as camp
 from footfall.operators.topk import top_k_per_group
 from footfall.session import dataset_dir
-from footfall.sources import versioned
+from footfall.sources.runs import add_run
 from footfall.sources.tables import read_campaign_perf
 
 # ---------------------------------------------------------------------------
@@ -183,8 +183,8 @@ def campaign_cleaning_quarantine(spark: SparkSession, tables_dir: str, out_dir:
     base = out_dir or dataset_dir(spark, tables_dir, "campaign_cleaning")
     raw = _raw(spark, tables_dir)
     result = camp.split(raw)
-    versioned.write_run(result.quarantine, f"{base}/quarantine")
-    versioned.write_run(camp.row_counts(raw), f"{base}/counts")
+    add_run(result.quarantine, f"{base}/quarantine")
+    add_run(camp.row_counts(raw), f"{base}/counts")
     return result.valid
 
 

@@ -28,11 +28,15 @@ def attribution_job(spark: SparkSession, tables_dir: str, max_hours: float = 72.
     return run_with_retry(run)
 
 
-def campaign_job(spark: SparkSession, input_path: str = DEFAULT_CAMPAIGN_CSV) -> DataFrame:
-    """Clean the CSV feed strictly: fail on any malformed row, else show 10 rows and print the count."""
+def campaign_job(spark: SparkSession, input_path: str = DEFAULT_CAMPAIGN_CSV, multi_line: bool = True) -> DataFrame:
+    """Clean the CSV feed strictly: fail on any malformed row, else show 10 rows and print the count.
+
+    A feed whose fields hold no line breaks can be read with ``multi_line=False``:
+    many tasks then share a large file, which otherwise goes through one.
+    """
 
     def run() -> DataFrame:
-        result = camp.clean_strict(read_campaign_csv(spark, input_path))
+        result = camp.clean_strict(read_campaign_csv(spark, input_path, multi_line))
         # Counting first scans every row, so a malformed row fails the run
         # before anything is shown.
         valid = result.count()

@@ -1,9 +1,8 @@
 """Jobs that maintain tables: rerunnable writes, a keyed upsert and an incremental merge.
 
-All of them write through ``footfall.sources.versioned``: each run adds files
-and a commit record, never deletes, and readers see only committed runs. A run
-that stops midway is invisible, and running again on the same input gives the
-same table.
+All of them write through ``footfall.sources.runs``: a rerun replaces the
+partitions it writes again and nothing else, so running again on the same input,
+also after a stop midway, gives the same table.
 """
 
 from __future__ import annotations
@@ -11,19 +10,26 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from footfall.functions.columns import utc_date
+from footfall import schemas
+from footfall.functions.columns import floor_div, utc_date
 from footfall.operators import attribution as attr
 from footfall.operators import campaigns as camp
 from footfall.operators.campaigns import CLEAN_COLUMNS
 from footfall.session import dataset_dir
-from footfall.sources import versioned
+from footfall.sources.runs import add_run, read_runs
 from footfall.sources.tables import read_attribution_inputs, read_campaign_perf
 
 UPSERT_BUCKETS = 16
 
+ATTRIBUTED_BY_DATE = StructType([*schemas.ATTRIBUTED_VISIT]).add("visit_date", "date")
+ATTRIBUTED_BY_BATCH = StructType([*schemas.ATTRIBUTED_VISIT]).add("batch_id", "long")
+LATEST_CAMPAIGN = StructType([*schemas.CAMPAIGN_CLEAN]).add("bucket", "integer")
+QUARANTINED_CAMPAIGN = StructType([*schemas.CAMPAIGN_RAW]).add("reason", "string")
+
 ATTRIBUTED_VISITS_WRITE_SQL = """
 SELECT c.userId, c.campaignId, r.campaignName, r.chainName, v.storeId, c.clickTs, v.visitTs,
        (v.visitTs - c.clickTs) / 3600 AS delayHours,
@@ -40,9 +46,9 @@ WHERE v.visitTs - c.clickTs BETWEEN 0 AND 259200
 # ---------------------------------------------------------------------------
 
 
-def write_attributed_visits(attributed: DataFrame, table_path: str) -> str:
-    """Commit attributed visits partitioned by UTC visit date; replaces only the dates produced."""
-    return versioned.write_run(attributed.withColumn("visit_date", utc_date("visitTs")), table_path, "visit_date")
+def write_attributed_visits(attributed: DataFrame, table_path: str) -> None:
+    """Write attributed visits partitioned by UTC visit date; replaces only the dates produced."""
+    add_run(attributed.withColumn("visit_date", utc_date("visitTs")), table_path, "visit_date")
 
 
 def attributed_visits_write(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -50,7 +56,7 @@ def attributed_visits_write(spark: SparkSession, tables_dir: str, table_path: st
     path = table_path or dataset_dir(spark, tables_dir, "attributed_visits")
     clicks, visits, campaigns = read_attribution_inputs(spark, tables_dir)
     write_attributed_visits(attr.attribute(clicks, visits, campaigns), path)
-    return versioned.read_current(spark, path)
+    return read_runs(spark, path, ATTRIBUTED_BY_DATE, "visit_date")
 
 
 # ---------------------------------------------------------------------------
@@ -67,8 +73,8 @@ class CampaignTables:
 def write_campaign_tables(raw: DataFrame, clean_path: str, quarantine_path: str) -> CampaignTables:
     """Write valid clean rows and quarantined raw rows; each rerun replaces both tables."""
     result = camp.split(raw)
-    versioned.write_run(result.quarantine, quarantine_path)
-    versioned.write_run(result.valid, clean_path)
+    add_run(result.quarantine, quarantine_path)
+    add_run(result.valid, clean_path)
     return CampaignTables(clean_path, quarantine_path)
 
 
@@ -76,7 +82,7 @@ def campaign_clean_write(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Clean the performance feed into a clean table and a quarantine table; return the clean table."""
     base = out_dir or dataset_dir(spark, tables_dir, "campaigns")
     tables = write_campaign_tables(read_campaign_perf(spark, tables_dir), f"{base}/clean", f"{base}/quarantine")
-    return versioned.read_current(spark, tables.clean_path)
+    return read_runs(spark, tables.clean_path, schemas.CAMPAIGN_CLEAN)
 
 
 # ---------------------------------------------------------------------------
@@ -102,27 +108,27 @@ def latest_per_campaign(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_latest(rows: DataFrame, table_path: str, buckets: int = UPSERT_BUCKETS) -> str:
+def upsert_latest(rows: DataFrame, table_path: str, buckets: int = UPSERT_BUCKETS) -> None:
     """Upsert clean rows into a table keyed by campaignId, rewriting only the hash buckets touched."""
-    spark = rows.sparkSession
     incoming = rows.select(*CLEAN_COLUMNS).withColumn("bucket", _bucket(buckets=buckets))
-    existing = versioned.read_current_or_none(spark, table_path)
-    if existing is not None:
-        if not existing.where(F.col("bucket") != _bucket(buckets=buckets)).isEmpty():
-            raise ValueError(f"{table_path} was written with another number of buckets than {buckets}")
-        # At most ``buckets`` rows: a proven bound for the broadcast.
-        touched = incoming.select("bucket").distinct()
-        current = existing.join(F.broadcast(touched), "bucket", "left_semi")
-        incoming = current.select(*incoming.columns).unionByName(incoming)
-    merged = latest_per_campaign(incoming.drop("bucket")).withColumn("bucket", _bucket(buckets=buckets))
-    return versioned.write_run(merged, table_path, "bucket")
+    existing = current_latest(rows.sparkSession, table_path)
+    if not existing.where(F.col("bucket") != _bucket(buckets=buckets)).isEmpty():
+        raise ValueError(f"{table_path} was written with another number of buckets than {buckets}")
+    # At most ``buckets`` rows: a proven bound for the broadcast.
+    touched = incoming.select("bucket").distinct()
+    both = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*CLEAN_COLUMNS).union(incoming.drop("bucket"))
+    add_run(latest_per_campaign(both).withColumn("bucket", _bucket(buckets=buckets)), table_path, "bucket")
+
+
+def current_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_runs(spark, table_path, LATEST_CAMPAIGN, "bucket")
 
 
 def campaign_latest_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the valid clean rows into a one-row-per-campaign table; return the table."""
     path = table_path or dataset_dir(spark, tables_dir, "campaign_latest")
     upsert_latest(camp.split(read_campaign_perf(spark, tables_dir)).valid, path)
-    return versioned.read_current(spark, path).drop("bucket")
+    return current_latest(spark, path).drop("bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -134,31 +140,30 @@ class ReceivedEvents:
     """Event rows received batch by batch, stored by event day so that a batch reads only the days it can affect.
 
     Every partition holds one day's rows of one batch. A replayed batch replaces
-    its own partitions, and rows of any lateness have a place.
+    its own partitions, and rows of any lateness have a place. Rows without a
+    time are not stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, time_col: str):
-        self.spark, self.path, self.time_col = spark, path, time_col
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_col: str):
+        self.spark, self.path, self.day = spark, path, floor_div(time_col, 86400)
+        self.columns, self.time_col = schema.names, time_col
+        self.schema = StructType([*schema]).add("day", "long").add("batch_id", "long")
 
     def days(self, rows: DataFrame) -> set[int]:
         """Event days of a batch: one number per day it covers."""
-        day = F.floor(F.col(self.time_col) / 86400)
-        return {r[0] for r in rows.where(F.col(self.time_col).isNotNull()).select(day).distinct().collect()}
+        return {r[0] for r in rows.where(F.col(self.time_col).isNotNull()).select(self.day).distinct().collect()}
 
-    def before(self, batch_id: int, days: set[int]) -> DataFrame | None:
+    def before(self, batch_id: int, days: set[int]) -> DataFrame:
         """Rows of earlier batches whose event day is in ``days``."""
-
-        def wanted(part: Column) -> Column:
-            number = lambda group: F.regexp_extract(part, r"^d(-?\d+)b(\d+)$", group).cast("long")
-            return (number(2) < batch_id) & number(1).isin(days)
-
-        rows = versioned.read_current_or_none(self.spark, self.path, wanted)
-        return None if rows is None else rows.drop("part")
+        stored = read_runs(self.spark, self.path, self.schema, "day", "batch_id", only=days)
+        return stored.where(F.col("batch_id") < batch_id).select(*self.columns)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
-        # Letters keep Spark from reading the partition's name as a number or date.
-        part = F.concat(F.lit("d"), F.floor(F.col(self.time_col) / 86400).cast("string"), F.lit(f"b{batch_id}"))
-        versioned.write_run(rows.where(F.col(self.time_col).isNotNull()).withColumn("part", part), self.path, "part")
+        timed = rows.where(F.col(self.time_col).isNotNull())
+        add_run(timed.withColumn("day", self.day).withColumn("batch_id", F.lit(batch_id)), self.path, "day", "batch_id")
+
+    def rows(self) -> DataFrame:
+        return read_runs(self.spark, self.path, self.schema, "day", "batch_id").select(*self.columns)
 
 
 class IncrementalAttribution:
@@ -175,55 +180,46 @@ class IncrementalAttribution:
 
     def __init__(self, spark: SparkSession, base_path: str, campaigns: DataFrame, max_hours: float = 72.0):
         self.spark = spark
-        self.clicks = ReceivedEvents(spark, f"{base_path}/clicks", "clickTs")
-        self.visits = ReceivedEvents(spark, f"{base_path}/visits", "visitTs")
+        self.clicks = ReceivedEvents(spark, f"{base_path}/clicks", schemas.CLICK, "clickTs")
+        self.visits = ReceivedEvents(spark, f"{base_path}/visits", schemas.VISIT, "visitTs")
         self.pairs_path = f"{base_path}/attributed"
         self.campaigns = campaigns
         self.max_hours = max_hours
 
-    def committed_batches(self) -> list[int]:
-        """Batch numbers whose pairs are committed (a restart resumes after them)."""
-        return sorted(int(v) for v in versioned.current_partitions(self.spark, self.pairs_path))
+    def _pairs(self, only: list[int] | None = None) -> DataFrame:
+        return read_runs(self.spark, self.pairs_path, ATTRIBUTED_BY_BATCH, "batch_id", only=only)
+
+    def finished_batches(self) -> list[int]:
+        """Numbers of the batches that have stored pairs (a restart resumes after them)."""
+        return sorted(r[0] for r in self._pairs().select("batch_id").distinct().collect())
 
     def apply_batch(self, batch_id: int, clicks: DataFrame, visits: DataFrame) -> None:
-        new_clicks = clicks.select("userId", "campaignId", "clickTs")
-        new_visits = visits.select("userId", "storeId", "visitTs")
+        new_clicks, new_visits = clicks.select(*self.clicks.columns), visits.select(*self.visits.columns)
         span = range(math.ceil(self.max_hours / 24) + 1)
         old_visits = self.visits.before(batch_id, {day + k for day in self.clicks.days(new_clicks) for k in span})
         old_clicks = self.clicks.before(batch_id, {day - k for day in self.visits.days(new_visits) for k in span})
-        all_visits = new_visits if old_visits is None else old_visits.unionByName(new_visits)
-        candidates = attr.attribution_candidates(new_clicks, all_visits, self.max_hours)
-        if old_clicks is not None:
-            candidates = candidates.unionByName(attr.attribution_candidates(old_clicks, new_visits, self.max_hours))
+        candidates = attr.attribution_candidates(new_clicks, old_visits.unionByName(new_visits), self.max_hours)
+        candidates = candidates.unionByName(attr.attribution_candidates(old_clicks, new_visits, self.max_hours))
         pairs = attr.enrich(candidates, self.campaigns).withColumn("batch_id", F.lit(batch_id))
-        # Inputs first, pairs last: the pairs commit marks the batch as done.
+        # Inputs first, pairs last: the pairs mark the batch as done.
         self.clicks.add(batch_id, new_clicks)
         self.visits.add(batch_id, new_visits)
-        versioned.write_run(pairs, self.pairs_path, "batch_id")
+        add_run(pairs, self.pairs_path, "batch_id")
 
     def batch_pairs(self, batch_id: int) -> DataFrame:
         """The pairs that one batch added."""
-        found = versioned.read_current_or_none(self.spark, self.pairs_path, lambda value: value == str(batch_id))
-        return found.select(*attr.ATTRIBUTED_COLUMNS)
+        return self._pairs([batch_id]).select(*attr.ATTRIBUTED_COLUMNS)
 
     def table(self) -> DataFrame:
-        if not versioned.has_table(self.spark, self.pairs_path):
-            return self.spark.createDataFrame([], _ATTRIBUTED_DDL)
-        return versioned.read_current(self.spark, self.pairs_path).select(*attr.ATTRIBUTED_COLUMNS)
-
-
-_ATTRIBUTED_DDL = (
-    "userId string, campaignId string, campaignName string, chainName string, storeId string, "
-    "clickTs bigint, visitTs bigint, delayHours double"
-)
+        return self._pairs().select(*attr.ATTRIBUTED_COLUMNS)
 
 
 def merge_batches(
     spark: SparkSession, base_path: str, campaigns: DataFrame, batches, max_hours: float = 72.0
 ) -> DataFrame:
-    """Apply ``(batch_id, clicks, visits)`` batches in order, skipping committed ones; return the table."""
+    """Apply ``(batch_id, clicks, visits)`` batches in order, skipping finished ones; return the table."""
     merger = IncrementalAttribution(spark, base_path, campaigns, max_hours)
-    done = set(merger.committed_batches())
+    done = set(merger.finished_batches())
     for batch_id, clicks, visits in batches:
         if batch_id not in done:
             merger.apply_batch(batch_id, clicks, visits)

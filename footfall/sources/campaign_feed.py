@@ -13,15 +13,16 @@ large feed as many files. A feed known to hold no line breaks can be read with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall import schemas
 
 # Quotes inside quoted fields are doubled, as in RFC 4180, both ways.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
-# A null marker that never occurs in text: with it, an empty unquoted field
-# still reads as null while a quoted empty field ("") reads as an empty string.
-_NEVER_IN_TEXT = "\u0000"
+# Reads as null. With a marker other than the empty text, an empty unquoted field
+# is null while a quoted one ("") is an empty string. The writer refuses this text.
+NULL_MARKER = "\u0000null\u0000"
 
 # Rows in one written file, so that no reading task gets more.
 ROWS_PER_FILE = 500_000
@@ -29,7 +30,7 @@ ROWS_PER_FILE = 500_000
 
 def reader_options(multi_line: bool = True) -> dict[str, str]:
     """CSV options of a batch or streaming reader of the feed."""
-    return {**_CSV_OPTIONS, "nullValue": _NEVER_IN_TEXT, "multiLine": str(multi_line).lower()}
+    return {**_CSV_OPTIONS, "nullValue": NULL_MARKER, "multiLine": str(multi_line).lower()}
 
 
 def read_campaign_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -41,13 +42,17 @@ def write_campaign_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     """Write a raw campaign frame as headed CSV that ``read_campaign_csv`` reads back unchanged.
 
     Nulls are written as an empty field, empty strings as a quoted one;
-    surrounding spaces and line breaks are kept. ``mode`` is ``errorifexists``
+    surrounding spaces and line breaks are kept. A text equal to ``NULL_MARKER``
+    could not be told from a null and is an error. ``mode`` is ``errorifexists``
     (``path`` must not exist) or ``append`` (add files to a landing folder).
     """
     if mode not in ("errorifexists", "append"):
         raise ValueError("mode must be errorifexists or append")
+    feed = schemas.conform(df, schemas.CAMPAIGN_RAW)
+    refused = F.raise_error(F.lit("a text of the feed equals the marker for nulls")).cast("string")
+    texts = {c: F.when(F.col(c) == NULL_MARKER, refused).otherwise(F.col(c)) for c, kind in feed.dtypes if kind == "string"}
     (
-        schemas.conform(df, schemas.CAMPAIGN_RAW)
+        feed.withColumns(texts)
         .write.options(**_CSV_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

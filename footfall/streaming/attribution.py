@@ -16,12 +16,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.columns import rounded_mean_hours
 from footfall.operators.attribution import DEFAULT_WINDOW_HOURS
 from footfall.plans.tables import IncrementalAttribution
-from footfall.sources import versioned
+from footfall.sources.runs import add_run, read_runs
+
+CHAIN_PARTIAL = (
+    StructType().add("chainName", "string").add("userId", "string").add("pairs", "long").add("delay_seconds", "long").add("batch_id", "long")
+)
+LATE_EVENT = (
+    StructType([*schemas.CLICK])
+    .add("storeId", "string")
+    .add("visitTs", "long")
+    .add("outcome", "string")
+    .add("lateness_seconds", "long")
+    .add("batch_id", "long")
+)
 
 
 def read_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -141,18 +154,14 @@ def run_chain_report_stream(
 
     def add_partials(batch_id: int) -> None:
         added = chain_partials(merger.batch_pairs(batch_id)).withColumn("batch_id", F.lit(batch_id))
-        versioned.write_run(added, partials, "batch_id")
+        add_run(added, partials, "batch_id")
 
     _merge_landed(merger, clicks_dir, visits_dir, checkpoint_dir, max_files_per_trigger, add_partials)
     return current_chain_stats(spark, partials)
 
 
 def current_chain_stats(spark: SparkSession, partials_table: str) -> DataFrame:
-    if not versioned.current_partitions(spark, partials_table):
-        return spark.createDataFrame(
-            [], "chainName string, total_attributed_visits bigint, unique_users bigint, avg_delay_hours double"
-        )
-    return chain_stats_from_partials(versioned.read_current(spark, partials_table))
+    return chain_stats_from_partials(read_runs(spark, partials_table, CHAIN_PARTIAL, "batch_id"))
 
 
 def run_on_time_attribution(
@@ -190,13 +199,11 @@ def run_on_time_attribution(
             lateness.alias("lateness_seconds"),
             F.lit(batch_id).alias("batch_id"),
         )
-        versioned.write_run(late, quarantine, "batch_id")
+        add_run(late, quarantine, "batch_id")
         merger.apply_batch(batch_id, *_logs(batch.where(~is_late)))
 
     run_batches(_one_stream(clicks, visits), apply, checkpoint_dir)
     pairs = merger.table().select(F.lit("attributed").alias("outcome"), "*")
-    late = versioned.read_current_or_none(spark, quarantine)
-    if late is None:
-        return pairs.withColumn("lateness_seconds", F.lit(None).cast("long"))
-    both = pairs.unionByName(late.drop("batch_id"), allowMissingColumns=True)
+    late = read_runs(spark, quarantine, LATE_EVENT, "batch_id").drop("batch_id")
+    both = pairs.unionByName(late, allowMissingColumns=True)
     return both.select(*pairs.columns, "lateness_seconds")

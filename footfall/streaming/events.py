@@ -5,8 +5,8 @@
 * validated ingest of visits and of campaign feed files: stateless routing of
   each micro-batch into a table and a quarantine.
 
-Every sink is exactly-once across restarts: batches write versioned partitions
-keyed by the micro-batch id, so a replayed batch replaces what it wrote before.
+Every sink is exactly-once across restarts: batches write partitions keyed by the
+micro-batch id, so a replayed batch replaces what it wrote before.
 No job has a watermark, so rows may be late by any time.
 """
 
@@ -14,15 +14,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.operators import campaigns as camp
 from footfall.operators import quality
 from footfall.plans.tables import ReceivedEvents
-from footfall.sources import versioned
 from footfall.sources.campaign_feed import reader_options
+from footfall.sources.runs import add_run, read_runs
 from footfall.streaming.attribution import read_landing, run_batches
 
+HOURLY_COUNT = StructType().add("campaignId", "string").add("hour_start", "long").add("clicks", "long").add("batch_id", "long")
+
 # ---------------------------------------------------------------------------
 # Hourly click counts
 # ---------------------------------------------------------------------------
@@ -40,16 +43,14 @@ def run_hourly_click_counts(
     def add_counts(batch: DataFrame, batch_id: int) -> None:
         hour = (F.floor(F.col("clickTs") / 3600) * 3600).alias("hour_start")
         counts = batch.groupBy("campaignId", hour).agg(F.count(F.lit(1)).alias("clicks"))
-        versioned.write_run(counts.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
+        add_run(counts.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
 
     run_batches(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger), add_counts, checkpoint_dir)
     return current_hourly_counts(spark, table_path)
 
 
 def current_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    if not versioned.current_partitions(spark, table_path):
-        return spark.createDataFrame([], "campaignId string, hour_start bigint, clicks bigint")
-    counts = versioned.read_current(spark, table_path)
+    counts = read_runs(spark, table_path, HOURLY_COUNT, "batch_id")
     return counts.groupBy("campaignId", "hour_start").agg(F.sum("clicks").alias("clicks"))
 
 
@@ -66,20 +67,16 @@ def run_click_dedup(
     A batch is compared with the stored clicks of its own event days, so a
     repeated click is recognised however late it comes. Nulls count as equal.
     """
-    stored = ReceivedEvents(spark, output_dir, "clickTs")
+    stored = ReceivedEvents(spark, output_dir, schemas.CLICK, "clickTs")
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
         fresh, known = batch.distinct(), stored.before(batch_id, stored.days(batch))
-        if known is not None:
-            k = known.select(*[F.col(c).alias(f"known_{c}") for c in fresh.columns])
-            same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in fresh.columns]
-            fresh = fresh.join(k, same, "left_anti")
-        stored.add(batch_id, fresh)
+        known = known.select(*[F.col(c).alias(f"known_{c}") for c in fresh.columns])
+        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in fresh.columns]
+        stored.add(batch_id, fresh.join(known, same, "left_anti"))
 
     run_batches(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger), add_new, checkpoint_dir)
-    if not versioned.current_partitions(spark, output_dir):
-        return spark.createDataFrame([], schemas.CLICK)
-    return versioned.read_current(spark, output_dir).drop("part")
+    return stored.rows()
 
 
 # ---------------------------------------------------------------------------
@@ -90,16 +87,14 @@ def run_click_dedup(
 def _route(stream: DataFrame, split, table_path: str, quarantine_path: str, checkpoint_dir: str) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = split(batch)
-        versioned.write_run(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id")
-        versioned.write_run(good.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
+        add_run(bad.withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id")
+        add_run(good.withColumn("batch_id", F.lit(batch_id)), table_path, "batch_id")
 
     run_batches(stream, write_batch, checkpoint_dir)
 
 
 def _current(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not versioned.current_partitions(spark, path):
-        return spark.createDataFrame([], schema)
-    return versioned.read_current(spark, path).drop("batch_id")
+    return read_runs(spark, path, StructType([*schema]).add("batch_id", "long"), "batch_id").drop("batch_id")
 
 
 def run_visit_ingest(

@@ -1,11 +1,12 @@
 """Whole-row cases of the campaign feed: read by position, kept, filtered, quarantined or failing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators import campaigns as camp
 from footfall.plans import jobs
-from footfall.sources.campaign_feed import read_campaign_csv, write_campaign_csv
+from footfall.sources.campaign_feed import NULL_MARKER, read_campaign_csv, write_campaign_csv
 
 HEADER = (
     "campaignId,company,campaignType,targetAudience,duration,channelUsed,conversionRate,acquisitionCost,roi,"
@@ -122,9 +123,27 @@ def test_binding_fails_on_a_null_mandatory_field_only(spark, tmp_path):
 
 def test_feed_round_trip_keeps_every_value(spark, tmp_path):
     # Made-up texts that a careless CSV format would change.
-    texts = ["", None, " padded ", 'say "hi", twice', "two\nlines", "carriage\rreturn", "both\r\nends", "caf\u00e9", "#1", "\\", 'a\\"b', "x" * 5000]
+    texts = ["", None, " padded ", 'say "hi", twice', "two\nlines", "carriage\rreturn", "both\r\nends", "caf\u00e9", "#1", "\\", 'a\\"b', "x" * 5000, "\0", "\0\0", " "]
     rows = [(i, t, t, t, t, t, float("nan"), t, 1.5, t, t, i, None, 3, t, t) for i, t in enumerate(texts)]
     feed = spark.createDataFrame(rows, schemas.CAMPAIGN_RAW)
     write_campaign_csv(feed, str(tmp_path / "feed"))
     back = sorted(read_campaign_csv(spark, str(tmp_path / "feed")).collect())
     assert [tuple(map(repr, r)) for r in back] == [tuple(map(repr, r)) for r in rows]
+
+
+def test_a_text_that_would_read_as_null_is_refused(spark, tmp_path):
+    row = (1, NULL_MARKER, "a", "b", "1 day", "c", 0.5, "$1", 1.5, "d", "e", 1, 1, 3, "f", "2025-01-01")
+    with pytest.raises(Exception, match="marker for nulls"):
+        write_campaign_csv(spark.createDataFrame([row], schemas.CAMPAIGN_RAW), str(tmp_path / "feed"))
+
+
+def test_a_large_file_without_line_breaks_is_shared_by_tasks(spark, tmp_path):
+    feed = spark.createDataFrame([tuple(BASE.values())] * 2000, ", ".join(f"{f} string" for f in FIELDS))
+    write_campaign_csv(feed.withColumn("acquisitionCost", F.lit("$1,250.50")).coalesce(1), str(tmp_path / "feed"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        shared = jobs.campaign_job(spark, str(tmp_path / "feed"), multi_line=False)
+        assert shared.rdd.getNumPartitions() > 2 and shared.count() == 2000
+        assert jobs.campaign_job(spark, str(tmp_path / "feed")).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

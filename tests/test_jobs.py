@@ -1,8 +1,12 @@
+from pyspark.sql.types import StructType
+
+from footfall import schemas
 from footfall.plans import jobs
 from footfall.plans.attribution_reports import attributed_pair_count
 from footfall.plans.campaign_reports import campaign_cleaning_quarantine
 from footfall.plans.event_profiles import click_input_validation
-from footfall.sources import versioned
+from footfall.plans.tables import QUARANTINED_CAMPAIGN
+from footfall.sources.runs import read_runs
 from footfall.sources.tables import read_clicks
 from tests.support import tables_dir
 
@@ -20,8 +24,8 @@ def test_attribution_job_reports_count_preview_and_stats(spark, capsys):
 
 def test_cleaning_writes_its_quarantine_and_counts(spark, tmp_path):
     valid = campaign_cleaning_quarantine(spark, tables_dir("odd"), str(tmp_path)).count()
-    set_aside = versioned.read_current(spark, f"{tmp_path}/quarantine")
-    counts = versioned.read_current(spark, f"{tmp_path}/counts").first()
+    set_aside = read_runs(spark, f"{tmp_path}/quarantine", QUARANTINED_CAMPAIGN)
+    counts = spark.read.parquet(f"{tmp_path}/counts").first()
     assert valid == counts["valid_rows"] > 0
     assert set_aside.where("reason <> ''").count() == counts["malformed_rows"] > 0
     assert counts["malformed_rows"] + counts["rejected_rows"] + valid == counts["input_rows"]
@@ -29,7 +33,7 @@ def test_cleaning_writes_its_quarantine_and_counts(spark, tmp_path):
 
 def test_click_validation_keeps_every_row_somewhere(spark, tmp_path):
     usable = click_input_validation(spark, tables_dir("odd"), str(tmp_path / "q")).count()
-    set_aside = versioned.read_current(spark, str(tmp_path / "q"))
+    set_aside = read_runs(spark, str(tmp_path / "q"), StructType([*schemas.CLICK]).add("reason", "string"))
     assert {r[0] for r in set_aside.select("reason").distinct().collect()} == {"null_user", "unknown_campaign"}
     assert usable + set_aside.count() == read_clicks(spark, tables_dir("odd")).count()
 

@@ -6,6 +6,7 @@ from footfall.functions.columns import floor_div
 from footfall.operators import attribution as attr
 from footfall.operators import pair_counts
 from footfall.operators.attribution import window_seconds
+from footfall.operators.joins import tiled_join
 
 DAYS = 60
 
@@ -38,6 +39,15 @@ def test_hot_user_results_are_exact(spark):
     assert got == brute
 
 
+def test_all_pairs_of_a_hot_user_are_dealt_out_in_tiles(spark):
+    clicks, visits = _events(spark, 3000, 1200)
+    nobody = spark.createDataFrame([(None, "x", 5), ("hot", None, 6)], "userId string, other string, ts long")
+    clicks, visits = clicks.union(nobody), visits.union(nobody)
+    whole = clicks.join(visits, "userId").select("userId", "campaignId", "storeId", "clickTs", "visitTs")
+    tiled = tiled_join(clicks, visits, key="userId", tile=100)
+    assert sorted(map(tuple, tiled.select(whole.columns).collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
 def test_hot_user_is_spread_over_many_join_keys(spark):
     clicks, _ = _events(spark)
     width = window_seconds(72.0)

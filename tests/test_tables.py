@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.operators import attribution as attr
 from footfall.operators import campaigns as camp
 from footfall.plans import tables
-from footfall.sources import versioned
+from footfall.sources.runs import add_run, read_runs
 from footfall.sources.tables import read_attribution_inputs, read_campaign_perf
 from tests.support import rows_of, tables_dir
 
@@ -16,16 +17,32 @@ def _sorted(df):
     return sorted(rows_of(df), key=str)
 
 
-def test_a_run_without_commit_is_invisible_and_a_rerun_replaces(spark, tmp_path):
+KEYED = StructType().add("k", "integer").add("p", "string")
+
+
+def test_a_stopped_run_is_invisible_and_a_rerun_replaces_its_partitions(spark, tmp_path):
     table = str(tmp_path / "t")
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, p string")
-    versioned.write_run(first, table, "p")
-    # A stopped run: data written, commit never made.
-    spark.createDataFrame([(9, "a")], "k int, p string").write.partitionBy("p").parquet(f"{table}/data/run=zzz")
-    assert _sorted(versioned.read_current(spark, table)) == [(1, "a"), (2, "b")]
-    # A rerun that produces only partition "a" replaces it and keeps "b".
-    versioned.write_run(spark.createDataFrame([(3, "a"), (3, "a")], "k int, p string"), table, "p")
-    assert _sorted(versioned.read_current(spark, table)) == [(2, "b"), (3, "a"), (3, "a")]
+    rows = lambda *r: spark.createDataFrame(list(r), KEYED)
+    assert read_runs(spark, table, KEYED, "p").collect() == []
+    add_run(rows((1, "a"), (2, "b"), (5, None)), table, "p")
+    with pytest.raises(Exception, match="lost"):
+        failing = F.when(F.col("k") == 8, F.raise_error(F.lit("lost"))).otherwise(F.col("k")).cast("int")
+        add_run(rows((7, "a"), (8, "a"), (9, "b")).select(failing.alias("k"), "p"), table, "p")
+    assert _sorted(read_runs(spark, table, KEYED, "p")) == [(1, "a"), (2, "b"), (5, None)]
+    # A rerun that produces only partition "a" replaces it and keeps the others.
+    add_run(rows((3, "a"), (3, "a")), table, "p")
+    add_run(rows(), table, "p")
+    assert _sorted(read_runs(spark, table, KEYED, "p")) == [(2, "b"), (3, "a"), (3, "a"), (5, None)]
+    assert _sorted(read_runs(spark, table, KEYED, "p", only=["a", "z"])) == [(3, "a"), (3, "a")]
+    assert read_runs(spark, table, KEYED, "p", only=["z"]).collect() == []
+
+
+def test_a_run_replaces_a_table_without_partitions_even_by_nothing(spark, tmp_path):
+    whole, one = str(tmp_path / "w"), StructType().add("k", "integer")
+    assert read_runs(spark, whole, one).collect() == []
+    for rows in ([(1,), (1,)], [(2,)], []):
+        add_run(spark.createDataFrame(rows, one), whole)
+        assert _sorted(read_runs(spark, whole, one)) == rows
 
 
 def test_campaign_tables_rerun_gives_the_same_tables(spark, tmp_path):
@@ -35,7 +52,7 @@ def test_campaign_tables_rerun_gives_the_same_tables(spark, tmp_path):
     assert _sorted(tables.campaign_clean_write(spark, path, out)) == first
     expected = camp.split(read_campaign_perf(spark, path))
     assert first == _sorted(expected.valid)
-    quarantine = versioned.read_current(spark, f"{out}/quarantine")
+    quarantine = read_runs(spark, f"{out}/quarantine", tables.QUARANTINED_CAMPAIGN)
     assert quarantine.count() == expected.quarantine.count()
     assert "reason" in quarantine.columns
 
@@ -48,9 +65,9 @@ def test_latest_upsert_keeps_one_latest_row_per_campaign_and_is_idempotent(spark
     halves = valid.randomSplit([0.5, 0.5], seed=3)
     for part in halves:
         tables.upsert_latest(part, table)
-    once = _sorted(versioned.read_current(spark, table).drop("bucket"))
+    once = _sorted(tables.current_latest(spark, table).drop("bucket"))
     tables.upsert_latest(valid, table)
-    assert _sorted(versioned.read_current(spark, table).drop("bucket")) == once
+    assert _sorted(tables.current_latest(spark, table).drop("bucket")) == once
     with pytest.raises(ValueError, match="buckets"):
         tables.upsert_latest(valid, table, buckets=8)
     latest_dates = valid.groupBy("campaignId").agg(F.max("date").alias("date"))
@@ -69,7 +86,7 @@ def test_incremental_merge_equals_full_recompute_and_reapplying_is_a_no_op(spark
     base = str(tmp_path / "merge")
     merged = tables.merge_batches(spark, base, campaigns, batches[:2])
     merger = tables.IncrementalAttribution(spark, base, campaigns)
-    assert merger.committed_batches() == [0, 1]
+    assert merger.finished_batches() == [0, 1]
     # Re-apply batch 1 as after a stop, then the rest.
     merger.apply_batch(1, batches[1][1], batches[1][2])
     merged = tables.merge_batches(spark, base, campaigns, batches)
@@ -87,42 +104,8 @@ def test_a_batch_reads_only_the_event_days_it_can_affect(spark, tmp_path):
     assert merger.batch_pairs(1).count() == 4
     read = merger.clicks.before(2, {day - k for day in merger.visits.days(visits(20 * day)) for k in range(4)})
     assert read.count() == 4
-    scan = read._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [concat_ws" in scan and "PushedFilters: []" in scan
+    # Folders of other days are not even listed.
+    assert {file.split("/day=")[1].split("/")[0] for file in read.inputFiles()} == {"17", "18", "19", "20"}
     # A click that comes long after its visit still finds it.
     merger.apply_batch(2, clicks(20 * day - 5), visits())
     assert merger.batch_pairs(2).count() == 1
-
-
-def test_an_empty_run_commits_no_partition_and_keeps_the_table(spark, tmp_path):
-    table = str(tmp_path / "t")
-    versioned.write_run(spark.createDataFrame([(1, "a")], "k int, p string"), table, "p")
-    versioned.write_run(spark.createDataFrame([], "k int, p string"), table, "p")
-    assert _sorted(versioned.read_current(spark, table)) == [(1, "a")]
-    whole = str(tmp_path / "w")
-    versioned.write_run(spark.createDataFrame([(1,)], "k int"), whole)
-    versioned.write_run(spark.createDataFrame([], "k int"), whole)
-    assert versioned.read_current(spark, whole).count() == 0
-
-
-def test_a_read_loads_only_the_latest_snapshot_and_recent_commits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "PERIOD", 3)
-    table = str(tmp_path / "t")
-    row = lambda k, p: spark.createDataFrame([(k, p)], "k int, p string")
-    for k in range(11):
-        versioned.write_run(row(k, f"p{k % 4}"), table, "p")
-        assert len(versioned.commit_log(spark, table).inputFiles()) <= 2 * 3 + 1
-    assert _sorted(versioned.read_current(spark, table)) == [(10, "p2"), (7, "p3"), (8, "p0"), (9, "p1")]
-    wanted = versioned.read_current_or_none(spark, table, lambda p: p == "p3")
-    assert _sorted(wanted) == [(7, "p3")]
-    # Right after a snapshot its own period has no record yet.
-    versioned.write_run(row(11, None), table, "p")
-    assert _sorted(versioned.read_current(spark, table))[1:3] == [(11, None), (7, "p3")]
-
-
-def test_a_whole_table_is_found_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "PERIOD", 2)
-    table = str(tmp_path / "w")
-    for k in range(5):
-        versioned.write_run(spark.createDataFrame([(k,)], "k int"), table)
-        assert _sorted(versioned.read_current(spark, table)) == [(k,)]
