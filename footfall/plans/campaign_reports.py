@@ -322,3 +322,28 @@ def approx_roi_quantiles_by_channel(spark: SparkSession, tables_dir: str, accura
             F.col("q")[2].alias("q75_roi"),
         )
     )
+
+
+CHANNEL_DAILY_SPEND_SQL = f"""
+WITH v AS (SELECT channelUsed, date, acquisitionCostUsd AS cost, greatest(durationDays, 1) AS days FROM {_VALID} v),
+r AS (SELECT unnest(range(0, least(days, date_diff('day', date, (SELECT max(date) FROM v)) + 1))) AS i, * FROM v)
+SELECT date + CAST(i AS INTEGER) AS day, channelUsed, count(*) AS running_campaigns, sum(cost / days) AS spend_usd FROM r GROUP BY ALL
+"""
+
+
+def channel_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running campaigns and their cost per channel and day, each cost spread over its campaign's days.
+
+    Rows of one channel, date and duration are summed before days are listed, so
+    what is listed is set by the calendar and not by the number of campaigns. The
+    report ends with the latest date of any campaign.
+    """
+    valid = _valid(spark, tables_dir)
+    days = F.greatest("durationDays", F.lit(1))
+    groups = valid.groupBy("channelUsed", "date", days.alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("acquisitionCostUsd").alias("cost")
+    )
+    end = F.lit(valid.agg(F.max("date")).first()[0]).cast("date")
+    running = F.sequence("date", F.least(F.date_add("date", F.least("days", F.date_diff(end, "date") + 1) - 1), end))
+    daily = groups.select(F.explode(running).alias("day"), "channelUsed", "n", (F.col("cost") / F.col("days")).alias("cost"))
+    return daily.groupBy("day", "channelUsed").agg(F.sum("n").alias("running_campaigns"), F.sum("cost").alias("spend_usd"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,11 @@ def dataset_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/footfall/{digest}/{name}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the shared checkpoint folder and read from there."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()

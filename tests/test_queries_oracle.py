@@ -6,10 +6,29 @@ smallest regular scale.
 
 import pytest
 
-from footfall.plans import attribution_reports, campaign_reports, credit_reports, event_profiles, tables, visitor_reports
+from footfall.plans import (
+    attribution_reports,
+    audience_reports,
+    campaign_reports,
+    credit_reports,
+    event_profiles,
+    nightly,
+    store_reports,
+    tables,
+    visitor_reports,
+)
 from tests.support import assert_matches_sql, duck, tables_dir
 
-MODULES = [attribution_reports, credit_reports, event_profiles, campaign_reports, visitor_reports]
+MODULES = [
+    attribution_reports,
+    credit_reports,
+    event_profiles,
+    campaign_reports,
+    visitor_reports,
+    audience_reports,
+    store_reports,
+    nightly,
+]
 
 
 def _cases():
@@ -27,7 +46,7 @@ CASES = _cases()
 
 
 def test_every_table_query_is_covered():
-    assert len(CASES) >= 54
+    assert len(CASES) >= 60
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
