@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from footfall.operators import attribution as attr
 from footfall.operators import campaigns as camp
 from footfall.operators import quality
+from footfall.operators.sessions import click_sessions
 from footfall.plans.attribution_reports import chain_stats
 from footfall.sources.campaign_feed import write_campaign_csv
-from footfall.sources.tables import read_attribution_inputs, read_campaign_perf
+from footfall.sources.tables import read_attribution_inputs, read_campaign_perf, read_click_feed
 from footfall.streaming import attribution as stream_attr
 from footfall.streaming import events as stream_events
+from footfall.streaming.sessions import LiveSessions, run_live_sessions
 from tests.support import rows_of, tables_dir
 
 
@@ -98,3 +100,33 @@ def test_click_streams_survive_a_restart(spark, tmp_path):
     expected = clicks.groupBy("campaignId", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("clicks"))
     assert _sorted(counts) == _sorted(expected)
     assert _sorted(distinct) == _sorted(clicks.distinct())
+
+
+def test_sessions_are_written_once_when_final_and_survive_restarts(spark, tmp_path):
+    feed = read_click_feed(spark, tables_dir("sf0.001")).orderBy("receivedTs")
+    landed, out, ck = str(tmp_path / "clicks"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(feed, landed, 6, 0, 4)
+    first = _sorted(run_live_sessions(spark, landed, out, ck, 2))
+    _land(feed, landed, 6, 4)
+    then = _sorted(run_live_sessions(spark, landed, out, ck, 2))
+    # What was final stays as it was.
+    assert first and set(first) < set(then)
+    ended = run_live_sessions(spark, landed, out, ck, 2, ended=True)
+    on_time = feed.where("receivedTs - clickTs <= 1800")
+    sessions = ended.where("outcome = 'session'").select("userId", "session_start", "session_end", "clicks", "campaigns")
+    assert _sorted(sessions) == _sorted(click_sessions(on_time))
+    assert sessions.agg(F.sum("clicks")).first()[0] + ended.where("outcome <> 'session'").count() == feed.count()
+
+
+def test_a_replayed_batch_writes_its_sessions_again(spark, tmp_path):
+    # Made-up clicks: the second batch extends one open session and closes both.
+    rows = lambda *r: spark.createDataFrame(list(r), "userId string, campaignId string, clickTs long, receivedTs long")
+    live = LiveSessions(spark, str(tmp_path))
+    live.apply_batch(rows(("a", "1", 0, 0), ("a", "1", 5000, 5000), ("b", "1", 4000, 4001), ("b", "1", 100, 4000)), 0)
+    assert _sorted(live.outputs().select("outcome", "userId", "session_end")) == [("late_click", "b", None), ("session", "a", 0)]
+    second = rows(("a", "2", 6800, 6900), (None, "1", 20_000, 20_000))
+    for _ in range(2):
+        live.apply_batch(second, 1)
+        assert _sorted(live.outputs().where("clicks IS NOT NULL").drop("campaignId", "clickTs", "receivedTs")) == [
+            ("session", "a", 0, 0, 1, 1), ("session", "a", 5000, 6800, 2, 2), ("session", "b", 4000, 4000, 1, 1)
+        ]
