@@ -185,19 +185,19 @@ def _linked_texts(rows: DataFrame, least: float) -> DataFrame:
     links, groups = None, None
     for turn in range(2):
         members = _with_parts(entries, groups)
-        order = F.xxhash64("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
-        slot = F.pmod(order, F.lit(HUBS if turn else 1))
-        hubs = members.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("runs").alias("hub_runs"))).alias("h"),
-            F.min("part").alias("first"),
-            F.max("part").alias("last"),
-        )
-        hubs = hubs.groupBy("bucket").agg(F.collect_list("h").alias("hubs"), F.min("first").alias("first"), F.max("last").alias("last"))
-        hubs = hubs.where("first != last").select("bucket", F.explode("hubs").alias("h")).select("bucket", "h.hub", "h.hub_part", "h.hub_runs")
+        parts = members.groupBy("bucket", "part").agg(F.count("*").alias("n")).groupBy("bucket")
+        parts = parts.agg(F.max_by("part", F.struct("n", "part")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+        order = F.xxhash64("node", F.lit(turn))
+        hub = F.struct(order.alias("order"), F.col("node").alias("hub"), F.col("part").alias("hub_part"), F.col("runs").alias("hub_runs"))
+        hubs = members.groupBy("bucket", F.pmod(order, F.lit(HUBS if turn else 1)).alias("slot")).agg(F.min(hub).alias("h"))
+        hubs = hubs.join(parts, "bucket").select("bucket", "h.hub", "h.hub_part", "h.hub_runs", "largest")
         # Texts share at most the shorter one's runs of words, so very different lengths rule a pair out.
         near = F.least("runs", "hub_runs") / F.greatest("runs", "hub_runs") >= least
-        pairs = members.join(hubs, "bucket").where("part != hub_part").where(near).select("node", "hub").distinct()
-        found = _near_pairs(pairs, texts, least)
+        pairs = members.join(hubs, "bucket").where("part != hub_part").where(near)
+        if turn:
+            # Most hubs are in a bucket's largest group. The others come to it; it need not come to them as well.
+            pairs = pairs.where("part != largest")
+        found = _near_pairs(pairs.select("node", "hub").distinct(), texts, least)
         links = found if links is None else links.union(found)
         groups = written(components(links, "node", "hub"))
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from footfall.llm import near_duplicates
 from footfall.llm.near_duplicates import keep_one_per_class, near_duplicate_classes, shingles, signature, similarity
 
 
@@ -65,3 +66,15 @@ def test_empty_table(spark, documents):
     empty = documents(["x"]).limit(0)
     assert near_duplicate_classes(empty).count() == 0
     assert keep_one_per_class(empty).count() == 0
+
+
+def test_comparisons_grow_with_a_large_group_and_not_with_its_square(spark, documents, prose, monkeypatch):
+    compared, compare = [], near_duplicates._near_pairs
+    monkeypatch.setattr(near_duplicates, "_near_pairs", lambda pairs, *rest: compared.append(pairs.count()) or compare(pairs, *rest))
+    original, sums = prose.text(120), []
+    texts = [prose.changed(original, prose.random.randint(1, 9)) for _ in range(1000)]
+    for size in (500, 1000):
+        compared.clear()
+        near_duplicate_classes(documents(texts[:size]))
+        sums.append(sum(compared[:2]))
+    assert sums[1] < 2.6 * sums[0] and sums[1] < 30 * 1000
