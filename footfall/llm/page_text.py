@@ -11,6 +11,7 @@ and hidden elements are not.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist defs desc metadata symbol".split())
 IN_HEAD = frozenset("title meta link style script base template noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside nav header footer main address form fieldset li dt dd figcaption details summary caption center hr".split()
 )
+# Blocks that only begin and end a line.
+EDGED = BLOCKS - SPACED - {"li", "dd"}
 # A start tag ends an open element of the second column, looked for up to an element of the third.
 ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -38,7 +41,8 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
 }
-_HIDDEN_STYLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 _BREAK = object()
 
@@ -54,13 +58,18 @@ _EDGE = _Block([], False)
 
 @dataclass
 class _Element:
+    """An open element. ``gone`` means not laid out at all; what is only ``unseen`` keeps its place and may hold visible elements."""
+
     tag: str
-    hidden: bool
+    gone: bool
+    unseen: bool
     keeps_breaks: bool
-    parts: list = field(default_factory=list)
-    rows: list[list[str]] = field(default_factory=list)
+    parts: list
     number: int = 1
     span: int = 1
+    # Of a table: for each row its cells, each a list of lines.
+    rows: list[list[list[str]]] = field(default_factory=list)
+    in_row: bool = False
 
 
 def _flow(parts: list, keeps_breaks: bool = False) -> list[str]:
@@ -96,16 +105,32 @@ def _flow(parts: list, keeps_breaks: bool = False) -> list[str]:
     return lines
 
 
-def _aligned(rows: list[list[str]]) -> list[str]:
-    """Table rows as lines whose cells start in the same columns."""
-    widths = [max((len(row[i]) for row in rows if i < len(row)), default=0) for i in range(max(map(len, rows), default=0))]
-    return [line for row in rows if (line := "  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip())]
+def _aligned(rows: list[list[list[str]]]) -> list[str]:
+    """Table rows whose cells start in the same columns; a row is as high as its highest cell."""
+    widths: list[int] = []
+    for row in rows:
+        widths += [0] * (len(row) - len(widths))
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], *map(len, cell or [""]))
+    lines = []
+    for row in rows:
+        for k in range(max(map(len, row), default=0)):
+            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, widths)).rstrip())
+    return lines
 
 
 class _Page(HTMLParser):
+    """Open elements, innermost last.
+
+    An element that is no box of its own writes straight into the list of the one
+    around it, so nothing is copied from level to level of a deeply nested page.
+    """
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [_Element("", False, False)]
+        self.open = [_Element("", False, False, False, [])]
+        self.tables: list[_Element] = []
+        self.count: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -114,31 +139,49 @@ class _Page(HTMLParser):
             self._end(*ENDS[tag])
         elif tag in BLOCKS:
             self._end({"p"}, {"td", "th", "li", "div", "table", "button", "blockquote"})
-        if tag == "br":
-            self.open[-1].parts.append(_BREAK)
+        if tag in ("td", "th") and self.tables and not self.tables[-1].in_row:
+            self.handle_starttag("tr", [])
+        above = self.open[-1]
         if tag in VOID:
-            if tag == "hr":
-                self.open[-1].parts.append(_Block([], True))
+            if tag in ("br", "hr"):
+                above.parts.append(_BREAK if tag == "br" else _Block([], True))
             return
         given = dict(attrs)
-        above = self.open[-1]
-        hidden = above.hidden or tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style") or ""))
-        new = _Element(tag, hidden, above.keeps_breaks or tag == "pre")
+        style = given.get("style") or ""
+        gone = above.gone or tag in UNSEEN or "hidden" in given or bool(_NOT_SHOWN.search(style))
+        visibility = _VISIBILITY.findall(style)
+        unseen = visibility[-1].lower() in ("hidden", "collapse") if visibility else above.unseen
+        cell = tag in ("td", "th") and bool(self.tables)
+        own = gone or cell or tag in SPACED or tag in ("li", "dd")
+        if tag in EDGED and not gone:
+            above.parts.append(_EDGE)
+        new = _Element(tag, gone, unseen, above.keeps_breaks or tag == "pre", [] if own else above.parts)
         if tag == "ol" and re.fullmatch(r"\d{1,9}", given.get("start") or ""):
             new.number = int(given["start"])
-        if tag in ("td", "th") and re.fullmatch(r"\d{1,3}", given.get("colspan") or ""):
+        if cell and re.fullmatch(r"\d{1,3}", given.get("colspan") or ""):
             new.span = max(1, int(given["colspan"]))
+        if tag == "table":
+            self.tables.append(new)
+        elif tag == "tr" and self.tables:
+            self.tables[-1].in_row = True
+            self.tables[-1].rows.append([])
         self.open.append(new)
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, {"table"} if tag in ("p", "li", "td", "th", "tr", "div", "span", "a", "b", "i") else set())
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].hidden:
+        if self.open[-1].tag == "head" and data.strip():
+            # Text has no place in a head, so the page has begun.
+            self._close()
+        if not (self.open[-1].gone or self.open[-1].unseen):
             self.open[-1].parts.append(data)
 
     def _end(self, tags: set[str], limits: set[str]) -> None:
         """Close the innermost element of ``tags`` and all within it, unless one of ``limits`` comes first."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in tags:
                 while len(self.open) > depth:
@@ -150,38 +193,33 @@ class _Page(HTMLParser):
     def _close(self) -> None:
         """Lay the innermost element out and hand the result to the one around it."""
         done, above = self.open.pop(), self.open[-1]
-        if done.hidden:
+        self.count[done.tag] -= 1
+        if done.tag == "table":
+            self.tables.pop()
+        elif done.tag == "tr" and self.tables:
+            self.tables[-1].in_row = False
+        if done.gone:
             return
-        table = next((e for e in reversed(self.open) if e.tag == "table"), None)
-        if done.tag in ("td", "th", "tr", "thead", "tbody", "tfoot") and not table:
-            # Without a table these tags mean nothing, as in a browser.
-            above.parts += done.parts
-        elif done.tag in ("td", "th"):
-            row = next(e for e in reversed(self.open) if e.tag in ("tr", "table"))
-            row.rows = row.rows or [[]]
-            row.rows[-1] += [" ".join(_flow(done.parts)), *[""] * (done.span - 1)]
-        elif done.tag in ("tr", "thead", "tbody", "tfoot"):
-            table.rows += done.rows
-            above.parts += done.parts
+        if done.tag in ("td", "th"):
+            if done.parts is not above.parts:
+                self.tables[-1].rows[-1] += [_flow(done.parts), *[[]] * (done.span - 1)]
         elif done.tag == "table":
             above.parts.append(_Block(_flow(done.parts) + _aligned(done.rows), True))
         elif done.tag == "li":
             mark = "- "
             if above.tag == "ol":
                 mark, above.number = f"{above.number}. ", above.number + 1
-            lines = _flow(done.parts) or [""]
-            above.parts.append(_Block([(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(lines)], False))
+            if lines := _flow(done.parts) or [""] * (not done.unseen):
+                above.parts.append(_Block([(mark if i == 0 else " " * len(mark) if line else "") + line for i, line in enumerate(lines)], False))
         elif done.tag in ("dd", "blockquote"):
             above.parts.append(_Block(["    " + line if line else "" for line in _flow(done.parts)], done.tag in SPACED))
-        elif done.tag in BLOCKS - SPACED:
-            above.parts += [_EDGE, *done.parts, _EDGE]
+        elif done.tag in EDGED:
+            above.parts.append(_EDGE)
         elif done.tag in SPACED:
-            inner_list = done.tag in ("ul", "ol") and any(e.tag == "li" for e in self.open)
+            inner_list = done.tag in ("ul", "ol") and self.count["li"] > 0
             above.parts.append(_Block(_flow(done.parts, done.keeps_breaks), not inner_list))
         elif done.tag == "option":
-            above.parts += [*done.parts, _BREAK]
-        else:
-            above.parts += done.parts
+            above.parts.append(_BREAK)
 
     def lines(self) -> list[str]:
         while len(self.open) > 1:

@@ -77,4 +77,4 @@ def test_comparisons_grow_with_a_large_group_and_not_with_its_square(spark, docu
         compared.clear()
         near_duplicate_classes(documents(texts[:size]))
         sums.append(sum(compared[:2]))
-    assert sums[1] < 2.6 * sums[0] and sums[1] < 30 * 1000
+    assert sums[1] < 2.4 * sums[0]

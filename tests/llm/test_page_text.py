@@ -1,3 +1,5 @@
+import time
+
 from footfall.llm.page_text import extract_pages, visible_text
 
 
@@ -18,6 +20,26 @@ def test_what_a_page_hides_is_left_out():
     assert visible_text(page) == "seen\n\nalso"
 
 
+def test_all_that_a_page_shows_is_kept():
+    assert visible_text("<head><title>x</title>Hello world<p>more") == "Hello world\n\nmore"
+    assert visible_text("<div style='visibility: hidden'>no <b style='visibility:visible'>yes</b> no<ul><li>no</ul></div>") == "yes"
+    assert visible_text("<svg><title>no</title><text>label</text></svg>") == "label"
+    assert visible_text("<table><tr><td>a</td></tr><td>b</td></table>") == "a\nb"
+
+
+def test_cells_keep_their_lines():
+    page = """<table><tr><td><p>one<p>two<ul><li>x<li>y</ul><td>right<br>below<tr><td>z
+<td><table><tr><td>in<td>ner<tr><td>table</table></table>"""
+    assert visible_text(page).split("\n") == ["one  right", "     below", "two", "", "- x", "- y", "z    in     ner", "     table"]
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    for page in ("<div>" * 50_000 + "deep", "<table><tr><td>" + "<b>" * 50_000 + "deep", "<span>" * 50_000 + "deep" + "</i>" * 50_000):
+        begun = time.process_time()
+        assert visible_text(page) == "deep"
+        assert time.process_time() - begun < 8
+
+
 def test_broken_pages_do_not_fail():
     assert visible_text("<td>a</table></p></li>b<tr>c").replace(" ", "") == "abc"
     assert visible_text("<table><form><tr><td>a<td>b</form></table>") == "a  b"
