@@ -7,6 +7,8 @@ place that holds a piece gives a window as long as the item. CGK embedding walks
 over window and item with the same random steps, so that few edits leave most of
 both walks equal. Windows that agree with the item in some random sample of
 places of a walk are then compared exactly.
+
+Each letter of a script without blanks counts as a word.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from footfall.llm.text_hash import mix, run_hashes, word_hashes
 
-LEAST_WORDS = 5
+LEAST_WORDS = 3
 WALKS = 6
 SAMPLES = 24
 SAMPLED = 3
@@ -76,6 +78,10 @@ def edits(item: np.ndarray, words: np.ndarray) -> int:
     return int(row.min())
 
 
+def words_of(text: str | None) -> np.ndarray:
+    return word_hashes(text, split_unspaced=True)
+
+
 @dataclass
 class Benchmark:
     """Items by position, and where each piece stands in its item, by length of the piece."""
@@ -101,7 +107,7 @@ class Benchmark:
 
     def find(self, text: str | None) -> dict[int, int]:
         """Positions of the items that stand in a whole text, with their number of changed words."""
-        words = word_hashes(text)
+        words = words_of(text)
         windows: set[tuple[int, int]] = set()
         for size, (table, hashes, items, offsets) in self.pieces.items():
             runs = run_hashes(words, size)
@@ -132,14 +138,15 @@ class Benchmark:
 def load_benchmarks(items: DataFrame, share: float = 0.2, most_chars: int = 20_000_000) -> Iterator[Benchmark]:
     """The items of ``item_id, text``, in parts of about ``most_chars`` characters that each fit a task.
 
-    Items of fewer than five words are left out: so short a phrase is no sign of a
-    leak. Documents are read once for each part.
+    Items of fewer than three words are left out: so short a phrase stands in many
+    texts by chance. Those of three or four are looked for unchanged. Documents are
+    read once for each part.
     """
     usable = items.where("text IS NOT NULL").select("item_id", "text")
     parts = 1 + (usable.agg(F.sum(F.length("text"))).first()[0] or 0) // most_chars
     for part in range(parts):
         rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        known = [(r.item_id, words) for r in rows if len(words := word_hashes(r.text)) >= LEAST_WORDS]
+        known = [(r.item_id, words) for r in rows if len(words := words_of(r.text)) >= LEAST_WORDS]
         yield Benchmark([i for i, _ in known], [w for _, w in known], share)
 
 

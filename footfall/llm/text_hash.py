@@ -13,6 +13,8 @@ import zlib
 
 import numpy as np
 
+# Letters of scripts that put no blanks between words: Thai, Lao, Burmese, Khmer, kana, ideographs.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -58,24 +60,35 @@ def is_letter(codes: np.ndarray) -> np.ndarray:
     return _letters_and_digits()[0][codes]
 
 
-def word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end (exclusive) of every word."""
+def word_spans(codes: np.ndarray, split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of every word.
+
+    With ``split_unspaced``, each letter of a script without blanks is a word, where a
+    whole sentence would otherwise be one.
+    """
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = _letters_and_digits()[1][codes]
+    if split_unspaced and len(codes) and codes.max() >= _UNSPACED[0][0]:
+        alone = np.zeros(len(codes) + 2, bool)
+        for low, high in _UNSPACED:
+            alone[1:-1] |= (codes >= low) & (codes <= high)
+        if alone.any():
+            parted = (inside[1:] != inside[:-1]) | alone[1:] | alone[:-1]
+            return np.flatnonzero(parted & (inside[1:] == 1)), np.flatnonzero(parted & (inside[:-1] == 1))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: str | None, *beginnings: int) -> np.ndarray:
+def word_hashes(text: str | None, *beginnings: int, split_unspaced: bool = False) -> np.ndarray:
     """One 64-bit hash per word, in order; empty for a null text or one without words.
 
     Each length in ``beginnings`` adds the hashes of the first so many characters
-    of every longer word.
+    of every longer word. ``split_unspaced`` is that of ``word_spans``.
     """
     if not text:
         return np.zeros(0, np.uint64)
     codes = code_points(text.lower())
-    starts, ends = word_spans(codes)
+    starts, ends = word_spans(codes, split_unspaced)
     if not len(starts):
         return np.zeros(0, np.uint64)
     up, down = _Powers.first(len(codes) + 1)

@@ -3,9 +3,9 @@
 The score of a text is a sum over the terms it holds, plus one product for
 every pair of them: each term has a small vector, and the product of two vectors
 is what the pair adds. An insult near a mentioned group can so weigh more than
-the two do apart, which a sum of single weights cannot express. Only terms whose
-share differs clearly between the two classes take part, so the length of a text
-does not add noise.
+the two do apart, which a sum of single weights cannot express. Only terms take part
+whose share differs clearly between the two classes, or that do so together with
+another term, so the length of a text does not add noise.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from footfall.llm.text_hash import word_hashes
 TERM_BITS = 24
 TERMS = 1024
 FACTORS = 8
+# How many of the most frequent terms are looked at in pairs.
+PAIRED = 1024
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -67,6 +69,29 @@ def telling_terms(texts: list[np.ndarray], toxic: np.ndarray, most: int = TERMS,
     return np.sort(every[best[z[best] > 4]])
 
 
+def telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, most: int = PAIRED, least_texts: int = 12) -> np.ndarray:
+    """Frequent terms that matter in pairs: with both, texts are toxic more or less often than each term alone suggests.
+
+    Each of the four kinds of texts, with both terms, one or none, must have
+    ``least_texts``. Six standard errors leave hardly a chance hit among all pairs.
+    """
+    every, total = np.unique(np.concatenate(texts), return_counts=True)
+    frequent = np.flatnonzero(total >= 2 * least_texts)
+    known = np.sort(every[frequent[np.argsort(-total[frequent], kind="stable")[:most]]])
+    held = np.stack([np.isin(known, t, assume_unique=True) for t in texts]).astype(np.float32)
+
+    def cells(x: np.ndarray) -> np.ndarray:
+        """Texts with both terms of each pair, only the first, only the second, and none."""
+        both, single = x.T @ x, x.sum(0)
+        return np.stack([both, single[:, None] - both, single[None] - both, len(x) - single[:, None] - single[None] + both])
+
+    n, bad = cells(held), cells(held[toxic == 1])
+    share = (bad + 0.5) / (n + 1)
+    apart = share[0] - share[1] - share[2] + share[3]
+    z = np.abs(apart) / np.sqrt((share * (1 - share) / np.maximum(n, 1)).sum(0))
+    return known[((z > 6) & (n.min(0) >= least_texts)).any(1)]
+
+
 def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 160, rate: float = 0.3, shrink: float = 1e-4) -> ToxicityModel:
     """Fit on the terms of labelled texts by stochastic gradient descent with a rate per weight.
 
@@ -75,7 +100,7 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 160, rate: f
     """
     toxic = toxic.astype(np.float64)
     prior = float(np.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 0.5)))
-    known = telling_terms(texts, toxic) if sum(map(len, texts)) else np.zeros(0, np.uint32)
+    known = np.union1d(telling_terms(texts, toxic), telling_pairs(texts, toxic)) if sum(map(len, texts)) else np.zeros(0, np.uint32)
     rng = np.random.default_rng(11)
     w, v, b = np.zeros(len(known)), rng.normal(0, 0.05, (len(known), FACTORS)), prior
     if not len(known):

@@ -30,6 +30,21 @@ def test_a_pair_of_words_can_be_toxic_when_neither_is_alone(spark, documents, pr
     assert rows[1600].score == rows[1601].score < 0.5
 
 
+def test_words_that_tell_nothing_alone_are_learned_in_pairs(spark, documents, prose):
+    # Made-up terms: a text is toxic if it holds just one of the two, so each alone stands in as many texts of both kinds.
+    rng, texts, toxic = random.Random(8), [], []
+    for i in range(1600):
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        words = prose.words(25) + ["firstword"] * one + ["secondword"] * other
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        toxic.append(int(one != other))
+    docs = documents(texts)
+    labels = spark.createDataFrame(list(enumerate(toxic[:1200])), "doc_id long, toxic int")
+    rows = sorted(score_toxicity(docs, fit_toxicity(docs, labels)).collect())
+    assert sum(r.predicted == t for r, t in zip(rows[1200:], toxic[1200:])) >= 0.9 * 400
+
+
 def test_broken_texts_are_rejected_and_rows_stay_whole(spark, documents, prose):
     rng, texts, good = random.Random(7), [], []
     for i in range(600):

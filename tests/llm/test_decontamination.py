@@ -43,6 +43,25 @@ def test_changed_items_are_found_and_others_left_alone(prose):
     assert not any(known.find(prose.text(500)) for _ in range(50))
 
 
+def test_recall_against_comparing_every_passage(spark, documents, prose):
+    rng, items, texts = random.Random(4), [prose.words(n) for n in (3, 4, 8, 15, 30)] * 4, []
+    items = [item if k < 5 else prose.words(len(item)) for k, item in enumerate(items)]
+    for k in range(120):
+        item = items[k % len(items)]
+        texts.append(" ".join(prose.words(20) + changed(item, rng.randint(0, len(item) // 4), rng, prose.words) + prose.words(20)))
+    found = {(r.doc_id, r.item_id): r.edits for r in find_leaks(documents(texts), spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")).collect()}
+    hashed = [word_hashes(" ".join(i)) for i in items]
+    exact = {(d, k): n for d, t in enumerate(texts) for k, i in enumerate(hashed) if (n := edits(i, word_hashes(t))) <= int(0.2 * len(i))}
+    assert found.items() <= exact.items() and len(found) >= 0.95 * len(exact) > 50
+
+
+def test_scripts_without_blanks_and_short_items(spark, documents):
+    items = ["富士山は日本で一番高い山ですか。", "who wrote war peace", "ใครเขียนหนังสือเล่มนี้"]
+    texts = ["前の文。富士山は日本で一番低い山ですか。次の文。", "富士山は高い。", "so who wrote War, Peace?", "who wrote a war peace", "x " + items[2]]
+    known = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(tuple(r) for r in find_leaks(documents(texts), known).collect()) == [(0, 0, 1), (2, 1, 0), (4, 2, 0)]
+
+
 def test_tables(spark, documents, prose):
     item, clean = prose.text(20), prose.text(50)
     items = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, item)], "item_id long, text string")
