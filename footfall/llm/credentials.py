@@ -10,6 +10,7 @@ more as in the first is taken for a secret. Only DataFrame functions are used.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ KINDS = ("assign", "access", "hex", "random")
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
-def _spans(text: Column, pattern: str, kind: int, least_value: int = 0) -> Column:
-    """Spans of all matches, with starts counted in code points from the pieces between the matches."""
+def _spans(text: Column, pattern: str, kind: int, least_value: int = 0, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Spans of all ``wanted`` matches, with starts counted in code points from the pieces between the matches."""
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2 if least_value else 0))
     parts = F.arrays_zip(
         F.split(text, pattern).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), value.alias("value")
@@ -37,6 +38,8 @@ def _spans(text: Column, pattern: str, kind: int, least_value: int = 0) -> Colum
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
         found = part["match"].isNotNull() & (F.length(part["value"]) >= least_value)
+        if wanted:
+            found = found & wanted(part["match"])
         grown = F.when(found, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), grown.alias("spans"))
 
@@ -44,11 +47,18 @@ def _spans(text: Column, pattern: str, kind: int, least_value: int = 0) -> Colum
     return F.when(text.rlike(pattern), F.aggregate(parts, begin, step, lambda s: s["spans"])).otherwise(nothing)
 
 
+def _neighbours(run: Column) -> Column:
+    """For each two neighbouring characters of an ASCII string, 128 times the first code plus the second.
+
+    The string is cut into characters once, so that the cost is in proportion to its length.
+    """
+    codes = F.transform(F.split(run, ""), F.ascii)
+    return F.zip_with(F.slice(codes, 1, F.length(run) - 1), F.slice(codes, 2, F.length(run) - 1), lambda a, b: a * 128 + b)
+
+
 def _pairs(samples: DataFrame) -> DataFrame:
     """Counts of neighbouring characters in the ASCII strings of ``sample``, by ``random``."""
-    code = lambda i: F.ascii(F.substring("sample", i, F.lit(1)))
-    places = F.sequence(F.lit(1), F.length("sample") - 1)
-    pair = F.explode(F.transform(places, lambda i: code(i) * 128 + code(i + 1)))
+    pair = F.explode(_neighbours(F.col("sample")))
     return samples.where(F.length("sample") > 1).select("random", pair.alias("pair")).groupBy("random", "pair").count()
 
 
@@ -80,14 +90,11 @@ def fit_randomness(docs: DataFrame, text_col: str = "text", most: int = 2000) ->
 def _random_spans(text: Column, ratios: list[float], least: float) -> Column:
     table = F.lit(ratios)
 
-    def looks_random(span: Column) -> Column:
-        run = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        code = lambda i: F.ascii(F.substring(run, i, F.lit(1)))
-        places = F.sequence(F.lit(1), F.length(run) - 1)
-        total = F.aggregate(places, F.lit(0.0), lambda s, i: s + F.element_at(table, code(i) * 128 + code(i + 1) + 1))
+    def looks_random(run: Column) -> Column:
+        total = F.aggregate(_neighbours(run), F.lit(0.0), lambda s, pair: s + F.element_at(table, pair + 1))
         return total / F.length(run) >= least
 
-    return F.filter(_spans(text, RUN, 3), looks_random)
+    return _spans(text, RUN, 3, wanted=looks_random)
 
 
 def _with_spans(rows: DataFrame, ratios: list[float], least: float) -> DataFrame:

@@ -9,6 +9,9 @@ Equal vectors are folded into one first. Vectors are grouped around pivots, and
 two groups meet only if the angles allow a pair above the threshold. A pair of
 blocks reports counts and a few links that join the same vectors as all its
 links would, so output grows with the vectors, not with their pairs.
+
+Every vector is sent once for each block that its own block meets. Blocks are as large
+as a task can hold, and no smaller than their number needs, to keep these copies few.
 """
 
 from __future__ import annotations
@@ -26,17 +29,26 @@ from pyspark.sql import functions as F
 from footfall.llm.graph import components, saved
 
 _TILE = 1024
+# Bytes and least rows of a block, and how many blocks there are before they grow.
+_BLOCK_BYTES = 32 << 20
+_LEAST_BLOCK = 8192
+_BLOCKS = 32
+
 
+def _digests(size: int):
+    """Vectors as bytes, filled up with zeros to one length, and their digests; null where a vector links with nothing."""
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, packed = [], []
-        for x in batch.column(1):
-            v = np.array(x.as_py() or [], np.float64)
-            fine = len(v) and np.isfinite(v).all() and v.any()
-            packed.append(v.tobytes() if fine else None)
-            nodes.append(hashlib.blake2b(packed[-1], digest_size=16).digest() if fine else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.binary()), pa.array(packed, pa.binary())], ["id", "node", "vector"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, packed = [], []
+            for x in batch.column(1):
+                v = np.array(x.as_py() or [], np.float64)
+                fine = len(v) and np.isfinite(v).all() and v.any()
+                packed.append(np.pad(v, (0, size - len(v))).tobytes() if fine else None)
+                nodes.append(hashlib.blake2b(packed[-1], digest_size=16).digest() if fine else None)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.binary()), pa.array(packed, pa.binary())], ["id", "node", "vector"])
+
+    return run
 
 
 def _units(packed: list[bytes]) -> np.ndarray:
@@ -120,20 +132,24 @@ def _pivots(vectors: DataFrame, most: int) -> np.ndarray | None:
 
 
 def link_embeddings(
-    embeddings: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", pivots: int = 64, block: int = 4096
+    embeddings: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", pivots: int = 64, block: int | None = None
 ) -> DataFrame:
     """One row per vector: ``id_col``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable by links, and ``kept`` marks the row that has it. Null,
     empty and zero vectors and those with null or non-finite components link with
-    nothing. Vectors must have one length. Repeated rows are copies that link with
-    each other; other columns are not looked at.
+    nothing. Shorter vectors count as if they ended in zeros. Repeated rows are copies
+    that link with each other; other columns are not looked at. Vectors are compared in
+    blocks of ``block``, by default as many as suit their number and length.
     """
     kind = embeddings.schema[id_col].dataType.simpleString()
-    rows = embeddings.select(id_col, F.col(vector_col).cast("array<double>")).mapInArrow(_digests, f"id {kind}, node binary, vector binary")
+    size = embeddings.agg(F.max(F.size(vector_col))).first()[0] or 0
+    rows = embeddings.select(id_col, F.col(vector_col).cast("array<double>")).mapInArrow(_digests(size), f"id {kind}, node binary, vector binary")
     vectors = saved(rows.where("node IS NOT NULL").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least_id")))
-    centres = _pivots(vectors, pivots)
+    number = vectors.count()
+    block = block or max(1, min(max(_LEAST_BLOCK, number // _BLOCKS), _BLOCK_BYTES // max(8 * size, 1)))
+    centres = _pivots(vectors, min(pivots, math.ceil(number / block)))
     if centres is None:
         return embeddings.select(id_col, F.lit(0).cast("long").alias("n_links"), F.col(id_col).alias("component_id"), F.lit(True).alias("kept"))
 

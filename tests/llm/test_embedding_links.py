@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.llm import embedding_links
 from footfall.llm.embedding_links import link_embeddings, linked, quantised
 
 
@@ -32,6 +34,22 @@ def test_links_equal_those_of_comparing_all_pairs(spark, block):
     assert [r.kept for r in found] == [p == i for i, p in enumerate(part)]
 
 
+def test_scattered_vectors_are_sent_to_few_blocks(spark, monkeypatch):
+    dealt, save = [], embedding_links._compare
+    monkeypatch.setattr(embedding_links, "_compare", lambda least: lambda group: save(least)(group).assign(links=len(group)).head(1) if len(group) else group)
+    vectors = np.random.default_rng(6).normal(size=(20_000, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embedding_links, "components", lambda links, a, b: dealt.append(links.agg(F.sum("links")).first()[0]) or links.select(F.col(a).alias("node"), F.col(a).alias("component")).limit(0))
+    link_embeddings(table)
+    assert dealt[0] <= 4 * 20_000
+
+
+def test_vectors_of_other_lengths_end_in_zeros(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0, 0.0]), (3, [1.0, 2.0, 9.0])]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_rounding_errors_are_bounded():
     rng = np.random.default_rng(5)
     v = rng.normal(size=(300, 64))
