@@ -113,13 +113,16 @@ def _sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 2000) -> LanguageModel:
-    """Train on ``text, lang`` rows; about ``per_language`` of them for each language, by hash of the text."""
+    """Train on ``text, lang`` rows; about ``per_language`` of them for each language, by hash of the text.
+
+    Equal texts count once, so copies neither fill the sample nor reach the driver.
+    """
     usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = usable.groupBy("lang").agg(F.count("*").alias("n"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     # One row per language, as the model has one column per language; texts stay where they are.
     sample = usable.join(F.broadcast(counts), "lang").where(place < F.lit(float(per_language)) / F.col("n")).select("text", "lang")
-    rows = sample.mapInArrow(_sparse, "lang string, shares binary").collect()
+    rows = sample.mapInArrow(_sparse, "lang string, shares binary").distinct().collect()
     texts, labels = [], []
     for lang, packed in sorted((r.lang, bytes(r.shares)) for r in rows):
         if n := len(packed) // 6:

@@ -18,6 +18,9 @@ from footfall.llm.graph import saved
 from footfall.llm.text_hash import mix
 
 
+_LISTED = 10_000
+
+
 def permute(numbers: np.ndarray, total: int, seed: int, rounds: int = 6) -> np.ndarray:
     """Pseudo-random permutation of 0 to ``total`` - 1, applied to some of these numbers."""
     half = np.uint64(max(1, (max(total - 1, 1).bit_length() + 1) // 2))
@@ -55,8 +58,11 @@ def shard_rows(docs: DataFrame, shards: int = 8, seed: int = 1, id_col: str = "d
     starts = starts.select("bucket", (F.sum("n").over(Window.orderBy("bucket")) - F.col("n")).alias("start"))
     within = Window.partitionBy("bucket").orderBy("place", "id", "size", "crc", "hash").rowsBetween(Window.unboundedPreceding, 0)
     counted = placed.withColumn("upto", F.sum("copies").over(within)).join(starts, "bucket")
-    first = F.col("start") + F.col("upto") - F.col("copies")
-    numbered = counted.select("id", "size", "crc", F.explode(F.sequence(first, first + F.col("copies") - 1)).alias("number"))
+    end = F.col("start") + F.col("upto")
+    # Copies are listed in two steps, so that no list is long.
+    begins = F.explode(F.sequence(end - F.col("copies"), end - 1, F.lit(_LISTED).cast("long"))).alias("begin")
+    listed = counted.select("id", "size", "crc", end.alias("end"), begins)
+    numbered = listed.select("id", "size", "crc", F.explode(F.sequence("begin", F.least(F.col("begin") + _LISTED, "end") - 1)).alias("number"))
 
     @F.pandas_udf("long")
     def permuted(number: pd.Series) -> pd.Series:
