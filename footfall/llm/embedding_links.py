@@ -31,8 +31,8 @@ from footfall.llm.graph import components, saved
 _TILE = 1024
 # Bytes and least rows of a block, and how many blocks there are before they grow.
 _BLOCK_BYTES = 32 << 20
-_LEAST_BLOCK = 8192
-_BLOCKS = 32
+_LEAST_BLOCK = 2048
+_BLOCKS = 24
 
 
 def _digests(size: int):

@@ -35,13 +35,12 @@ def test_links_equal_those_of_comparing_all_pairs(spark, block):
 
 
 def test_scattered_vectors_are_sent_to_few_blocks(spark, monkeypatch):
-    dealt, save = [], embedding_links._compare
-    monkeypatch.setattr(embedding_links, "_compare", lambda least: lambda group: save(least)(group).assign(links=len(group)).head(1) if len(group) else group)
+    # Instead of comparing, each pair of blocks reports how many vectors it was sent.
+    sent = lambda group: group.head(1).assign(links=len(group), to=None)[["node", "links", "to"]]
+    monkeypatch.setattr(embedding_links, "_compare", lambda least: sent)
     vectors = np.random.default_rng(6).normal(size=(20_000, 8)).tolist()
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
-    monkeypatch.setattr(embedding_links, "components", lambda links, a, b: dealt.append(links.agg(F.sum("links")).first()[0]) or links.select(F.col(a).alias("node"), F.col(a).alias("component")).limit(0))
-    link_embeddings(table)
-    assert dealt[0] <= 4 * 20_000
+    assert link_embeddings(table).agg(F.sum("n_links")).first()[0] <= 16 * 20_000
 
 
 def test_vectors_of_other_lengths_end_in_zeros(spark):
