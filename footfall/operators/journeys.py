@@ -104,7 +104,8 @@ def markov_credit(paths: DataFrame) -> DataFrame:
 
     effects = np.zeros(len(names))
     if converted:
-        effects = np.array([1 - reaches_visit(i) / reaches_visit() for i in range(1, len(at))]).clip(0, 1)
+        whole = reaches_visit()
+        effects = np.array([1 - reaches_visit(i) / whole for i in range(1, len(at))]).clip(0, 1)
     total = effects.sum()
     rows = [(name, float(e), float(e / total * converted) if total else 0.0) for name, e in zip(names, effects)]
     return paths.sparkSession.createDataFrame(rows, schema)
