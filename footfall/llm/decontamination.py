@@ -1,12 +1,11 @@
 """Benchmark items that stand in documents, also with some words changed.
 
 An item stands in a document if a passage turns into it by inserting, leaving
-out or replacing at most a fifth of its words. An item with k allowed changes is
-cut into k + 1 pieces, one of which such a passage must hold unchanged; every
-place that holds a piece gives a window as long as the item. CGK embedding walks
-over window and item with the same random steps, so that few edits leave most of
-both walks equal. Windows that agree with the item in some random sample of
-places of a walk are then compared exactly.
+out or replacing at most a fifth of its words. CGK embedding walks over a window
+of words with random steps, so that few edits leave much of two walks equal.
+Samples of three places of a walk are the buckets in which windows of documents,
+one from every word, meet windows of items. Pairs that meet are compared
+exactly. Items too short for any change are looked up whole.
 
 Each letter of a script without blanks counts as a word.
 """
@@ -25,119 +24,177 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from footfall.llm.text_hash import mix, run_hashes, word_hashes
 
 LEAST_WORDS = 3
-WALKS = 6
-SAMPLES = 24
-SAMPLED = 3
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-_TABLE_BITS = 20
+WALKS = 4
+# Steps of a walk from which each of its samples takes its places: near ones for short items and many edits.
+REACHES = (6, 8, 12, 20)
+_AT_ONCE = 1 << 14
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def walk(windows: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embedding: rows of words to rows three times as long.
+def sampled_places(seed: int) -> list[np.ndarray]:
+    """The places of each sample of one walk: three different steps in order."""
+    rng = np.random.default_rng(seed)
+    return [np.sort(rng.choice(reach, 3, replace=False)) for reach in REACHES]
 
-    In each step the walk writes the word it stands on and, by a random bit that
-    depends on step and word only, stays or goes on. Past the end it writes zeros.
-    """
-    n, length = windows.shape
-    padded = np.concatenate([windows, np.zeros((n, 1), np.uint64)], axis=1)
-    at, rows = np.zeros(n, np.int64), np.arange(n)
-    out = np.empty((n, 3 * length), np.uint64)
-    turns = np.arange(1, 3 * length + 1, dtype=np.uint64) * _STEP + mix(np.array([seed], np.uint64))
-    for step in range(3 * length):
-        out[:, step] = word = padded[rows, at]
-        go = mix(word + turns[step]) & np.uint64(1)
-        at = np.minimum(at + go.astype(np.int64), length)
-    return out
 
+def buckets(words: np.ndarray, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the windows that start at every word, for each sample of one CGK walk: starts and hashes.
 
-def alike(windows: np.ndarray, item: np.ndarray) -> np.ndarray:
-    """Which windows fall into a bucket of the item, in any of the repeated samples of any walk."""
-    found = np.zeros(len(windows), bool)
-    for seed in range(WALKS):
-        left = np.flatnonzero(~found)
-        if not len(left):
-            break
-        both = walk(np.concatenate([item[None, :], windows[left]]), seed)
-        same = both[1:] == both[0]
-        # Places after the end of the item's walk hold no words and tell nothing.
-        told = np.flatnonzero(both[0])
-        places = told[np.random.default_rng(seed).integers(0, len(told), (SAMPLES, SAMPLED))]
-        found[left] = same[:, places].all(axis=2).any(axis=1)
-    return found
-
-
-def edits(item: np.ndarray, words: np.ndarray) -> int:
-    """Fewest word changes that turn some passage of ``words`` into ``item``."""
-    steps = np.arange(len(words) + 1)
-    row = np.zeros(len(words) + 1, np.int64)
+    In each step the walk notes the word it stands on and, by a random bit that depends
+    on step and word only, stays or goes on. It never leaves a zero, which ends a text.
+    A sample counts only if the walk has moved on between its places, so that it holds three words of the text.
+    """
+    turns = np.where(words == 0, np.uint64(0), mix(words + mix(np.array([seed + 1], np.uint64))))
+    samples = sampled_places(seed)
+    noted = {int(step) for places in samples for step in places}
+    for low in range(0, len(words), _AT_ONCE):
+        at = np.arange(low, min(low + _AT_ONCE, len(words)))
+        stood = {}
+        for step in range(max(noted) + 1):
+            if step in noted:
+                stood[step] = at
+            at = at + ((turns[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+        for number, (a, b, c) in enumerate(samples):
+            a, b, c = stood[int(a)], stood[int(b)], stood[int(c)]
+            told = np.flatnonzero((a < b) & (b < c) & (words[c] != 0))
+            hashes = words[a[told]] * _ODD[0] + words[b[told]] * _ODD[1] + words[c[told]] * _ODD[2]
+            yield told + low, mix(hashes + np.uint64(seed * len(samples) + number))
+
+
+def edits(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Fewest word changes that turn some passage of ``words`` into ``item``; for each row, if there are several."""
+    steps = np.arange(words.shape[-1] + 1)
+    row = np.zeros((*words.shape[:-1], len(steps)), np.int64)
     for i, word in enumerate(item):
         new = np.empty_like(row)
-        new[0] = i + 1
-        new[1:] = np.minimum(row[1:] + 1, row[:-1] + (words != word))
-        row = np.minimum.accumulate(new - steps) + steps
-    return int(row.min())
+        new[..., 0] = i + 1
+        new[..., 1:] = np.minimum(row[..., 1:] + 1, row[..., :-1] + (words != word))
+        row = np.minimum.accumulate(new - steps, axis=-1) + steps
+    return row.min(axis=-1)
 
 
 def words_of(text: str | None) -> np.ndarray:
     return word_hashes(text, split_unspaced=True)
 
 
+def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts with a zero after each text, and where each text starts."""
+    starts = np.cumsum([0, *(len(words) + 1 for words in texts)])
+    out = np.zeros(starts[-1], np.uint64)
+    for start, words in zip(starts, texts):
+        out[start : start + len(words)] = words
+    return out, starts
+
+
+class Places:
+    """Where each hash occurs, for looking up many hashes of which few are known."""
+
+    def __init__(self, hashes: np.ndarray, places: np.ndarray) -> None:
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order].astype(np.int32)
+        self.shift = np.uint64(64 - min(max(len(hashes).bit_length() + 4, 16), 26))
+        self.known = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.known[hashes >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a row of ``hashes`` and a place with the same hash."""
+        rows = np.flatnonzero(self.known[hashes >> self.shift])
+        low, high = (np.searchsorted(self.hashes, hashes[rows], side) for side in ("left", "right"))
+        n = high - low
+        return np.repeat(rows, n), self.places[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+
+
 @dataclass
 class Benchmark:
-    """Items by position, and where each piece stands in its item, by length of the piece."""
+    """Items by position, with the buckets of their windows and the hashes of those looked up whole."""
 
     ids: list
     items: list[np.ndarray]
     share: float = 0.2
-    pieces: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    whole: dict[int, Places] = field(default_factory=dict)
+    sampled: Places | None = None
 
     def __post_init__(self) -> None:
-        found: dict[int, list[tuple[int, int, int]]] = {}
-        for i, item in enumerate(self.items):
-            size = len(item) // (int(self.share * len(item)) + 1)
-            hashes = run_hashes(item, size)
-            for piece in range(int(self.share * len(item)) + 1):
-                found.setdefault(size, []).append((int(hashes[piece * size]), i, piece * size))
-        for size, rows in found.items():
-            rows.sort()
-            hashes = np.array([r[0] for r in rows], np.uint64)
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[hashes >> np.uint64(64 - _TABLE_BITS)] = True
-            self.pieces[size] = (table, hashes, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
+        words, self.starts = joined([item if self.allowed(item) else item[:0] for item in self.items])
+        found = [bucket for seed in range(WALKS) for bucket in buckets(words, seed)]
+        if found:
+            self.sampled = Places(np.concatenate([h for _, h in found]), np.concatenate([at for at, _ in found]))
+        for size in {len(item) for item in self.items if not self.allowed(item)}:
+            same = [i for i, item in enumerate(self.items) if len(item) == size]
+            self.whole[size] = Places(np.concatenate([run_hashes(self.items[i], size) for i in same]), np.array(same))
+
+    def allowed(self, item: np.ndarray) -> int:
+        return int(self.share * len(item))
 
     def find(self, text: str | None) -> dict[int, int]:
         """Positions of the items that stand in a whole text, with their number of changed words."""
-        words = words_of(text)
-        windows: set[tuple[int, int]] = set()
-        for size, (table, hashes, items, offsets) in self.pieces.items():
-            runs = run_hashes(words, size)
-            at = np.flatnonzero(table[runs >> np.uint64(64 - _TABLE_BITS)])
-            low, high = np.searchsorted(hashes, runs[at], "left"), np.searchsorted(hashes, runs[at], "right")
-            for place, a, b in zip(at[high > low], low[high > low], high[high > low]):
-                windows.update((int(items[k]), int(place - offsets[k])) for k in range(a, b))
-        starts: dict[int, list[int]] = {}
-        for item, start in sorted(windows):
-            starts.setdefault(item, []).append(start)
-        return {item: least for item, at in starts.items() if (least := self._least_edits(item, np.array(at), words)) is not None}
-
-    def _least_edits(self, which: int, starts: np.ndarray, words: np.ndarray) -> int | None:
-        item = self.items[which]
-        allowed, least = int(self.share * len(item)), None
-        for part in range(0, len(starts), 4096):
-            at = starts[part : part + 4096, None] + np.arange(len(item))
-            windows = np.where((at >= 0) & (at < len(words)), words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
-            for start in at[alike(windows, item), 0]:
-                found = edits(item, words[max(start - allowed, 0) : start + len(item) + allowed])
-                if found == 0:
-                    return 0
-                if found <= allowed and (least is None or found < least):
-                    least = found
+        return self.find_all([text])[0]
+
+    def find_all(self, texts: list[str | None]) -> list[dict[int, int]]:
+        """``find`` for many texts at once."""
+        words, starts = joined([words_of(text) for text in texts])
+        found: list[dict[int, int]] = [{} for _ in texts]
+        for size, places in self.whole.items():
+            at, items = places.find(run_hashes(words, size))
+            for text, item in zip(np.searchsorted(starts, at, "right") - 1, items):
+                found[text][int(item)] = 0
+        if self.sampled is None:
+            return found
+        met = [np.zeros((0, 3), np.int64)]
+        for seed in range(WALKS):
+            for at, hashes in buckets(words, seed):
+                rows, places = self.sampled.find(hashes)
+                items = np.searchsorted(self.starts, places, "right") - 1
+                # A window may begin before its text, but is known by a place inside it.
+                met.append(np.stack([items, at[rows], at[rows] - (places - self.starts[items])], axis=1))
+        met = np.concatenate(met)
+        met = met[np.argsort(met[:, 0], kind="stable")]
+        cuts = np.flatnonzero(np.diff(met[:, 0])) + 1
+        for group in np.split(met, cuts) if len(met) else []:
+            texts_met = np.searchsorted(starts, group[:, 1], "right") - 1
+            for text, edited in self._least_edits(self.items[group[0, 0]], texts_met, group[:, 2], words, starts).items():
+                found[text][int(group[0, 0])] = edited
+        return found
+
+    def _least_edits(self, item: np.ndarray, texts: np.ndarray, windows: np.ndarray, words: np.ndarray, starts: np.ndarray) -> dict[int, int]:
+        """Fewest edits, if allowed, of a passage near any window of each text, by text."""
+        allowed, ordered = self.allowed(item), np.sort(item)
+        least: dict[int, int] = {}
+        # Windows that start close together are compared as one passage.
+        step = allowed + 1
+        near = np.unique(np.stack([texts, windows // step * step], axis=1), axis=0)
+        for part in range(0, len(near), 4096):
+            text, low = near[part : part + 4096].T
+            low = low - allowed
+            high = np.minimum(low + len(item) + 3 * allowed + 1, starts[text + 1] - 1)
+            low = np.maximum(low, starts[text])
+            at = low[:, None] + np.arange(len(item) + 3 * allowed + 1)
+            passages = np.where(at < high[:, None], words[np.minimum(at, len(words) - 1)], np.uint64(0))
+            shared = ordered[np.minimum(np.searchsorted(ordered, passages), len(item) - 1)] == passages
+            close = np.flatnonzero(shared.sum(axis=1) >= len(item) - allowed)
+            for k, found in zip(text[close].tolist(), edits(item, passages[close]).tolist()):
+                if found <= allowed:
+                    least[k] = min(found, least.get(k, found))
         return least
 
 
-def load_benchmarks(items: DataFrame, share: float = 0.2, most_chars: int = 20_000_000) -> Iterator[Benchmark]:
+def texts_at_once(column: pa.Array, most: int = 1 << 22) -> Iterator[list[str | None]]:
+    """The texts of a column in runs of about ``most`` bytes."""
+    run, held = [], 0
+    for text in column:
+        run.append(text.as_py())
+        held += len(run[-1] or "")
+        if held >= most:
+            yield run
+            run, held = [], 0
+    if run:
+        yield run
+
+
+def load_benchmarks(items: DataFrame, share: float = 0.2, most_chars: int = 2_000_000) -> Iterator[Benchmark]:
     """The items of ``item_id, text``, in parts of about ``most_chars`` characters that each fit a task.
 
+    Parts are small because every word of an item stands in several buckets.
     Items of fewer than three words are left out: so short a phrase stands in many
     texts by chance. Those of three or four are looked for unchanged. Documents are
     read once for each part.
@@ -163,7 +220,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     def search(known: Benchmark):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [(row, *hit) for row, text in enumerate(batch.column(1)) for hit in known.find(text.as_py()).items()]
+                hits = [hits for texts in texts_at_once(batch.column(1)) for hits in known.find_all(texts)]
+                found = [(row, *hit) for row, items in enumerate(hits) for hit in items.items()]
                 ids = pa.array([known.ids[item] for _, item, _ in found], items_type)
                 at = pa.array([row for row, _, _ in found], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(at), ids, pa.array([n for *_, n in found], pa.int32())], [id_col, "item_id", "edits"])
@@ -183,7 +241,8 @@ def keep_unleaked(docs: DataFrame, items: DataFrame) -> DataFrame:
     def clean(known: Benchmark):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([not known.find(x.as_py()) for x in batch.column("text")], pa.bool_()))
+                hits = [hits for texts in texts_at_once(batch.column("text")) for hits in known.find_all(texts)]
+                yield batch.filter(pa.array([not items for items in hits], pa.bool_()))
 
         return run
 
