@@ -2,88 +2,142 @@
 
 A touch is a distinct (user, second, chain) click. A journey ends with a touch
 that is followed by a visit before the next touch, or by no further touch within
-the window. Touches of one second are kept in one row, sorted, so the window
-that puts a user's history in order holds at most one row per second. A journey
-itself is one row with its whole path.
+the window. Touches of one second are kept in one row, sorted. Each row finds the
+next one and the end of its journey within its day or from one row per user and
+day, so no window holds a busy user's whole history.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.attribution import DEFAULT_WINDOW_HOURS, window_seconds
-from footfall.operators.nearest import with_nearest_before
+from footfall.operators.nearest import with_nearest_before, with_next
 
+_STATE = "struct<kind:string,chain:string>"
+_STEPS = f"array<struct<a:{_STATE},b:{_STATE},n:bigint>>"
 
-def conversion_paths(
-    clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS
-) -> DataFrame:
-    """One row per distinct path of chains: path, journeys with it, and conversions, those that end in a visit."""
+
+def touches(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
+    """One row per user and second with touches: userId, clickTs, their chains in order, and the next such row.
+
+    ``converts`` says whether a visit follows before the next row, ``ends`` whether the journey ends here.
+    """
     window = window_seconds(max_hours)
     chains = campaigns.where(F.col("chainName").isNotNull()).select("campaignId", "chainName").distinct()
-    touches = (
+    rows = (
         clicks.where(F.col("userId").isNotNull())
         .join(chains, "campaignId")
         .groupBy("userId", "clickTs")
         .agg(F.array_sort(F.collect_set("chainName")).alias("chains"))
     )
     followed = with_nearest_before(
-        touches,
+        with_next(rows, key="userId", time="clickTs", order=["chains"]),
         visits,
         key="userId",
         probe_time=-F.col("clickTs"),
         target_time=-F.col("visitTs"),
         within=window,
     )
-    in_order = Window.partitionBy("userId").orderBy("clickTs")
-    next_touch = F.lead("clickTs").over(in_order)
-    visit = -F.col("nearest.time")
-    ended = (
-        followed.withColumn("next", next_touch)
-        .withColumn("converts", visit.isNotNull() & (F.col("next").isNull() | (visit < F.col("next"))))
-        .withColumn("ends", F.col("converts") | F.col("next").isNull() | (F.col("next") - F.col("clickTs") > window))
+    visit, later = -F.col("nearest.time"), F.col("next.clickTs")
+    converts = visit.isNotNull() & (later.isNull() | (visit < later))
+    return followed.withColumn("converts", converts).withColumn(
+        "ends", F.col("converts") | later.isNull() | (later - F.col("clickTs") > window)
+    )
+
+
+def conversion_paths(
+    clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS
+) -> DataFrame:
+    """One row per distinct path of chains: path, journeys with it, and conversions, those that end in a visit."""
+    rows = touches(clicks, visits, campaigns, max_hours).select("userId", "clickTs", "chains", "converts", "ends")
+    # The first end at or after a touch is that of its journey.
+    known = with_nearest_before(
+        rows,
+        rows.where("ends"),
+        key="userId",
+        probe_time=-F.col("clickTs"),
+        target_time=-F.col("clickTs"),
+        within=None,
+        output="end",
     )
-    journey = F.coalesce(F.count_if("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     in_time = F.array_sort(F.collect_list(F.struct("clickTs", "chains")))
-    journeys = (
-        ended.withColumn("journey", journey)
-        .groupBy("userId", "journey")
-        .agg(F.flatten(F.transform(in_time, lambda t: t["chains"])).alias("path"), F.max("converts").alias("converted"))
+    journeys = known.groupBy("userId", F.col("end.time").alias("journey")).agg(
+        F.flatten(F.transform(in_time, lambda t: t["chains"])).alias("path"), F.max("converts").alias("converted")
     )
     return journeys.groupBy("path").agg(
         F.count(F.lit(1)).alias("journeys"), F.count_if("converted").alias("conversions")
     )
 
 
-def markov_credit(paths: DataFrame) -> DataFrame:
-    """Credit each chain with the conversions lost if every step into it led nowhere.
+def _state(kind: str, chain: Column | None = None) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), (F.lit("") if chain is None else chain).alias("chain"))
 
-    ``paths`` is the result of ``conversion_paths``. Spark counts the steps
-    between chains; the driver gets one row per pair of chains that follow each
-    other, a number set by the campaign dimension and not by the logs, and
-    solves one linear system per chain. Returns chainName, removal_effect (0 to
-    1) and credited_conversions, which add up to the converted journeys.
+
+def _step(a: Column, b: Column, n: Column) -> Column:
+    return F.struct(a.alias("a"), b.alias("b"), n.cast("long").alias("n"))
+
+
+def journey_steps(touched: DataFrame) -> DataFrame:
+    """How often journeys go from one state to the next: a, b and n, counted from ``touches`` without building paths.
+
+    A state is the start, a chain, a visit or the lack of one. A row begins a journey unless
+    the row before goes on to it, so each such row takes one start back.
     """
-    start, won, lost = "start", "won", "lost"
-    state = lambda kind, chain=None: F.struct(F.lit(kind).alias("kind"), (F.lit("") if chain is None else chain).alias("chain"))
-    chains = F.transform("path", lambda c: state("chain", c))
-    step = lambda a, b, n: F.struct(a.alias("a"), b.alias("b"), n.alias("n"))
+    first, last = F.element_at("chains", 1), F.element_at("chains", -1)
+    following = F.col("next.chains")[0]
+    one = F.lit(1)
+    within = F.transform(
+        F.sequence(F.lit(1), F.size("chains") - 1), lambda i: _step(_state("chain", F.col("chains")[i - 1]), _state("chain", F.col("chains")[i]), one)
+    )
+    ended = F.when(F.col("converts"), _state("won")).otherwise(_state("lost"))
+    steps = F.concat(
+        F.array(_step(_state("start"), _state("chain", first), one)),
+        F.when(F.size("chains") > 1, within).otherwise(F.array().cast(_STEPS)),
+        F.when(F.col("ends"), F.array(_step(_state("chain", last), ended, one))).otherwise(
+            F.array(
+                _step(_state("chain", last), _state("chain", following), one),
+                _step(_state("start"), _state("chain", following), -one),
+            )
+        ),
+    )
+    return _counted(touched.select(F.explode(steps).alias("s")))
+
+
+def _counted(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("s.a", "s.b").agg(F.sum("s.n").alias("n")).where("n > 0")
+
+
+def path_steps(paths: DataFrame) -> DataFrame:
+    """The steps of ``journey_steps``, counted from the result of ``conversion_paths``."""
+    chains = F.transform("path", lambda c: _state("chain", c))
     last = F.element_at(chains, -1)
     steps = F.concat(
         F.zip_with(
-            F.concat(F.array(state(start)), F.slice(chains, 1, F.size("path") - 1)), chains, lambda a, b: step(a, b, F.col("journeys"))
+            F.concat(F.array(_state("start")), F.slice(chains, 1, F.size("path") - 1)), chains, lambda a, b: _step(a, b, F.col("journeys"))
         ),
         F.array(
-            step(last, state(won), F.col("conversions")), step(last, state(lost), F.col("journeys") - F.col("conversions"))
+            _step(last, _state("won"), F.col("conversions")), _step(last, _state("lost"), F.col("journeys") - F.col("conversions"))
         ),
     )
-    counts = paths.select(F.explode(steps).alias("s")).groupBy("s.a", "s.b").agg(F.sum("s.n").alias("n")).collect()
+    return _counted(paths.select(F.explode(steps).alias("s")))
+
+
+def markov_credit(steps: DataFrame) -> DataFrame:
+    """Credit each chain with the conversions lost if every step into it led nowhere.
+
+    ``steps`` is the result of ``journey_steps`` or ``path_steps``. The driver gets one
+    row per pair of chains that follow each other, a number set by the campaign dimension
+    and not by the logs, and solves one linear system per chain. Returns chainName,
+    removal_effect (0 to 1) and credited_conversions, which add up to the converted journeys.
+    """
+    counts = steps.collect()
     schema = "chainName string, removal_effect double, credited_conversions double"
     names = sorted({r["a"]["chain"] for r in counts if r["a"]["kind"] == "chain"})
     if not names:
-        return paths.sparkSession.createDataFrame([], schema)
+        return steps.sparkSession.createDataFrame([], schema)
     at = {("start", ""): 0} | {("chain", name): i for i, name in enumerate(names, 1)}
     moves, wins = np.zeros((len(at), len(at))), np.zeros(len(at))
     leaving = np.zeros(len(at))
@@ -91,7 +145,7 @@ def markov_credit(paths: DataFrame) -> DataFrame:
         leaving[at[tuple(a)]] += n
         if b["kind"] == "chain":
             moves[at[tuple(a)], at[tuple(b)]] += n
-        elif b["kind"] == won:
+        elif b["kind"] == "won":
             wins[at[tuple(a)]] += n
     converted = int(wins.sum())
     moves, wins = moves / leaving[:, None], wins / leaving
@@ -108,4 +162,4 @@ def markov_credit(paths: DataFrame) -> DataFrame:
         effects = np.array([1 - reaches_visit(i) / whole for i in range(1, len(at))]).clip(0, 1)
     total = effects.sum()
     rows = [(name, float(e), float(e / total * converted) if total else 0.0) for name, e in zip(names, effects)]
-    return paths.sparkSession.createDataFrame(rows, schema)
+    return steps.sparkSession.createDataFrame(rows, schema)

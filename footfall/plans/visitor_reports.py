@@ -190,4 +190,5 @@ def conversion_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def markov_chain_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store visits credited to each chain by what would be lost without its ads."""
-    return journeys.markov_credit(conversion_paths(spark, tables_dir))
+    touched = journeys.touches(*read_attribution_inputs(spark, tables_dir))
+    return journeys.markov_credit(journeys.journey_steps(touched))
