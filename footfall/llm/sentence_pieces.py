@@ -7,8 +7,10 @@ of a text exactly if every two neighbours are the encoding of their joined text,
 so a step from piece to piece weighs 0 if that holds and minus infinity if not. A
 piece may reach over the border of two chunks. Each chunk therefore gives a
 max-plus transfer matrix, from the pieces that may reach into it to those that may
-reach out. Multiplying the matrices through a text finds the piece on every
-border, and with these each chunk traces its own part of the path.
+reach out. Products of the matrices are formed for stretches of many chunks at a
+time, then for the text. They fix the pieces on the borders of the stretches, those
+fix the pieces on the borders of the chunks, and with these each chunk traces its
+own part of the path.
 
 Between the starts of two words no piece reaches over, so only the ends of a
 chunk, or all of it where it holds no blank, need the path search.
@@ -37,6 +39,8 @@ _BLANK = "▁"
 _AT_ONCE = 400_000
 # A piece in a text: where it starts and where it ends.
 Place = tuple[int, int]
+# A finite entry of a transfer matrix: the piece that reaches in and the piece that reaches out.
+Entry = tuple[int, int, int, int]
 
 
 class PieceModel:
@@ -133,7 +137,7 @@ class Chunk:
     def _leaving(self, came: dict[int, int]) -> list[Place]:
         return [(start, end) for end, start in came.items() if start < self.high <= end]
 
-    def transfer(self) -> list[tuple[int, int, int, int]]:
+    def transfer(self) -> list[Entry]:
         """The finite entries of the transfer matrix: start and end of the piece that reaches in and of that which reaches out."""
         out, shared = [], None
         for first in self.reaching(self.low):
@@ -170,13 +174,21 @@ class Chunk:
         return ids + self._path((self.last, self.last), last)
 
 
-def borders(matrices: list[list[tuple[int, int, int, int]]]) -> list[tuple[Place, Place]]:
-    """The pieces on both borders of every chunk, on the one path of weight 0 through all matrices."""
-    reached, steps = {(0, 0)}, []
+def product(first: list[Entry], second: list[Entry]) -> list[Entry]:
+    """The transfer matrix of two stretches in a row. It is associative, so stretches may be joined in any grouping."""
+    onward: dict[Place, list[Place]] = {}
+    for a, b, c, d in second:
+        onward.setdefault((a, b), []).append((c, d))
+    return sorted({(a, b, *last) for a, b, c, d in first for last in onward.get((c, d), ())})
+
+
+def borders(matrices: list[list[Entry]], first: Place = (0, 0), last: Place | None = None) -> list[tuple[Place, Place]]:
+    """The pieces on both borders of every stretch, on the one path of weight 0 from ``first``, through all matrices, to ``last``."""
+    reached, steps = {first}, []
     for matrix in matrices:
         steps.append({(c, d): (a, b) for a, b, c, d in matrix if (a, b) in reached})
         reached = set(steps[-1])
-    out, at = [], next(iter(reached))
+    out, at = [], last or next(iter(reached))
     for step in reversed(steps):
         out.append((step[at], at))
         at = step[at]
@@ -231,10 +243,29 @@ def _transfers(path: str):
     return run
 
 
-def _combined(group: pd.DataFrame) -> pd.DataFrame:
-    """A matrix has some tens of entries and a text at most 2**31 characters, so one text's matrices fit a task."""
+def _matrices(group: pd.DataFrame) -> list[list[Entry]]:
+    return [[tuple(e) for e in np.asarray(m).reshape(-1, 4).tolist()] for m in group["matrix"]]
+
+
+def _joined(group: pd.DataFrame) -> pd.DataFrame:
+    """One matrix for all chunks of a stretch."""
+    group = group.sort_values("low")
+    whole = functools.reduce(product, _matrices(group))
+    return pd.DataFrame({"node": group["node"][:1], "stretch": group["stretch"][:1], "low": group["low"][:1], "matrix": [[x for e in whole for x in e]]})
+
+
+def _between(group: pd.DataFrame) -> pd.DataFrame:
+    """The pieces on the borders of every stretch of a text."""
+    group = group.sort_values("low")
+    found = borders(_matrices(group))
+    return pd.DataFrame({"node": group["node"], "stretch": group["stretch"], "around": [[*a, *b] for a, b in found]})
+
+
+def _inside(group: pd.DataFrame) -> pd.DataFrame:
+    """The pieces on the borders of every chunk of a stretch, given those on the borders of the stretch."""
     group = group.sort_values("low")
-    found = borders([[tuple(e) for e in np.asarray(m).reshape(-1, 4).tolist()] for m in group["matrix"]])
+    a, b, c, d = map(int, group["around"].iloc[0])
+    found = borders(_matrices(group), (a, b), (c, d))
     return pd.DataFrame({"node": group["node"], "low": group["low"], "ends": [[*a, *b] for a, b in found]})
 
 
@@ -251,12 +282,13 @@ def _traced(path: str):
     return run
 
 
-def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: str | None = None, chunk: int = CHUNK) -> DataFrame:
+def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model: str | None = None, chunk: int = CHUNK, together: int = 256) -> DataFrame:
     """One row per document: ``id_col``, ``text_col`` and ``token_ids``.
 
     ``model`` is the path of a SentencePiece model on every worker; by default the
     one in the folder that TOKENIZER_DIR names. Texts of more than ``chunk``
-    characters are encoded in chunks, each different text once. Null and empty
+    characters are encoded in chunks, each different text once. The transfer matrices of
+    ``together`` chunks are multiplied in one task, and those products per text. Null and empty
     texts have no tokens. Repeated rows stay repeated; other columns are not
     looked at.
     """
@@ -270,8 +302,11 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     once = large.groupBy("node").agg(F.first("text").alias("text"))
     chunks = once.mapInArrow(_cut(path, chunk), "node binary, low bigint, high bigint, offset bigint, part string")
     chunks = saved(chunks.repartition("node", "low"))
-    matrices = chunks.mapInArrow(_transfers(path), "node binary, low bigint, matrix array<bigint>")
-    ends = matrices.groupBy("node").applyInPandas(_combined, "node binary, low bigint, ends array<bigint>")
+    stretch = F.floor(F.col("low") / (chunk * together)).alias("stretch")
+    matrices = saved(chunks.mapInArrow(_transfers(path), "node binary, low bigint, matrix array<bigint>").select("*", stretch))
+    products = matrices.groupBy("node", "stretch").applyInPandas(_joined, "node binary, stretch bigint, low bigint, matrix array<bigint>")
+    around = products.groupBy("node").applyInPandas(_between, "node binary, stretch bigint, around array<bigint>")
+    ends = matrices.join(around, ["node", "stretch"]).groupBy("node", "stretch").applyInPandas(_inside, "node binary, low bigint, ends array<bigint>")
     parts = chunks.join(ends, ["node", "low"]).mapInArrow(_traced(path), "node binary, low bigint, ids array<int>")
     tokens = parts.groupBy("node").agg(F.array_sort(F.collect_list(F.struct("low", "ids"))).alias("parts"))
     tokens = tokens.select("node", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("token_ids"))
