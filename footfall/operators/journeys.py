@@ -1,71 +1,67 @@
 """Journeys: a user's ad touches in order, up to a store visit or a long pause.
 
-A touch is a distinct (user, second, chain) click. A journey ends with a touch
-that is followed by a visit before the next touch, or by no further touch within
-the window. Touches of one second are kept in one row, sorted. Each row finds the
-next one and the end of its journey within its day or from one row per user and
-day, so no window holds a busy user's whole history.
+A touch is a distinct (user, second, chain) click; touches of one second go by the
+chain's name. A journey ends with a touch that is followed by a visit before the next
+touch, or by no further touch within the window. Touches and visits form one time line
+per user, cut into pieces four windows wide, so no task needs a busy user's whole
+history. What happens in the window after a piece is copied into it: every touch finds
+there what follows it, and both logs are shuffled once.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import floor_div
 from footfall.operators.attribution import DEFAULT_WINDOW_HOURS, window_seconds
-from footfall.operators.nearest import with_nearest_before, with_next
 
-_STATE = "struct<kind:string,chain:string>"
-_STEPS = f"array<struct<a:{_STATE},b:{_STATE},n:bigint>>"
+
+def _in_piece() -> WindowSpec:
+    return Window.partitionBy("userId", "piece").orderBy("time", "is_visit", "chainName")
 
 
 def touches(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
-    """One row per user and second with touches: userId, clickTs, their chains in order, and the next such row.
+    """One row per touch: userId, piece, time, is_visit (false), chainName, and ``next``, what the user does next.
 
-    ``converts`` says whether a visit follows before the next row, ``ends`` whether the journey ends here.
+    ``next`` has a time, is_visit and chainName, and is null or any later event if nothing follows
+    within the window. ``converts`` says whether a visit follows first, ``ends`` whether the journey ends here.
     """
     window = window_seconds(max_hours)
+    width = 4 * max(window, 1)
     chains = campaigns.where(F.col("chainName").isNotNull()).select("campaignId", "chainName").distinct()
-    rows = (
-        clicks.where(F.col("userId").isNotNull())
-        .join(chains, "campaignId")
-        .groupBy("userId", "clickTs")
-        .agg(F.array_sort(F.collect_set("chainName")).alias("chains"))
-    )
-    followed = with_nearest_before(
-        with_next(rows, key="userId", time="clickTs", order=["chains"]),
-        visits,
-        key="userId",
-        probe_time=-F.col("clickTs"),
-        target_time=-F.col("visitTs"),
-        within=window,
-    )
-    visit, later = -F.col("nearest.time"), F.col("next.clickTs")
-    converts = visit.isNotNull() & (later.isNull() | (visit < later))
-    return followed.withColumn("converts", converts).withColumn(
-        "ends", F.col("converts") | later.isNull() | (later - F.col("clickTs") > window)
-    )
+    touched = clicks.join(chains, "campaignId").select("userId", F.col("clickTs").alias("time"), F.lit(False).alias("is_visit"), "chainName")
+    visited = visits.select("userId", F.col("visitTs").alias("time"), F.lit(True).alias("is_visit"), F.lit(None).cast("string").alias("chainName"))
+    events = touched.unionByName(visited).where(F.col("userId").isNotNull())
+    pieces = F.explode(F.sequence(floor_div(F.col("time") - window, width), floor_div("time", width)))
+    event = F.struct("time", "is_visit", "chainName")
+    followed = events.withColumn("piece", pieces).withColumn("next", F.lead(event).over(_in_piece()))
+    # Of repeated touches the last one stays: what follows it is another event.
+    own = followed.where(~F.col("is_visit") & (F.col("piece") == floor_div("time", width)) & ~F.col("next").eqNullSafe(event))
+    soon = F.coalesce(F.col("next.time") - F.col("time") <= window, F.lit(False))
+    comes = F.coalesce("next.is_visit", F.lit(False))
+    return own.withColumn("converts", soon & comes).withColumn("ends", ~soon | comes)
 
 
 def conversion_paths(
     clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS
 ) -> DataFrame:
     """One row per distinct path of chains: path, journeys with it, and conversions, those that end in a visit."""
-    rows = touches(clicks, visits, campaigns, max_hours).select("userId", "clickTs", "chains", "converts", "ends")
-    # The first end at or after a touch is that of its journey.
-    known = with_nearest_before(
-        rows,
-        rows.where("ends"),
-        key="userId",
-        probe_time=-F.col("clickTs"),
-        target_time=-F.col("clickTs"),
-        within=None,
-        output="end",
+    before = lambda window, ends: F.coalesce(F.sum(F.col(ends).cast("int")).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = touches(clicks, visits, campaigns, max_hours).withColumn("part", before(_in_piece(), "ends"))
+    parts = numbered.groupBy("userId", "piece", "part").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("time", "chainName"))), lambda t: t["chainName"]).alias("chains"),
+        F.max("converts").alias("converts"),
+        F.max("ends").alias("ends"),
     )
-    in_time = F.array_sort(F.collect_list(F.struct("clickTs", "chains")))
-    journeys = known.groupBy("userId", F.col("end.time").alias("journey")).agg(
-        F.flatten(F.transform(in_time, lambda t: t["chains"])).alias("path"), F.max("converts").alias("converted")
+    # Only the first part of a piece and one without an end can belong to a longer journey.
+    inside = F.when((F.col("part") > 0) & F.col("ends"), F.col("piece"))
+    in_order = Window.partitionBy("userId", "inside").orderBy("piece", "part")
+    joined = parts.withColumn("inside", inside).withColumn("journey", before(in_order, "ends"))
+    journeys = joined.groupBy("userId", "inside", "journey").agg(
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("piece", "part", "chains"))), lambda p: p["chains"])).alias("path"),
+        F.max("converts").alias("converted"),
     )
     return journeys.groupBy("path").agg(
         F.count(F.lit(1)).alias("journeys"), F.count_if("converted").alias("conversions")
@@ -83,27 +79,18 @@ def _step(a: Column, b: Column, n: Column) -> Column:
 def journey_steps(touched: DataFrame) -> DataFrame:
     """How often journeys go from one state to the next: a, b and n, counted from ``touches`` without building paths.
 
-    A state is the start, a chain, a visit or the lack of one. A row begins a journey unless
-    the row before goes on to it, so each such row takes one start back.
+    A state is the start, a chain, a visit or the lack of one. A touch begins a journey unless
+    the one before goes on to it, so each such touch takes one start back.
     """
-    first, last = F.element_at("chains", 1), F.element_at("chains", -1)
-    following = F.col("next.chains")[0]
-    one = F.lit(1)
-    within = F.transform(
-        F.sequence(F.lit(1), F.size("chains") - 1), lambda i: _step(_state("chain", F.col("chains")[i - 1]), _state("chain", F.col("chains")[i]), one)
-    )
+    following = _state("chain", F.col("next.chainName"))
     ended = F.when(F.col("converts"), _state("won")).otherwise(_state("lost"))
-    steps = F.concat(
-        F.array(_step(_state("start"), _state("chain", first), one)),
-        F.when(F.size("chains") > 1, within).otherwise(F.array().cast(_STEPS)),
-        F.when(F.col("ends"), F.array(_step(_state("chain", last), ended, one))).otherwise(
-            F.array(
-                _step(_state("chain", last), _state("chain", following), one),
-                _step(_state("start"), _state("chain", following), -one),
-            )
-        ),
-    )
-    return _counted(touched.select(F.explode(steps).alias("s")))
+    # Counted per chain and what follows first: few rows, which then become steps.
+    after = F.when(F.col("ends"), ended).otherwise(following)
+    counts = touched.groupBy(F.col("chainName"), after["kind"].alias("kind"), after["chain"].alias("chain")).agg(F.count(F.lit(1)).alias("n"))
+    here, there, n = _state("chain", F.col("chainName")), F.struct("kind", "chain"), F.col("n")
+    taken_back = F.when(F.col("kind") == "chain", -n).otherwise(0)
+    steps = F.array(_step(_state("start"), here, n), _step(here, there, n), _step(_state("start"), there, taken_back))
+    return _counted(counts.select(F.explode(steps).alias("s")))
 
 
 def _counted(steps: DataFrame) -> DataFrame:
