@@ -51,4 +51,5 @@ def read_runs(
         return rows.where(F.col("run") == max(map(int, runs), default=0)).select(*schema.names)
     latest = rows.groupBy(*[F.col(p).alias(f"latest_{p}") for p in parts]).agg(F.max("run").alias("latest_run"))
     current = [F.col(p).eqNullSafe(F.col(f"latest_{p}")) for p in (*parts, "run")]
-    return rows.join(latest, current, "left_semi").select(*schema.names)
+    # One small row per partition. Sorted or hashed by partition instead, all rows of one would meet in one task.
+    return rows.join(F.broadcast(latest), current, "left_semi").select(*schema.names)

@@ -36,3 +36,19 @@ def _plan(df) -> str:
 
 def test_journeys_read_every_log_once(logs):
     assert _plan(journeys.conversion_paths(*logs[1:])).count("FileScan") == 3
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Plans as for tables too large for Spark to broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_of_one_partition_do_not_meet_in_one_task(spark, tmp_path, no_automatic_broadcast):
+    schema = StructType().add("v", "long").add("batch_id", "long")
+    add_run(spark.createDataFrame([(1, 0), (2, 1)], schema), f"{tmp_path}/t", "batch_id")
+    rows = read_runs(spark, f"{tmp_path}/t", schema, "batch_id")
+    assert "SortMergeJoin" not in _plan(rows) and rows.count() == 2
