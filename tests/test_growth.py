@@ -56,3 +56,7 @@ def test_rows_of_one_partition_do_not_meet_in_one_task(spark, tmp_path, no_autom
 
 def test_matched_lift_compares_users_from_counts_alone(logs):
     assert "FileScan" not in _plan(audience.matched_lift(*logs[1:]))
+
+
+def test_journey_steps_read_every_log_once(logs):
+    assert _plan(journeys.journey_steps(journeys.touches(*logs[1:]))).count("FileScan") == 3
