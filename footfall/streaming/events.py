@@ -70,10 +70,9 @@ def run_click_dedup(
     stored = ReceivedEvents(spark, output_dir, schemas.CLICK, "clickTs")
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        fresh, known = batch.distinct(), stored.before(batch_id, stored.days(batch))
-        known = known.select(*[F.col(c).alias(f"known_{c}") for c in fresh.columns])
-        same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in fresh.columns]
-        stored.add(batch_id, fresh.join(known, same, "left_anti"))
+        known = stored.before(batch_id, stored.days(batch)).withColumn("is_new", F.lit(False))
+        clicks = batch.withColumn("is_new", F.lit(True)).unionByName(known).groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+        stored.add(batch_id, clicks.where("is_new").drop("is_new"))
 
     run_batches(read_landing(spark, clicks_dir, schemas.CLICK, max_files_per_trigger), add_new, checkpoint_dir)
     return stored.rows()

@@ -60,3 +60,9 @@ def test_matched_lift_compares_users_from_counts_alone(logs):
 
 def test_journey_steps_read_every_log_once(logs):
     assert _plan(journeys.journey_steps(journeys.touches(*logs[1:]))).count("FileScan") == 3
+
+
+def test_stored_events_are_read_without_a_shuffle_of_their_rows(spark, tmp_path, no_automatic_broadcast):
+    stored = ReceivedEvents(spark, f"{tmp_path}/clicks", CLICK, "clickTs")
+    stored.add(0, spark.createDataFrame([("a", "p", 1), (None, None, 90_000)], CLICK))
+    assert "SortMergeJoin" not in _plan(stored.rows()) and stored.rows().count() == 2
