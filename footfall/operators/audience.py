@@ -17,9 +17,9 @@ def user_profiles(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, ma
     Repeated rows count once. Everything is summed per user and store, or user and
     chain, before it meets in one row per user.
     """
-    clicks, visits = (df.where(F.col("userId").isNotNull()).distinct() for df in (clicks, visits))
+    clicks, visits = (df.where(F.col("userId").isNotNull()) for df in (clicks, visits))
     led = with_nearest_before(
-        visits, clicks, key="userId", probe_time=F.col("visitTs"), target_time=F.col("clickTs"), within=window_seconds(max_hours)
+        visits.distinct(), clicks, key="userId", probe_time=F.col("visitTs"), target_time=F.col("clickTs"), within=window_seconds(max_hours)
     )
     one, none = F.count(F.lit(1)), F.lit(0).cast("long")
     span = lambda ts: (F.min(ts).alias("first"), F.max(ts).alias("last"))
@@ -27,7 +27,8 @@ def user_profiles(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, ma
     # The favourite has most rows; the smaller negated count comes first, then the smaller name.
     favourite = lambda count, name: F.when(F.col(name).isNotNull(), F.struct((-F.col(count)).alias("n"), F.col(name).alias("name")))
     per_store = stores.select("userId", "first", "last", none.alias("clicks"), "visits", "led", favourite("visits", "storeId").alias("store"))
-    per_campaign = clicks.groupBy("userId", "campaignId").agg(one.alias("clicks"), *span("clickTs"))
+    # Dealt out by user and campaign, repeated rows are found and the others counted without another shuffle.
+    per_campaign = clicks.repartition("userId", "campaignId").distinct().groupBy("userId", "campaignId").agg(one.alias("clicks"), *span("clickTs"))
     per_click = per_campaign.select("userId", "first", "last", "clicks", none.alias("visits"), none.alias("led"))
     names = campaigns.where(F.col("chainName").isNotNull()).select("campaignId", "chainName").distinct()
     chains = per_campaign.join(names, "campaignId").groupBy("userId", "chainName").agg(F.sum("clicks").alias("n"))

@@ -66,3 +66,7 @@ def test_stored_events_are_read_without_a_shuffle_of_their_rows(spark, tmp_path,
     stored = ReceivedEvents(spark, f"{tmp_path}/clicks", CLICK, "clickTs")
     stored.add(0, spark.createDataFrame([("a", "p", 1), (None, None, 90_000)], CLICK))
     assert "SortMergeJoin" not in _plan(stored.rows()) and stored.rows().count() == 2
+
+
+def test_profiles_deal_the_logs_out_nine_times_at_most(logs):
+    assert _plan(audience.user_profiles(*logs[1:])).count("Exchange hashpartitioning") <= 9
