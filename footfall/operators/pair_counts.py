@@ -34,31 +34,21 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
 
     Every click is a probe at ``clickTs + x`` per shift and every visit a
     target; a probe's count is the number of the same user's targets strictly
-    before it. Both logs are summed per user and second before anything is
-    shuffled, so a busy second travels as one row per task. A running sum over
-    at most 3,600 rows ranks the seconds of a (user, hour); a running sum over
-    one row per user and hour adds the earlier hours.
+    before it. Both logs are dealt out once, by user and hour, and summed there per
+    second. A running sum over at most 3,600 rows ranks the seconds of a (user,
+    hour); a running sum over one row per user and hour adds the earlier hours.
     """
     names = list(shifts)
-    zero = F.lit(0).cast("long")
-    probe_rows = F.array(
-        *[
-            F.struct(
-                (F.col("clickTs") + F.lit(x)).alias("t"),
-                *[(F.col("n") if other == name else zero).alias(other) for other in names],
-                zero.alias("target"),
-            )
-            for name, x in shifts.items()
-        ]
-    )
-    probes = _per_second(clicks, "clickTs").select("userId", F.explode(probe_rows).alias("p")).select("userId", "p.*")
-    targets = _per_second(visits, "visitTs").select(
-        "userId", F.col("visitTs").alias("t"), *[zero.alias(n) for n in names], F.col("n").alias("target")
-    )
+    known = F.col("userId").isNotNull()
+    points = F.explode(F.array(*[F.struct((F.col("clickTs") + F.lit(x)).alias("t"), F.lit(name).alias("kind")) for name, x in shifts.items()]))
+    probes = clicks.where(known).select("userId", points.alias("p")).select("userId", "p.*")
+    targets = visits.where(known).select("userId", F.col("visitTs").alias("t"), F.lit("target").alias("kind"))
     per_second = (
         probes.unionByName(targets)
-        .groupBy("userId", floor_div("t", SECONDS_PER_HOUR).alias("hour"), "t")
-        .agg(*[F.sum(n).alias(n) for n in names], F.sum("target").alias("target"))
+        .withColumn("hour", floor_div("t", SECONDS_PER_HOUR))
+        .repartition("userId", "hour")
+        .groupBy("userId", "hour", "t")
+        .agg(*[F.count_if(F.col("kind") == n).alias(n) for n in (*names, "target")])
     )
     earlier_in_hour = Window.partitionBy("userId", "hour").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_second.withColumn("before", F.coalesce(F.sum("target").over(earlier_in_hour), F.lit(0)))
@@ -79,10 +69,6 @@ def _pairs_below(clicks: DataFrame, visits: DataFrame, shifts: dict[str, int]) -
     )
 
 
-def _per_second(events: DataFrame, time_col: str) -> DataFrame:
-    return events.where(F.col("userId").isNotNull()).groupBy("userId", time_col).agg(F.count(F.lit(1)).alias("n"))
-
-
 def delay_class_counts(clicks: DataFrame, visits: DataFrame, window_seconds: int) -> DataFrame:
     """Three rows (delay_class, pairs): 'negative' (< 0), 'in_window' (0..window), 'late' (> window)."""
     below = _pairs_below(clicks, visits, {"below_zero": 0, "up_to_window": window_seconds + 1})

@@ -70,3 +70,14 @@ def test_stored_events_are_read_without_a_shuffle_of_their_rows(spark, tmp_path,
 
 def test_profiles_deal_the_logs_out_nine_times_at_most(logs):
     assert _plan(audience.user_profiles(*logs[1:])).count("Exchange hashpartitioning") <= 9
+
+
+def _before_first_shuffle(df) -> str:
+    """The steps that run in the tasks reading the first log, whose memory grows with its files."""
+    return _plan(df).split("Exchange")[-1]
+
+
+def test_pairs_are_counted_after_the_shuffle(logs):
+    clicks, visits = logs[1:3]
+    below = pair_counts._pairs_below(clicks, visits, {"x": 0})
+    assert "HashAggregate" not in _before_first_shuffle(below)
