@@ -81,3 +81,7 @@ def test_pairs_are_counted_after_the_shuffle(logs):
     clicks, visits = logs[1:3]
     below = pair_counts._pairs_below(clicks, visits, {"x": 0})
     assert "HashAggregate" not in _before_first_shuffle(below)
+
+
+def test_active_users_are_counted_after_the_shuffle(logs, spark):
+    assert "HashAggregate" not in _before_first_shuffle(event_profiles.daily_active_clickers(spark, logs[0]))
