@@ -85,3 +85,7 @@ def test_pairs_are_counted_after_the_shuffle(logs):
 
 def test_active_users_are_counted_after_the_shuffle(logs, spark):
     assert "HashAggregate" not in _before_first_shuffle(event_profiles.daily_active_clickers(spark, logs[0]))
+
+
+def test_hourly_users_are_counted_after_the_shuffle(logs, spark):
+    assert "HashAggregate" not in _before_first_shuffle(event_profiles.campaign_hourly_clicks(spark, logs[0]))
