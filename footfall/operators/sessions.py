@@ -1,9 +1,9 @@
 """Click sessions: runs of one user's clicks with gaps of at most 30 minutes.
 
 Clicks of one user that fall into the same slot of the clock, as wide as the
-allowed gap, always belong to one session. So clicks are first summed per user,
-slot and campaign, before anything is shuffled; what is then put in order per
-user is one small row per slot and campaign, however many clicks there are.
+allowed gap, always belong to one session. So clicks are first dealt out by user
+and slot and summed there per campaign; what is then put in order per user is one
+small row per slot and campaign, however many clicks there are.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ def click_sessions(clicks: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) ->
     """One row per session: userId, session_start, session_end, clicks, campaigns."""
     runs = (
         clicks.where(F.col("userId").isNotNull())
-        .groupBy("userId", floor_div("clickTs", gap_seconds + 1).alias("slot"), "campaignId")
+        .withColumn("slot", floor_div("clickTs", gap_seconds + 1))
+        # Few clicks share a slot: summing before this shuffle would only fill the memory of the reading tasks.
+        .repartition("userId", "slot")
+        .groupBy("userId", "slot", "campaignId")
         .agg(F.min("clickTs").alias("start"), F.max("clickTs").alias("end"), F.count(F.lit(1)).alias("n"))
     )
     in_order = Window.partitionBy("userId").orderBy("start")

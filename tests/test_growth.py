@@ -89,3 +89,7 @@ def test_active_users_are_counted_after_the_shuffle(logs, spark):
 
 def test_hourly_users_are_counted_after_the_shuffle(logs, spark):
     assert "HashAggregate" not in _before_first_shuffle(event_profiles.campaign_hourly_clicks(spark, logs[0]))
+
+
+def test_sessions_are_summed_after_the_shuffle(logs, spark):
+    assert "HashAggregate" not in _before_first_shuffle(event_profiles.click_sessions(spark, logs[0]))
