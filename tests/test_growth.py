@@ -3,10 +3,13 @@
 import contextlib
 import io
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql.types import StructType
 
-from footfall.operators import audience, journeys, pair_counts
+from footfall.operators import audience, journeys, pair_counts, patterns, suggestions
 from footfall.plans import event_profiles
 from footfall.plans.tables import ReceivedEvents
 from footfall.sources.runs import add_run, read_runs
@@ -93,3 +96,28 @@ def test_hourly_users_are_counted_after_the_shuffle(logs, spark):
 
 def test_sessions_are_summed_after_the_shuffle(logs, spark):
     assert "HashAggregate" not in _before_first_shuffle(event_profiles.click_sessions(spark, logs[0]))
+
+
+def test_longer_logs_are_counted_by_more_tasks(logs, spark, monkeypatch):
+    monkeypatch.setattr(event_profiles, "ROWS_PER_TASK", 20, raising=False)
+    spark.range(1000).selectExpr("string(id % 9) userId", "'p' campaignId", "id * 3600 clickTs").write.parquet(f"{logs[0]}/long/ad_clicks.parquet")
+    assert event_profiles.campaign_hourly_clicks(spark, f"{logs[0]}/long").rdd.getNumPartitions() == 50
+
+
+def test_longer_logs_of_baskets_get_more_search_trees(logs, spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(patterns, "BASKETS_PER_TREE", 10, raising=False)
+    monkeypatch.setattr(patterns, "FPGrowth", lambda **options: asked.append(options) or FPGrowth(**options))
+    visits = spark.range(400).selectExpr("string(id % 200) userId", "string(id div 200) storeId", "id visitTs")
+    assert [(r["stores"], r["baskets"]) for r in patterns.stores_together(visits).collect()] == [(["0", "1"], 200)]
+    assert asked[0]["numPartitions"] == 20
+
+
+def test_stores_are_ranked_for_many_users_at_once(monkeypatch):
+    solved, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: solved.append(len(a)) or solve(a, b))
+    own = pa.array([[{"store": i % 5, "n": 1}] for i in range(300)], pa.list_(pa.struct([("store", pa.int32()), ("n", pa.int64())])))
+    users = pa.RecordBatch.from_arrays([pa.array(map(str, range(300))), own], ["userId", "own"])
+    ranked = suggestions._best_new(list("abcde"), np.ones(5), np.eye(5)[:, :3], 10)([users])
+    assert sum(batch.num_rows for batch in ranked) == 1200
+    assert len(solved) == 1
