@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import utc_date, week_start
 from footfall.session import checkpointed
 
+# Baskets for each of the tasks that grow search trees, so that a tree stays as small in a longer log.
+BASKETS_PER_TREE = 50_000
+
 
 def stores_together(visits: DataFrame, least_baskets: int = 5, least_per_100k: int = 2) -> DataFrame:
     """Sets of two or more stores that users visit in one week: ``stores``, ``baskets`` and ``lift``.
@@ -31,7 +34,8 @@ def stores_together(visits: DataFrame, least_baskets: int = 5, least_per_100k: i
     if total < least:
         return visits.sparkSession.createDataFrame([], empty)
     # Half a basket less, so that no rounding of the share asks for one too many.
-    found = FPGrowth(minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
+    trees = max(baskets.rdd.getNumPartitions(), -(-total // BASKETS_PER_TREE))
+    found = checkpointed(FPGrowth(minSupport=(least - 0.5) / total, numPartitions=trees).fit(baskets).freqItemsets)
     sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("stores"), F.col("freq").alias("baskets"))
     # Every store of such a set is a frequent set of its own.
     single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("store"), (F.col("freq") / total).alias("share"))
