@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.functions.columns import floor_div, utc_date
+from footfall.functions.columns import delay_hours, floor_div, utc_date
 from footfall.operators import attribution as attr
 from footfall.operators import campaigns as camp
 from footfall.operators.campaigns import CLEAN_COLUMNS
+from footfall.operators.joins import interval_join
 from footfall.session import dataset_dir
 from footfall.sources.runs import add_run, read_runs
 from footfall.sources.tables import read_attribution_inputs, read_campaign_perf
@@ -158,6 +159,11 @@ class ReceivedEvents:
         stored = read_runs(self.spark, self.path, self.schema, "day", "batch_id", only=days)
         return stored.where(F.col("batch_id") < batch_id).select(*self.columns)
 
+    def until(self, batch_id: int, days: set[int], is_new: str) -> DataFrame:
+        """Rows of this batch, once added, and of earlier ones on ``days``; the column ``is_new`` tells them apart."""
+        stored = read_runs(self.spark, self.path, self.schema, "day", "batch_id", only=days)
+        return stored.where(F.col("batch_id") <= batch_id).select(*self.columns, (F.col("batch_id") == batch_id).alias(is_new))
+
     def add(self, batch_id: int, rows: DataFrame) -> None:
         timed = rows.where(F.col(self.time_col).isNotNull())
         add_run(timed.withColumn("day", self.day).withColumn("batch_id", F.lit(batch_id)), self.path, "day", "batch_id")
@@ -195,16 +201,19 @@ class IncrementalAttribution:
 
     def apply_batch(self, batch_id: int, clicks: DataFrame, visits: DataFrame) -> None:
         new_clicks, new_visits = clicks.select(*self.clicks.columns), visits.select(*self.visits.columns)
-        span = range(math.ceil(self.max_hours / 24) + 1)
-        old_visits = self.visits.before(batch_id, {day + k for day in self.clicks.days(new_clicks) for k in span})
-        old_clicks = self.clicks.before(batch_id, {day - k for day in self.visits.days(new_visits) for k in span})
-        candidates = attr.attribution_candidates(new_clicks, old_visits.unionByName(new_visits), self.max_hours)
-        candidates = candidates.unionByName(attr.attribution_candidates(old_clicks, new_visits, self.max_hours))
-        pairs = attr.enrich(candidates, self.campaigns).withColumn("batch_id", F.lit(batch_id))
+        click_days, visit_days = self.clicks.days(new_clicks), self.visits.days(new_visits)
         # Inputs first, pairs last: the pairs mark the batch as done.
         self.clicks.add(batch_id, new_clicks)
         self.visits.add(batch_id, new_visits)
-        add_run(pairs, self.pairs_path, "batch_id")
+        span = range(math.ceil(self.max_hours / 24) + 1)
+        led = self.clicks.until(batch_id, click_days | {day - k for day in visit_days for k in span}, "clickIsNew")
+        seen = self.visits.until(batch_id, visit_days | {day + k for day in click_days for k in span}, "visitIsNew")
+        # One join deals out every row once, whether its partner is new or old.
+        candidates = interval_join(
+            led, seen, key="userId", left_time="clickTs", right_time="visitTs", lower=0, upper=attr.window_seconds(self.max_hours)
+        ).where("clickIsNew OR visitIsNew")
+        pairs = attr.enrich(candidates.withColumn("delayHours", delay_hours()), self.campaigns)
+        add_run(pairs.withColumn("batch_id", F.lit(batch_id)), self.pairs_path, "batch_id")
 
     def batch_pairs(self, batch_id: int) -> DataFrame:
         """The pairs that one batch added."""

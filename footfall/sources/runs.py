@@ -45,7 +45,7 @@ def read_runs(
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema])
     if not parts:
         runs = re.findall(r"/run=(\d+)/", "\n".join(rows.inputFiles()))
         return rows.where(F.col("run") == max(map(int, runs), default=0)).select(*schema.names)

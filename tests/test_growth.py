@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql.types import StructType
 
 from footfall.operators import audience, journeys, pair_counts, patterns, suggestions
-from footfall.plans import event_profiles
+from footfall.operators.attribution import attribution_candidates
+from footfall.plans import event_profiles, tables
 from footfall.plans.tables import ReceivedEvents
 from footfall.sources.runs import add_run, read_runs
 
@@ -41,6 +43,24 @@ def test_journeys_read_every_log_once(logs):
     assert _plan(journeys.conversion_paths(*logs[1:])).count("FileScan") == 3
 
 
+def _sorted_first_by(df) -> set[str]:
+    return set(re.findall(r"Sort \[(\w+)#", _plan(df)))
+
+
+def test_joins_within_a_window_sort_by_a_number_first(logs):
+    assert _sorted_first_by(attribution_candidates(*logs[1:3])) == {"__hash", "__right_hash"}
+
+
+def test_a_batch_joins_its_rows_once(spark, logs, tmp_path, monkeypatch):
+    joins = []
+    write = tables.add_run
+    monkeypatch.setattr(tables, "add_run", lambda rows, path, *parts: joins.append(_plan(rows).count("SortMergeJoin")) or write(rows, path, *parts))
+    merger = tables.IncrementalAttribution(spark, f"{tmp_path}/merged", logs[3])
+    merger.apply_batch(0, logs[1], logs[2])
+    merger.apply_batch(1, logs[1], logs[2])
+    assert joins == [0, 0, 1] * 2 and merger.table().count() == 8
+
+
 @pytest.fixture
 def no_automatic_broadcast(spark):
     """Plans as for tables too large for Spark to broadcast by itself."""
