@@ -5,7 +5,8 @@ chain's name. A journey ends with a touch that is followed by a visit before the
 touch, or by no further touch within the window. Touches and visits form one time line
 per user, cut into pieces four windows wide, so no task needs a busy user's whole
 history. What happens in the window after a piece is copied into it: every touch finds
-there what follows it, and both logs are shuffled once.
+there what follows it, and both logs are shuffled once. Pieces are sorted by a hash
+first, a number, as user ids often begin alike.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from footfall.operators.attribution import DEFAULT_WINDOW_HOURS, window_seconds
 
 
 def _in_piece() -> WindowSpec:
-    return Window.partitionBy("userId", "piece").orderBy("time", "is_visit", "chainName")
+    return Window.partitionBy("hash", "userId", "piece").orderBy("time", "is_visit", "chainName")
 
 
 def touches(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hours: float = DEFAULT_WINDOW_HOURS) -> DataFrame:
@@ -36,7 +37,7 @@ def touches(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, max_hour
     events = touched.unionByName(visited).where(F.col("userId").isNotNull())
     pieces = F.explode(F.sequence(floor_div(F.col("time") - window, width), floor_div("time", width)))
     event = F.struct("time", "is_visit", "chainName")
-    followed = events.withColumn("piece", pieces).withColumn("next", F.lead(event).over(_in_piece()))
+    followed = events.withColumn("piece", pieces).withColumn("hash", F.hash("userId", "piece")).withColumn("next", F.lead(event).over(_in_piece()))
     # Of repeated touches the last one stays: what follows it is another event.
     own = followed.where(~F.col("is_visit") & (F.col("piece") == floor_div("time", width)) & ~F.col("next").eqNullSafe(event))
     soon = F.coalesce(F.col("next.time") - F.col("time") <= window, F.lit(False))

@@ -51,6 +51,10 @@ def test_joins_within_a_window_sort_by_a_number_first(logs):
     assert _sorted_first_by(attribution_candidates(*logs[1:3])) == {"__hash", "__right_hash"}
 
 
+def test_journeys_sort_by_a_number_first(logs):
+    assert _sorted_first_by(journeys.touches(*logs[1:])) == {"hash"}
+
+
 def test_a_batch_joins_its_rows_once(spark, logs, tmp_path, monkeypatch):
     joins = []
     write = tables.add_run
