@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall.operators import audience, journeys, pair_counts, patterns, suggestions
 from footfall.operators.attribution import attribution_candidates
-from footfall.plans import event_profiles, tables
+from footfall.plans import event_profiles, models, tables
 from footfall.plans.tables import ReceivedEvents
 from footfall.sources.runs import add_run, read_runs
 
@@ -81,6 +81,10 @@ def test_rows_of_one_partition_do_not_meet_in_one_task(spark, tmp_path, no_autom
     assert "SortMergeJoin" not in _plan(rows) and rows.count() == 2
 
 
+def test_features_of_clicks_sort_by_a_number_first(logs, no_automatic_broadcast):
+    assert "userId" not in _sorted_first_by(models.click_visit_labels(*logs[1:]))
+
+
 def test_matched_lift_compares_users_from_counts_alone(logs):
     assert "FileScan" not in _plan(audience.matched_lift(*logs[1:]))
 
