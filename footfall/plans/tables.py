@@ -21,7 +21,7 @@ from footfall.operators import campaigns as camp
 from footfall.operators.campaigns import CLEAN_COLUMNS
 from footfall.operators.joins import interval_join
 from footfall.session import dataset_dir
-from footfall.sources.runs import add_run, read_runs
+from footfall.sources.runs import add_run, partition_values, read_runs
 from footfall.sources.tables import read_attribution_inputs, read_campaign_perf
 
 UPSERT_BUCKETS = 16
@@ -154,6 +154,10 @@ class ReceivedEvents:
         """Event days of a batch: one number per day it covers."""
         return {r[0] for r in rows.where(F.col(self.time_col).isNotNull()).select(self.day).distinct().collect()}
 
+    def added_days(self, batch_id: int) -> set[int]:
+        """Event days of a batch once added, taken from the names of its folders."""
+        return {int(value) for value in partition_values(self.spark, self.path, self.schema, f"day=*/batch_id={batch_id}", "day")}
+
     def before(self, batch_id: int, days: set[int]) -> DataFrame:
         """Rows of earlier batches whose event day is in ``days``."""
         stored = read_runs(self.spark, self.path, self.schema, "day", "batch_id", only=days)
@@ -200,11 +204,10 @@ class IncrementalAttribution:
         return sorted(r[0] for r in self._pairs().select("batch_id").distinct().collect())
 
     def apply_batch(self, batch_id: int, clicks: DataFrame, visits: DataFrame) -> None:
-        new_clicks, new_visits = clicks.select(*self.clicks.columns), visits.select(*self.visits.columns)
-        click_days, visit_days = self.clicks.days(new_clicks), self.visits.days(new_visits)
-        # Inputs first, pairs last: the pairs mark the batch as done.
-        self.clicks.add(batch_id, new_clicks)
-        self.visits.add(batch_id, new_visits)
+        # Inputs first, pairs last: the pairs mark the batch as done. Each input is read once.
+        self.clicks.add(batch_id, clicks.select(*self.clicks.columns))
+        self.visits.add(batch_id, visits.select(*self.visits.columns))
+        click_days, visit_days = self.clicks.added_days(batch_id), self.visits.added_days(batch_id)
         span = range(math.ceil(self.max_hours / 24) + 1)
         led = self.clicks.until(batch_id, click_days | {day - k for day in visit_days for k in span}, "clickIsNew")
         seen = self.visits.until(batch_id, visit_days | {day + k for day in click_days for k in span}, "visitIsNew")

@@ -49,7 +49,22 @@ def read_runs(
     if not parts:
         runs = re.findall(r"/run=(\d+)/", "\n".join(rows.inputFiles()))
         return rows.where(F.col("run") == max(map(int, runs), default=0)).select(*schema.names)
+    folders = {file.rsplit("/", 1)[0] for file in rows.inputFiles()}
+    if len({folder.rsplit("/", 1)[0] for folder in folders}) == len(folders):
+        # No partition was written again, so every row is current.
+        return rows.select(*schema.names)
     latest = rows.groupBy(*[F.col(p).alias(f"latest_{p}") for p in parts]).agg(F.max("run").alias("latest_run"))
     current = [F.col(p).eqNullSafe(F.col(f"latest_{p}")) for p in (*parts, "run")]
     # One small row per partition. Sorted or hashed by partition instead, all rows of one would meet in one task.
     return rows.join(F.broadcast(latest), current, "left_semi").select(*schema.names)
+
+
+def partition_values(spark: SparkSession, path: str, schema: StructType, folders: str, part: str) -> set[str]:
+    """The values of ``part`` in the names of the table's folders that match the pattern ``folders``; no file is opened."""
+    try:
+        files = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{folders}").inputFiles()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return set(re.findall(rf"/{part}=([^/]*)/", "\n".join(files)))

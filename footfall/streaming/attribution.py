@@ -45,8 +45,12 @@ def read_landing(spark: SparkSession, folder: str, schema, max_files_per_trigger
     return reader.parquet(folder)
 
 
-def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
-    """Apply a function to every micro-batch of what has landed, then stop; a rerun goes on from there."""
+def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_dir: str, hold: bool = True) -> None:
+    """Apply a function to every micro-batch of what has landed, then stop; a rerun goes on from there.
+
+    With ``hold``, a batch is kept in memory or on local disk meanwhile. A function that
+    only writes it once or twice is faster without, as reading the files again costs less.
+    """
 
     def held(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -55,7 +59,7 @@ def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], chec
         finally:
             batch.unpersist()
 
-    query = stream.writeStream.foreachBatch(held).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query = stream.writeStream.foreachBatch(held if hold else apply).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
@@ -74,7 +78,7 @@ def _merge_landed(
         merger.apply_batch(batch_id, *_logs(batch))
         then(batch_id)
 
-    run_batches(_one_stream(clicks, visits), apply, checkpoint_dir)
+    run_batches(_one_stream(clicks, visits), apply, checkpoint_dir, hold=False)
 
 
 def _one_stream(clicks: DataFrame, visits: DataFrame) -> DataFrame:

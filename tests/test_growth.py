@@ -81,6 +81,16 @@ def test_rows_of_one_partition_do_not_meet_in_one_task(spark, tmp_path, no_autom
     assert "SortMergeJoin" not in _plan(rows) and rows.count() == 2
 
 
+def test_rows_written_once_are_read_without_a_join(spark, tmp_path):
+    schema = StructType().add("v", "long").add("batch_id", "long")
+    for v in (1, 2):
+        add_run(spark.createDataFrame([(v, v)], schema), f"{tmp_path}/t", "batch_id")
+    rows = read_runs(spark, f"{tmp_path}/t", schema, "batch_id")
+    assert "Join" not in _plan(rows) and rows.count() == 2
+    add_run(spark.createDataFrame([(3, 2)], schema), f"{tmp_path}/t", "batch_id")
+    assert sorted(map(tuple, read_runs(spark, f"{tmp_path}/t", schema, "batch_id").collect())) == [(1, 1), (3, 2)]
+
+
 def test_features_of_clicks_sort_by_a_number_first(logs, no_automatic_broadcast):
     assert "userId" not in _sorted_first_by(models.click_visit_labels(*logs[1:]))
 
