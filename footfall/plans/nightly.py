@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.columns import SECONDS_PER_DAY, floor_div, utc_date
+from footfall.functions.columns import SECONDS_PER_DAY, floor_div
 from footfall.operators import attribution as attr
 from footfall.operators.joins import interval_join
 from footfall.session import dataset_dir
@@ -37,16 +37,15 @@ GROUP BY n.known, n.chainName, n.visit_day
 """
 
 
-def night_report(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, night: int, days: list[int]) -> DataFrame:
-    """Chains and visit dates with pairs that became known on a night, counted over all rows received by its end.
+def known_pairs(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, until: int, days: list[int]) -> DataFrame:
+    """Attributed pairs per chain, visit day and user, counted by the night from which they are known.
 
-    ``night`` is a day number since 1970. ``days`` are the visit days that rows
-    received that day can change; visits of other days are not read.
+    Nights and days are day numbers since 1970. Rows received after the night
+    ``until`` and visits of other days than ``days`` are not read.
     """
-    begin, end = night * SECONDS_PER_DAY, (night + 1) * SECONDS_PER_DAY
     window = attr.window_seconds(attr.DEFAULT_WINDOW_HOURS)
     low, high = min(days) * SECONDS_PER_DAY, (max(days) + 1) * SECONDS_PER_DAY
-    received = F.col("receivedTs") < end
+    received = F.col("receivedTs") < (until + 1) * SECONDS_PER_DAY
     # Plain bounds on time reach the Parquet scan.
     seen = visits.where(received & (F.col("visitTs") >= low) & (F.col("visitTs") < high) & floor_div("visitTs", SECONDS_PER_DAY).isin(days))
     led = clicks.where(received & (F.col("clickTs") >= low - window) & (F.col("clickTs") < high))
@@ -59,12 +58,24 @@ def night_report(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, nig
         lower=0,
         upper=window,
     ).join(campaigns.select("campaignId", "chainName"), "campaignId")
-    counts = pairs.groupBy("chainName", utc_date("visitTs").alias("visit_date")).agg(
-        F.count_if(F.greatest("clickReceived", "visitReceived") >= begin).alias("new_pairs"),
-        F.count(F.lit(1)).alias("attributed_pairs"),
+    known = floor_div(F.greatest("clickReceived", "visitReceived"), SECONDS_PER_DAY)
+    day = floor_div("visitTs", SECONDS_PER_DAY)
+    return pairs.groupBy("chainName", day.alias("day"), "userId", known.alias("known")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def night_report(pairs: DataFrame, night: int, days: list[int]) -> DataFrame:
+    """Chains and visit dates with pairs that became known on a night, counted over all ``known_pairs`` by its end.
+
+    ``days`` are the visit days that rows received that day can change.
+    """
+    counts = pairs.where((F.col("known") <= night) & F.col("day").isin(days)).groupBy("chainName", "day").agg(
+        F.sum(F.when(F.col("known") == night, F.col("pairs")).otherwise(0)).alias("new_pairs"),
+        F.sum("pairs").alias("attributed_pairs"),
         F.count_distinct("userId").alias("unique_users"),
     )
-    return counts.where("new_pairs > 0").withColumn("run_date", F.date_from_unix_date(F.lit(night)))
+    visit_date = F.date_from_unix_date(F.col("day").cast("int")).alias("visit_date")
+    changed = counts.where("new_pairs > 0").select("chainName", visit_date, "new_pairs", "attributed_pairs", "unique_users")
+    return changed.withColumn("run_date", F.date_from_unix_date(F.lit(night)))
 
 
 def run_nights(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, table_path: str, until: datetime.date | None = None) -> DataFrame:
@@ -82,10 +93,18 @@ def run_nights(clicks: DataFrame, visits: DataFrame, campaigns: DataFrame, table
     nights = {r["night"]: sorted(r["days"]) for r in touched.groupBy("night").agg(F.collect_set("day").alias("days")).collect()}
     done = read_runs(spark, table_path, NIGHTLY, "run_date").agg(F.max("run_date")).first()[0]
     epoch = datetime.date(1970, 1, 1)
-    for night in sorted(nights):
-        date = epoch + datetime.timedelta(days=night)
-        if (done is None or date > done) and (until is None or date <= until):
-            add_run(night_report(clicks, visits, campaigns, night, nights[night]), table_path, "run_date")
+    date = lambda night: epoch + datetime.timedelta(days=night)
+    missing = [n for n in sorted(nights) if (done is None or date(n) > done) and (until is None or date(n) <= until)]
+    if missing:
+        # Nights that are made up for together share one join; each still counts only what was known by its end.
+        pairs = known_pairs(clicks, visits, campaigns, missing[-1], sorted({day for n in missing for day in nights[n]}))
+        # Each night reads all parts, so there are no more of them than tasks that run at once.
+        pairs = pairs.coalesce(spark.sparkContext.defaultParallelism).persist()
+        try:
+            for night in missing:
+                add_run(night_report(pairs, night, nights[night]), table_path, "run_date")
+        finally:
+            pairs.unpersist()
     return read_runs(spark, table_path, NIGHTLY, "run_date")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall.operators import audience, journeys, pair_counts, patterns, suggestions
 from footfall.operators.attribution import attribution_candidates
-from footfall.plans import event_profiles, models, tables
+from footfall.plans import event_profiles, models, nightly, tables
 from footfall.plans.tables import ReceivedEvents
 from footfall.sources.runs import add_run, read_runs
 
@@ -91,6 +91,19 @@ def test_rows_written_once_are_read_without_a_join(spark, tmp_path):
     assert sorted(map(tuple, read_runs(spark, f"{tmp_path}/t", schema, "batch_id").collect())) == [(1, 1), (3, 2)]
 
 
+def test_nights_made_up_for_together_share_one_join(spark, logs, tmp_path, monkeypatch):
+    joined, join = [], nightly.interval_join
+    monkeypatch.setattr(nightly, "interval_join", lambda *sides, **options: joined.append(1) or join(*sides, **options))
+    # The second click comes a night late and the visit two.
+    clicks = logs[1].selectExpr("*", "clickTs + if(campaignId = 'q', 86400, 0) receivedTs")
+    visits = logs[2].selectExpr("*", "visitTs + 172800 receivedTs")
+    report = nightly.run_nights(clicks, visits, logs[3], f"{tmp_path}/nights")
+    assert sorted((str(r["run_date"]), r["chainName"], r["new_pairs"]) for r in report.collect()) == [
+        ("1970-01-04", "P", 1), ("1970-01-04", "Q", 1)
+    ]
+    assert len(joined) == 1
+
+
 def test_features_of_clicks_sort_by_a_number_first(logs, no_automatic_broadcast):
     assert "userId" not in _sorted_first_by(models.click_visit_labels(*logs[1:]))
 
